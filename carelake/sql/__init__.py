@@ -1,0 +1,21 @@
+"""Reference SQL (DuckDB dialect) stating what each published query returns.
+
+Each ``<query>.sql`` file reads the landed tables as views named after them
+and is used by the tests to check the Spark implementation.  Parameters are
+taken from the data the same way the jobs take their defaults.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_sql(name: str) -> str:
+    """The reference SQL text of a query."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
+                  if p.name.endswith(".sql"))
