@@ -23,11 +23,8 @@ from carelake.operators.model import (
     facility_attributes,
     with_state,
 )
-from carelake.operators.standardize import (
-    STANDARDIZED_STAFFING_COLUMNS,
-    standardize_provider,
-    standardize_staffing,
-)
+from carelake.operators import standardize as stdz
+from carelake.operators.standardize import STANDARDIZED_STAFFING_COLUMNS
 from carelake.plans import analytics, batch, ingest, reports
 from carelake.plans.views import register_reporting_views as publish_views
 from carelake.session import fresh_dir
@@ -60,11 +57,11 @@ def _staffing_latest(spark, d):
 
 
 def _std(spark, d):
-    return standardize_staffing(_staffing_latest(spark, d))
+    return stdz.standardize_staffing(_staffing_latest(spark, d))
 
 
 def _roster_std(spark, d):
-    return standardize_provider(latest_load(_roster_raw(spark, d)))
+    return stdz.standardize_provider(latest_load(_roster_raw(spark, d)))
 
 
 def _fact(spark, d):
@@ -84,7 +81,7 @@ def _fact_with_state(spark, d):
 
 
 def _snapshot(spark, d):
-    return history.latest_snapshot(standardize_provider(_roster_raw(spark, d)))
+    return history.latest_snapshot(stdz.standardize_provider(_roster_raw(spark, d)))
 
 
 def _quality_latest_distinct(spark, d):
@@ -99,13 +96,13 @@ def raw_latest_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _staffing_latest(spark, tables_dir)
 
 
-def standardize_staffing_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def standardize_staffing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest-load staffing rows with padded key, parsed date, month, total
     hours, census and hours per resident."""
     return _std(spark, tables_dir).select(*STANDARDIZED_STAFFING_COLUMNS)
 
 
-def standardize_provider_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def standardize_provider(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest roster rows with model column names and a padded key."""
     return _roster_std(spark, tables_dir).select(
         "ccn", "provider_name", "facility_state", "certified_beds", "beds_value")
@@ -391,7 +388,7 @@ def staffing_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def staffing_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facility-days that first landed after their quarter's first landing."""
-    return quality.late_rows(standardize_staffing(_staffing_raw(spark, tables_dir)))
+    return quality.late_rows(stdz.standardize_staffing(_staffing_raw(spark, tables_dir)))
 
 
 def reload_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +423,7 @@ def provider_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def provider_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned facility attributes across all roster loads."""
-    return history.roster_history(standardize_provider(_roster_raw(spark, tables_dir)))
+    return history.roster_history(stdz.standardize_provider(_roster_raw(spark, tables_dir)))
 
 
 def staffing_corrections_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
