@@ -33,9 +33,16 @@ def facility_key(c: str | Column) -> Column:
 
 def strict_work_date(c: str | Column) -> Column:
     """Parse ``MM/dd/yyyy`` text into a date; any other shape or an impossible
-    date gives NULL instead of an error."""
+    date (``02/30/2024``) gives NULL instead of an error.
+
+    Once the shape is checked, the text is reordered to ``yyyy-MM-dd`` and
+    cast, which uses Spark's built-in date parser instead of a per-row
+    pattern formatter.
+    """
     text = _col(c)
-    return F.when(text.rlike(WORK_DATE_SHAPE), F.try_to_date(text, WORK_DATE_PATTERN))
+    iso = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 1, 2),
+                   F.lit("-"), F.substring(text, 4, 2))
+    return F.when(text.rlike(WORK_DATE_SHAPE), iso.try_cast("date"))
 
 
 def month_bucket(c: str | Column) -> Column:

@@ -37,6 +37,7 @@ from carelake.sources.tables import (
     STAFFING,
     latest_load,
     latest_load_per_file,
+    latest_load_sized,
     read_table,
 )
 from carelake.functions.columns import facility_key
@@ -60,24 +61,36 @@ def _std(spark, d):
     return stdz.standardize_staffing(_staffing_latest(spark, d))
 
 
+def _roster_sized(spark, d):
+    """Standardized latest roster rows and their count (a bound for every
+    roster-derived side, so those joins need no further size check)."""
+    rows, n = latest_load_sized(_roster_raw(spark, d))
+    return stdz.standardize_provider(rows), n
+
+
 def _roster_std(spark, d):
-    return stdz.standardize_provider(latest_load(_roster_raw(spark, d)))
+    return _roster_sized(spark, d)[0]
 
 
 def _fact(spark, d):
-    return build_fact(_std(spark, d), _roster_std(spark, d))
+    roster, n = _roster_sized(spark, d)
+    return build_fact(_std(spark, d), roster, n)
 
 
-def _attrs(spark, d):
-    return facility_attributes(_roster_std(spark, d))
+def _model(spark, d):
+    """(fact, facility attributes, bound on attribute rows)."""
+    roster, n = _roster_sized(spark, d)
+    return build_fact(_std(spark, d), roster, n), facility_attributes(roster), n
 
 
 def _enriched(spark, d):
-    return enrich(_fact(spark, d), _attrs(spark, d))
+    fact, attrs, n = _model(spark, d)
+    return enrich(fact, attrs, n)
 
 
 def _fact_with_state(spark, d):
-    return with_state(_fact(spark, d), _attrs(spark, d))
+    fact, attrs, n = _model(spark, d)
+    return with_state(fact, attrs, n)
 
 
 def _snapshot(spark, d):
@@ -132,8 +145,9 @@ def processed_fact_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_facility(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The facility dimension, written as Parquet and read back."""
     path = fresh_dir(spark, batch.DIMENSION_TABLE)
-    dim = build_dimension(_fact(spark, tables_dir), _roster_std(spark, tables_dir))
-    batch.write_dimension(dim, path)
+    roster, n = _roster_sized(spark, tables_dir)
+    fact = build_fact(_std(spark, tables_dir), roster, n)
+    batch.write_dimension(build_dimension(fact, roster, n), path)
     return spark.read.parquet(path)
 
 
@@ -267,7 +281,8 @@ def over_capacity_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shared_provider_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provider names shared by several facilities of the dimension."""
-    dim = build_dimension(_fact(spark, tables_dir), _roster_std(spark, tables_dir))
+    roster, n = _roster_sized(spark, tables_dir)
+    dim = build_dimension(build_fact(_std(spark, tables_dir), roster, n), roster, n)
     return reports.shared_provider_names(dim)
 
 
@@ -275,8 +290,9 @@ def unmatched_staffing_facilities(spark: SparkSession, tables_dir: str) -> DataF
     """Fact keys without a roster row (NULL key as its own row): rows and
     first and last work date.  Unmatched rows appear once in the fact, so they
     are the staffing rows whose key is not a roster key."""
-    keys = _roster_std(spark, tables_dir).filter(F.col("ccn").isNotNull()).select("ccn").distinct()
-    unmatched = anti_join_checked(_std(spark, tables_dir), keys, "ccn")
+    roster, n = _roster_sized(spark, tables_dir)
+    keys = roster.filter(F.col("ccn").isNotNull()).select("ccn").distinct()
+    unmatched = anti_join_checked(_std(spark, tables_dir), keys, "ccn", known_rows=n)
     return unmatched.groupBy("ccn").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.min("work_date").alias("first_work_date"),

@@ -18,25 +18,34 @@ def fits_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     return small.limit(limit + 1).count() <= limit
 
 
-def checked(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` with a broadcast hint if its row count is within ``limit``."""
-    return F.broadcast(small) if fits_broadcast(small, limit) else small
+def checked(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+            known_rows: int | None = None) -> DataFrame:
+    """``small`` with a broadcast hint if its row count is within ``limit``.
+
+    ``known_rows`` is an upper bound on the rows of ``small`` already
+    established (for example the row count of the table it was derived
+    from); it saves counting again.
+    """
+    fits = known_rows <= limit if known_rows is not None else fits_broadcast(small, limit)
+    return F.broadcast(small) if fits else small
 
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "left",
-                 limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only after its size
     was checked."""
-    return big.join(checked(small, limit), on, how)
+    return big.join(checked(small, limit, known_rows), on, how)
 
 
 def semi_join_checked(big: DataFrame, small: DataFrame, on,
-                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                      limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """Keep rows of ``big`` that have a match in ``small`` (columns unchanged)."""
-    return join_checked(big, small, on, "left_semi", limit).select(*[f"`{c}`" for c in big.columns])
+    joined = join_checked(big, small, on, "left_semi", limit, known_rows)
+    return joined.select(*[f"`{c}`" for c in big.columns])
 
 
 def anti_join_checked(big: DataFrame, small: DataFrame, on,
-                      limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                      limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """Keep rows of ``big`` that have no match in ``small`` (columns unchanged)."""
-    return join_checked(big, small, on, "left_anti", limit).select(*[f"`{c}`" for c in big.columns])
+    joined = join_checked(big, small, on, "left_anti", limit, known_rows)
+    return joined.select(*[f"`{c}`" for c in big.columns])

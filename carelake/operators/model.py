@@ -22,7 +22,8 @@ def _present_attributes(df: DataFrame) -> list[str]:
     return [c for c in ROSTER_ATTRIBUTES if c in df.columns]
 
 
-def build_fact(staffing: DataFrame, roster: DataFrame) -> DataFrame:
+def build_fact(staffing: DataFrame, roster: DataFrame,
+               roster_rows: int | None = None) -> DataFrame:
     """Join standardized staffing rows to standardized roster rows on ``ccn``.
 
     Every staffing row is kept; a roster key that repeats multiplies rows;
@@ -34,7 +35,7 @@ def build_fact(staffing: DataFrame, roster: DataFrame) -> DataFrame:
     attrs = _present_attributes(roster)
     side_cols = ["ccn", *attrs] + (["beds_value"] if "beds_value" in roster.columns else [])
     side = roster.filter(F.col("ccn").isNotNull()).select(*side_cols)
-    fact = join_checked(staffing, side, "ccn", "left")
+    fact = join_checked(staffing, side, "ccn", "left", known_rows=roster_rows)
     if "beds_value" in side_cols:
         util = ratio_when_positive("mds_census", "beds_value")
     else:
@@ -60,35 +61,38 @@ def facility_attributes(roster: DataFrame) -> DataFrame:
     return best.select("ccn", *[F.col(f"first.v{i}").alias(a) for i, a in enumerate(attrs)])
 
 
-def build_dimension(fact: DataFrame, roster: DataFrame) -> DataFrame:
+def build_dimension(fact: DataFrame, roster: DataFrame,
+                    roster_rows: int | None = None) -> DataFrame:
     """The facility dimension: one row per distinct ``ccn`` of the fact (NULL
     included), attributes from the first matching roster row; facilities
     unknown to the roster get NULL attributes, roster facilities without
     staffing rows are absent."""
     keys = fact.select("ccn").distinct()
     attrs = facility_attributes(roster)
-    return join_checked(keys, attrs, "ccn", "left")
+    return join_checked(keys, attrs, "ccn", "left", known_rows=roster_rows)
 
 
-def enrich(fact: DataFrame, dimension_attrs: DataFrame) -> DataFrame:
+def enrich(fact: DataFrame, dimension_attrs: DataFrame,
+           attrs_rows: int | None = None) -> DataFrame:
     """Fact rows with facility attributes taken from the dimension (NULL for a
     NULL or unknown key), in the fact's column order."""
     measures = fact.drop(*[c for c in ROSTER_ATTRIBUTES if c in fact.columns])
-    joined = join_checked(measures, dimension_attrs, "ccn", "left")
+    joined = join_checked(measures, dimension_attrs, "ccn", "left", known_rows=attrs_rows)
     for name in ROSTER_ATTRIBUTES:
         if name not in joined.columns:
             joined = joined.withColumn(name, F.lit(None).cast(ATTRIBUTE_TYPES[name]))
     return joined.select(*FACT_COLUMNS)
 
 
-def with_state(fact: DataFrame, dimension_attrs: DataFrame) -> DataFrame:
+def with_state(fact: DataFrame, dimension_attrs: DataFrame,
+               attrs_rows: int | None = None) -> DataFrame:
     """Fact rows with a non-NULL key and the dimension's state (NULL for
     facilities unknown to the roster)."""
     keyed = fact.filter(F.col("ccn").isNotNull()).select(
         "ccn", "year_month", "nurse_to_patient_ratio")
     state = dimension_attrs.select(
         "ccn", *(["facility_state"] if "facility_state" in dimension_attrs.columns else []))
-    joined = join_checked(keyed, state, "ccn", "left")
+    joined = join_checked(keyed, state, "ccn", "left", known_rows=attrs_rows)
     if "facility_state" not in joined.columns:
         joined = joined.withColumn("facility_state", F.lit(None).cast("string"))
     return joined.select("ccn", "year_month", "facility_state", "nurse_to_patient_ratio")

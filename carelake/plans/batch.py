@@ -21,7 +21,7 @@ from carelake.operators.model import (
     build_fact,
 )
 from carelake.operators.standardize import standardize_provider, standardize_staffing
-from carelake.sources.tables import latest_load, latest_load_per_file
+from carelake.sources.tables import latest_load, latest_load_per_file, latest_load_sized
 
 FACT_SCHEMA = T.StructType([
     T.StructField("ccn", T.StringType()),
@@ -54,8 +54,8 @@ def staffing_fact(staffing_raw: DataFrame, roster_raw: DataFrame) -> DataFrame:
     """The daily staffing fact from raw loads: each staffing file's latest
     load joined with the roster's latest load."""
     staffing = standardize_staffing(latest_load_per_file(staffing_raw))
-    roster = standardize_provider(latest_load(roster_raw))
-    return build_fact(staffing, roster)
+    roster_rows, n = latest_load_sized(roster_raw)
+    return build_fact(staffing, standardize_provider(roster_rows), n)
 
 
 def write_fact(fact: DataFrame, path: str) -> None:
@@ -96,11 +96,12 @@ def run_batch_refresh(spark: SparkSession, staffing_raw: DataFrame, roster_raw:
                       quality_raw: DataFrame, processed_root: str) -> dict[str, str]:
     """Rebuild the three processed tables and return their paths."""
     paths = table_paths(processed_root)
-    roster = standardize_provider(latest_load(roster_raw))
+    roster_rows, n = latest_load_sized(roster_raw)
+    roster = standardize_provider(roster_rows)
     staffing = standardize_staffing(latest_load_per_file(staffing_raw))
-    write_fact(build_fact(staffing, roster), paths[FACT_TABLE])
+    write_fact(build_fact(staffing, roster, n), paths[FACT_TABLE])
     written = read_fact(spark, paths[FACT_TABLE])
-    write_dimension(build_dimension(written, roster), paths[DIMENSION_TABLE])
+    write_dimension(build_dimension(written, roster, n), paths[DIMENSION_TABLE])
     write_quality(quality_latest(quality_raw), paths[QUALITY_TABLE])
     return paths
 
