@@ -12,10 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carelake.operators import history, quality, sketches
-from carelake.operators.joins import anti_join_checked, join_checked
+from carelake.operators.joins import anti_join_checked
 from carelake.operators.model import (
     build_dimension,
     build_fact,

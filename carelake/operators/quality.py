@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.columns import strict_work_date
-from carelake.operators.joins import join_checked, semi_join_checked
+from carelake.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, join_checked, semi_join_checked
 
 # Reasons a staffing row cannot feed the fact, in the order they are tested.
 REJECT_REASONS = ("null_key", "bad_date", "bad_census", "bad_hours")
@@ -26,20 +26,25 @@ def _row_hash(df: DataFrame):
     return F.xxhash64(*cols)
 
 
-def exact_copies(df: DataFrame) -> DataFrame:
+def exact_copies(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Groups of identical rows (NULL equals NULL, NaN equals NaN) with more
     than one member, with a ``copies`` count.
 
-    Two passes keep the shuffle small: first only a 64-bit row hash is
-    counted, then the few rows whose hash repeats are grouped exactly on all
-    columns (so hash collisions cannot merge different rows).
+    First only a 64-bit hash per row is counted, which shuffles a few bytes
+    per row.  When the repeated hashes fit the broadcast bound, just the rows
+    carrying them are kept (broadcast semi-join, no shuffle of whole rows) and
+    grouped exactly on all columns, so hash collisions cannot merge different
+    rows.  Otherwise the rows are grouped exactly in one pass.
     """
+    cols = [f"`{c}`" for c in df.columns]
     hashed = df.withColumn("_h", _row_hash(df))
     repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
                 .filter(F.col("_n") > 1).select("_h"))
-    candidates = semi_join_checked(hashed, repeated, "_h").drop("_h")
-    cols = [f"`{c}`" for c in df.columns]
-    return (candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+    if fits_broadcast(repeated, limit):
+        rows = hashed.join(F.broadcast(repeated), "_h", "left_semi").drop("_h")
+    else:
+        rows = df
+    return (rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1))
 
 

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from carelake.functions.columns import (
     census_default,
-    facility_key,
     hours_or_zero,
     month_bucket,
-    null_last_key,
     quarter_label,
     ratio_when_positive,
-    strict_work_date,
 )
 
 # Default staffing floor in hours per resident day for low-staffing streaks.

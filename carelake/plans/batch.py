@@ -58,15 +58,20 @@ def staffing_fact(staffing_raw: DataFrame, roster_raw: DataFrame) -> DataFrame:
     return build_fact(staffing, standardize_provider(roster_rows), n)
 
 
-def write_fact(fact: DataFrame, path: str) -> None:
+def write_fact(fact: DataFrame, path: str, rebalance: bool = False) -> None:
     """Replace the whole fact, one folder per month.
 
-    Static overwrite removes months absent from the new fact.  The rebalance
-    hint lets adaptive execution split large months into several files
-    instead of one task per month.
+    Static overwrite removes months absent from the new fact.  Staffing files
+    are quarterly, so each scan split already holds a few months and the
+    writer (which sorts each task's rows by month) makes a few files per
+    task without a shuffle.  ``rebalance=True`` adds a rebalance on the month
+    so adaptive execution cuts each month into evenly sized files, at the
+    cost of shuffling the fact; use it when the fact comes out of a shuffle
+    join, whose tasks hold every month.
     """
-    (fact.hint("rebalance", "year_month")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if rebalance:
+        fact = fact.hint("rebalance", "year_month")
+    (fact.write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("year_month").parquet(path))
 
 

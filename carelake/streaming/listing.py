@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators.joins import checked, semi_join_checked
 from carelake.plans.ingest import utc_date
-from carelake.streaming.state import latest_version, previous_version, write_version
+from carelake.streaming.state import previous_version, write_version
 
 NAME_STATE = T.StructType([
     T.StructField("name", T.StringType()),

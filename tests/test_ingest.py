@@ -9,7 +9,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from carelake.plans import ingest, pipeline
 from carelake.sources.rawzone import read_raw_zone
