@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,11 +90,15 @@ def date_parse_failures(std: DataFrame) -> DataFrame:
 
 def late_rows(std_all: DataFrame) -> DataFrame:
     """Per quarter label: facility-days, those that first landed after the
-    quarter's first landing, and the greatest delay in days."""
+    quarter's first landing, and the greatest delay in days.
+
+    The quarter's first landing is a partial aggregate straight over the rows
+    (one row per quarter), so the facility-day aggregate is shuffled once.
+    """
     keyed = std_all.filter(F.col("ccn").isNotNull() & F.col("work_date").isNotNull())
     first = keyed.groupBy("ccn", "work_date", "cy_qtr").agg(
         F.min("load_date").alias("first_load"))
-    quarter = first.groupBy("cy_qtr").agg(F.min("first_load").alias("quarter_first"))
+    quarter = keyed.groupBy("cy_qtr").agg(F.min("load_date").alias("quarter_first"))
     q = quarter.withColumnRenamed("cy_qtr", "q")
     joined = join_checked(first, q, first["cy_qtr"].eqNullSafe(q["q"]), "inner")
     delay = F.datediff("first_load", "quarter_first")
@@ -104,26 +108,44 @@ def late_rows(std_all: DataFrame) -> DataFrame:
         F.coalesce(F.max(delay), F.lit(0)).cast("bigint").alias("max_delay_days"))
 
 
+RELOAD_PAIRS = T.StructType([
+    T.StructField("source_file", T.StringType()),
+    T.StructField("previous_load", T.DateType()),
+    T.StructField("latest_load", T.DateType()),
+])
+
+
+def reload_pairs(raw: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """(file, previous load, latest load) for files loaded at least twice.
+
+    The per-file load dates are control data (one row per load of a file);
+    they are aggregated, checked against the bound and turned into a local
+    table, so the comparison below needs no recomputation or shuffle join.
+    """
+    loads = raw.groupBy("source_file").agg(
+        F.sort_array(F.collect_set("load_date"), asc=False).alias("d"))
+    pairs = (loads.filter(F.size("d") >= 2)
+             .select("source_file", F.col("d")[1].alias("previous_load"),
+                     F.col("d")[0].alias("latest_load")))
+    found = pairs.limit(limit + 1).collect()
+    if len(found) > limit:
+        return pairs
+    return raw.sparkSession.createDataFrame(found, RELOAD_PAIRS)
+
+
 def reload_changes(raw: DataFrame) -> DataFrame:
     """For each file loaded at least twice, lines added and removed between its
     previous and latest load (multiset difference; NULL equals NULL).
 
-    The per-file load list is tiny; rows of the two compared loads are kept
-    with a broadcast semi-join and counted per line and side in one
-    aggregate.
+    Rows of the two compared loads are kept with a broadcast join against the
+    per-file pairs and counted per line and side in one aggregate.
     """
-    loads = raw.groupBy("source_file", "load_date").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("source_file").orderBy(F.desc("load_date"))
-    ranked = loads.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= 2)
-    pairs = (ranked.groupBy("source_file")
-             .agg(F.max("load_date").alias("latest_load"),
-                  F.min("load_date").alias("previous_load"),
-                  F.count(F.lit(1)).alias("_loads"))
-             .filter(F.col("_loads") == 2).drop("_loads"))
-    compared = ranked.join(pairs.select("source_file"), "source_file").select(
-        "source_file", "load_date", (F.col("_rank") == 1).alias("_new"))
-    rows = semi_join_checked(raw, compared, ["source_file", "load_date"])
-    rows = join_checked(rows, compared, ["source_file", "load_date"], "inner")
+    pairs = reload_pairs(raw)
+    sides = pairs.select("source_file", F.col("latest_load").alias("load_date"),
+                         F.lit(True).alias("_new")).unionByName(
+        pairs.select("source_file", F.col("previous_load").alias("load_date"),
+                     F.lit(False).alias("_new")))
+    rows = join_checked(raw, sides, ["source_file", "load_date"], "inner")
     line_cols = [f"`{c}`" for c in raw.columns if c != "load_date"]
     per_line = rows.groupBy(*line_cols).agg(
         F.count(F.when(F.col("_new"), 1)).alias("_in_new"),
@@ -131,7 +153,7 @@ def reload_changes(raw: DataFrame) -> DataFrame:
     diff = per_line.groupBy("source_file").agg(
         F.sum(F.greatest(F.col("_in_new") - F.col("_in_old"), F.lit(0))).alias("rows_added"),
         F.sum(F.greatest(F.col("_in_old") - F.col("_in_new"), F.lit(0))).alias("rows_removed"))
-    return pairs.join(diff, "source_file", "left").select(
+    return join_checked(pairs, diff, "source_file", "left").select(
         "source_file", "previous_load", "latest_load",
         F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"),
         F.coalesce("rows_removed", F.lit(0)).cast("bigint").alias("rows_removed"))

@@ -241,13 +241,14 @@ def census_forecast(std: DataFrame, history_months: int = 12) -> DataFrame:
     """Forecast next month's average daily census per facility.
 
     A least-squares line through the facility's last ``history_months``
-    monthly averages (``regr_slope``/``regr_intercept``, partial aggregates),
-    evaluated at the month after the last reported one and floored at zero.
-    A facility with one month of history forecasts that month's value.
+    monthly averages (``regr_slope``/``regr_intercept``), evaluated at the
+    month after the last reported one and floored at zero.  A facility with
+    one month of history forecasts that month's value.  The last month comes
+    from a window per facility over its monthly rows.
     """
     monthly = monthly_census(std).withColumn("m", _month_index())
-    last = monthly.groupBy("ccn").agg(F.max("m").alias("last_m"))
-    recent = monthly.join(last, "ccn").filter(F.col("m") > F.col("last_m") - history_months)
+    recent = (monthly.withColumn("last_m", F.max("m").over(Window.partitionBy("ccn")))
+              .filter(F.col("m") > F.col("last_m") - history_months))
     fit = recent.groupBy("ccn").agg(
         F.max("last_m").alias("last_m"),
         F.count(F.lit(1)).alias("months_used"),
@@ -272,27 +273,29 @@ def census_forecast(std: DataFrame, history_months: int = 12) -> DataFrame:
 
 
 def staffing_anomalies(std: DataFrame, threshold: float = 5.0,
-                       fold: float = 5.0) -> DataFrame:
+                       fold: float = 5.0, min_days: int = 7) -> DataFrame:
     """Flag facility days whose hours or census stand out from the facility's
     own history.
 
     Per facility, the median and the median absolute deviation (MAD) of daily
-    hours and census come from mergeable quantile sketches.  A day is flagged
-    when its robust z-score exceeds ``threshold`` or when it is at least
-    ``fold`` times the facility's median (typed-in tenfold values).
+    hours and census come from quantile sketches evaluated over a window per
+    facility (one row per reported day, so a window holds one facility's
+    calendar).  A day is flagged when its robust z-score exceeds
+    ``threshold`` or when it is at least ``fold`` times the facility's median
+    (typed-in tenfold values).  Facilities with fewer than ``min_days``
+    reported days are not scored.
     """
-    daily = daily_totals(std)
-    med = daily.groupBy("ccn").agg(
-        F.percentile_approx("hours", 0.5).alias("median_hours"),
-        F.percentile_approx("census", 0.5).cast("double").alias("median_census"),
-        F.count(F.lit(1)).alias("days"))
-    dev = daily.join(med, "ccn").withColumns({
+    w = Window.partitionBy("ccn")
+    daily = daily_totals(std).withColumns({
+        "median_hours": F.percentile_approx("hours", 0.5).over(w),
+        "median_census": F.percentile_approx("census", 0.5).over(w).cast("double"),
+        "days": F.count(F.lit(1)).over(w)})
+    dev = daily.withColumns({
         "dh": F.abs(F.col("hours") - F.col("median_hours")),
         "dc": F.abs(F.col("census") - F.col("median_census"))})
-    mad = dev.groupBy("ccn").agg(
-        F.percentile_approx("dh", 0.5).alias("mad_hours"),
-        F.percentile_approx("dc", 0.5).cast("double").alias("mad_census"))
-    scored = dev.join(mad, "ccn")
+    scored = dev.withColumns({
+        "mad_hours": F.percentile_approx("dh", 0.5).over(w),
+        "mad_census": F.percentile_approx("dc", 0.5).over(w).cast("double")})
 
     def z(d, m):
         return F.when(F.col(m) > 0, 0.6745 * F.col(d) / F.col(m))
@@ -307,7 +310,7 @@ def staffing_anomalies(std: DataFrame, threshold: float = 5.0,
     census_flag = (F.col("census_score") > threshold) | folded("census", "median_census")
     reason = (F.when(hours_flag & census_flag, "hours_and_census")
               .when(hours_flag, "hours").when(census_flag, "census"))
-    return (scored.filter(F.col("days") >= 7).withColumn("reason", reason)
+    return (scored.filter(F.col("days") >= min_days).withColumn("reason", reason)
             .filter(F.col("reason").isNotNull())
             .select("ccn", "work_date", "hours", "census", "median_hours", "median_census",
                     "hours_score", "census_score", "reason"))
