@@ -394,6 +394,20 @@ def staffing_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFram
     return analytics.staffing_anomalies(_std(spark, tables_dir))
 
 
+def minimum_staffing_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarterly hours per resident day by staff group against the federal
+    minimums."""
+    return analytics.minimum_staffing_compliance(_std(spark, tables_dir))
+
+
+def staffing_by_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly staffing level and contract share by ownership type, ownership
+    taken from each facility's current roster row."""
+    roster = stdz.standardize_provider(_roster_raw(spark, tables_dir))
+    owners = history.latest_snapshot(roster, extra=("ownership_type",))
+    return analytics.staffing_by_ownership(_std(spark, tables_dir), owners)
+
+
 # ------------------------------------------------------------ data quality --
 
 def staffing_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

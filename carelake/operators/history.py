@@ -28,20 +28,22 @@ def _with_attrs(df: DataFrame, names) -> DataFrame:
     return df
 
 
-def latest_snapshot(roster_std: DataFrame) -> DataFrame:
+def latest_snapshot(roster_std: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One current row per facility: its row from the greatest load date, the
-    first by name, state and beds text ascending with NULLs last.
+    first by name, state and beds text ascending with NULLs last.  ``extra``
+    roster columns of that row are carried along.
 
     A single partial aggregate: ``min`` over (negated load day, ordering
     struct), so no facility's rows are ever gathered in one place.
     """
-    rows = _with_attrs(roster_std, SNAPSHOT_COLUMNS).filter(F.col("ccn").isNotNull())
+    carried = [*SNAPSHOT_COLUMNS[1:], *extra]
+    rows = _with_attrs(roster_std, (*SNAPSHOT_COLUMNS, *extra)).filter(F.col("ccn").isNotNull())
     order = F.struct(
         (-F.unix_date("load_date")).alias("newest"),
         null_last_key("provider_name", "facility_state", "certified_beds").alias("k"),
-        F.struct(*[F.col(c) for c in SNAPSHOT_COLUMNS[1:]]).alias("row"))
+        F.struct(*[F.col(c) for c in carried]).alias("row"))
     best = rows.groupBy("ccn").agg(F.min(order).alias("b"))
-    return best.select("ccn", *[F.col(f"b.row.{c}").alias(c) for c in SNAPSHOT_COLUMNS[1:]])
+    return best.select("ccn", *[F.col(f"b.row.{c}").alias(c) for c in carried])
 
 
 def upsert_snapshot(snapshot: DataFrame, load_std: DataFrame) -> DataFrame:

@@ -23,6 +23,20 @@ from carelake.functions.columns import (
 # Default staffing floor in hours per resident day for low-staffing streaks.
 LOW_STAFFING_FLOOR = 3.48
 
+# Federal minimum nurse staffing for long-term care facilities (2024 rule), in
+# hours per resident day: total nurse staffing, registered nurses, nurse aides.
+MINIMUM_TOTAL_HPRD = 3.48
+MINIMUM_RN_HPRD = 0.55
+MINIMUM_AIDE_HPRD = 2.45
+
+# Staffing roles counted in each minimum: registered nurses include the
+# director of nursing and nurses with administrative duties; practical nurses
+# include those with administrative duties; aides include aides in training
+# and medication aides.
+RN_ROLES = ("hrs_rndon", "hrs_rnadmin", "hrs_rn")
+LPN_ROLES = ("hrs_lpnadmin", "hrs_lpn")
+AIDE_ROLES = ("hrs_cna", "hrs_natrn", "hrs_medaide")
+
 # Staffing bands of hours per resident day used to relate staffing to quality.
 HPRD_BANDS = ((3.0, "under 3"), (4.0, "3 to 4"))
 TOP_BAND = "4 and over"
@@ -314,3 +328,63 @@ def staffing_anomalies(std: DataFrame, threshold: float = 5.0,
             .filter(F.col("reason").isNotNull())
             .select("ccn", "work_date", "hours", "census", "median_hours", "median_census",
                     "hours_score", "census_score", "reason"))
+
+
+def _role_sum(roles) -> F.Column:
+    total = hours_or_zero(roles[0])
+    for r in roles[1:]:
+        total = total + hours_or_zero(r)
+    return total
+
+
+def minimum_staffing_compliance(std: DataFrame) -> DataFrame:
+    """Per facility and quarter: total, registered-nurse and aide hours per
+    resident day (all roles of each group, over summed resident days) and
+    whether each meets the federal minimum.  Quarters without resident days
+    have NULL rates and do not meet any minimum."""
+    rn, lpn, aide = _role_sum(RN_ROLES), _role_sum(LPN_ROLES), _role_sum(AIDE_ROLES)
+    agg = (_keyed(std).withColumn("quarter", quarter_label("work_date"))
+           .groupBy("ccn", "quarter").agg(
+               F.sum("mds_census").alias("resident_days"),
+               F.sum(rn).alias("rn_hours"), F.sum(lpn).alias("lpn_hours"),
+               F.sum(aide).alias("aide_hours")))
+    total = F.col("rn_hours") + F.col("lpn_hours") + F.col("aide_hours")
+    out = agg.select(
+        "ccn", "quarter", "resident_days",
+        ratio_when_positive(total, "resident_days").alias("total_hprd"),
+        ratio_when_positive("rn_hours", "resident_days").alias("rn_hprd"),
+        ratio_when_positive("aide_hours", "resident_days").alias("aide_hprd"))
+    meets = {
+        "meets_total": F.coalesce(F.col("total_hprd") >= MINIMUM_TOTAL_HPRD, F.lit(False)),
+        "meets_rn": F.coalesce(F.col("rn_hprd") >= MINIMUM_RN_HPRD, F.lit(False)),
+        "meets_aide": F.coalesce(F.col("aide_hprd") >= MINIMUM_AIDE_HPRD, F.lit(False))}
+    out = out.withColumns(meets)
+    return out.withColumn("meets_all", F.col("meets_total") & F.col("meets_rn") & F.col("meets_aide"))
+
+
+def staffing_by_ownership(std: DataFrame, ownership: DataFrame,
+                          ownership_rows: int | None = None) -> DataFrame:
+    """Per ownership type and month: reporting facilities, hours per resident
+    day (total hours over total census) and the contract share of hours.
+
+    ``ownership`` has one row per facility (``ccn``, ``ownership_type``);
+    facilities it does not list form the NULL group.  It is joined after a
+    size check, and every measure is a partial aggregate.
+    """
+    from carelake.operators.joins import join_checked
+
+    keyed = std.filter(F.col("ccn").isNotNull() & F.col("year_month").isNotNull())
+    joined = join_checked(keyed, ownership.select("ccn", "ownership_type"), "ccn", "left",
+                          known_rows=ownership_rows)
+    contract = (hours_or_zero("hrs_rn_ctr") + hours_or_zero("hrs_lpn_ctr")
+                + hours_or_zero("hrs_cna_ctr"))
+    agg = joined.groupBy("ownership_type", "year_month").agg(
+        F.countDistinct("ccn").alias("facilities"),
+        F.sum("total_nurse_hours").alias("nurse_hours"),
+        F.sum("mds_census").alias("resident_days"),
+        F.sum(contract).alias("contract_hours"))
+    return agg.select(
+        "ownership_type", "year_month", "facilities", "nurse_hours", "resident_days",
+        ratio_when_positive("nurse_hours", "resident_days").alias("hprd"),
+        F.when(F.col("nurse_hours") != 0, F.col("contract_hours") / F.col("nurse_hours"))
+        .alias("contract_share"))

@@ -480,6 +480,48 @@ SELECT r.name, count(l.name) AS landings, min(l.poll_time) AS first_landed_at,
   count(l.name) FILTER (WHERE l.landed_version < l.previous_version) AS rollbacks
 FROM ingest_routes r LEFT JOIN landings l ON r.name = l.name GROUP BY r.name"""
 
+MINIMUM_STAFFING_COMPLIANCE = _with(LATEST_STAFF, STD) + """, q AS (
+  SELECT ccn, CAST(year(work_date) AS VARCHAR) || 'Q' || CAST(quarter(work_date) AS VARCHAR)
+           AS quarter,
+    sum(mds_census) AS resident_days,
+    sum(((CASE WHEN hrs_rndon IS NULL OR isnan(hrs_rndon) THEN 0.0 ELSE hrs_rndon END) + (CASE WHEN hrs_rnadmin IS NULL OR isnan(hrs_rnadmin) THEN 0.0 ELSE hrs_rnadmin END))
+        + (CASE WHEN hrs_rn IS NULL OR isnan(hrs_rn) THEN 0.0 ELSE hrs_rn END)) AS rn_hours,
+    sum((CASE WHEN hrs_lpnadmin IS NULL OR isnan(hrs_lpnadmin) THEN 0.0 ELSE hrs_lpnadmin END) + (CASE WHEN hrs_lpn IS NULL OR isnan(hrs_lpn) THEN 0.0 ELSE hrs_lpn END))
+      AS lpn_hours,
+    sum(((CASE WHEN hrs_cna IS NULL OR isnan(hrs_cna) THEN 0.0 ELSE hrs_cna END) + (CASE WHEN hrs_natrn IS NULL OR isnan(hrs_natrn) THEN 0.0 ELSE hrs_natrn END))
+        + (CASE WHEN hrs_medaide IS NULL OR isnan(hrs_medaide) THEN 0.0 ELSE hrs_medaide END)) AS aide_hours
+  FROM std WHERE ccn IS NOT NULL AND work_date IS NOT NULL GROUP BY ALL),
+r AS (
+  SELECT ccn, quarter, resident_days,
+    CASE WHEN resident_days > 0 THEN (rn_hours + lpn_hours + aide_hours) / resident_days END
+      AS total_hprd,
+    CASE WHEN resident_days > 0 THEN rn_hours / resident_days END AS rn_hprd,
+    CASE WHEN resident_days > 0 THEN aide_hours / resident_days END AS aide_hprd
+  FROM q)
+SELECT *, coalesce(total_hprd >= 3.48, false) AS meets_total,
+  coalesce(rn_hprd >= 0.55, false) AS meets_rn, coalesce(aide_hprd >= 2.45, false) AS meets_aide,
+  coalesce(total_hprd >= 3.48, false) AND coalesce(rn_hprd >= 0.55, false)
+    AND coalesce(aide_hprd >= 2.45, false) AS meets_all
+FROM r"""
+
+STAFFING_BY_OWNERSHIP = _with(LATEST_STAFF, STD) + """, owners AS (
+  SELECT ccn, ownership_type FROM (
+    SELECT lpad(cms_certification_number, 6, '0') AS ccn, ownership_type,
+      row_number() OVER (PARTITION BY lpad(cms_certification_number, 6, '0')
+        ORDER BY load_date DESC, provider_name ASC NULLS LAST, provider_state ASC NULLS LAST,
+                 number_of_certified_beds ASC NULLS LAST) AS rn
+    FROM provider_roster WHERE cms_certification_number IS NOT NULL) WHERE rn = 1)
+SELECT o.ownership_type, s.year_month, count(DISTINCT s.ccn) AS facilities,
+  sum(s.total_nurse_hours) AS nurse_hours, sum(s.mds_census) AS resident_days,
+  CASE WHEN sum(s.mds_census) > 0 THEN sum(s.total_nurse_hours) / sum(s.mds_census) END AS hprd,
+  CASE WHEN sum(s.total_nurse_hours) <> 0 THEN
+    sum(((CASE WHEN s.hrs_rn_ctr IS NULL OR isnan(s.hrs_rn_ctr) THEN 0.0 ELSE s.hrs_rn_ctr END) + (CASE WHEN s.hrs_lpn_ctr IS NULL OR isnan(s.hrs_lpn_ctr) THEN 0.0 ELSE s.hrs_lpn_ctr END))
+        + (CASE WHEN s.hrs_cna_ctr IS NULL OR isnan(s.hrs_cna_ctr) THEN 0.0 ELSE s.hrs_cna_ctr END)) / sum(s.total_nurse_hours) END
+    AS contract_share
+FROM std s LEFT JOIN owners o ON s.ccn = o.ccn
+WHERE s.ccn IS NOT NULL AND s.year_month IS NOT NULL
+GROUP BY o.ownership_type, s.year_month"""
+
 # Queries with reference SQL, by query name.
 BY_QUERY = {
     "raw_latest_loads": RAW_LATEST_LOADS,
@@ -537,4 +579,6 @@ BY_QUERY = {
     "run_summary": RUN_SUMMARY,
     "listing_stream_ingest": LISTING_LANDINGS,
     "ingest_change_history": INGEST_CHANGE_HISTORY,
+    "minimum_staffing_compliance": MINIMUM_STAFFING_COMPLIANCE,
+    "staffing_by_ownership": STAFFING_BY_OWNERSHIP,
 }
