@@ -160,9 +160,8 @@ def quality_measures_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten fact rows for a quick look (a repeatable choice: the first ten in
     key and date order)."""
-    return _fact(spark, tables_dir).orderBy(
-        F.asc_nulls_last("ccn"), F.asc_nulls_last("work_date"),
-        F.asc_nulls_last("provider_name"), "total_nurse_hours").limit(10)
+    return reports.preview(_fact(spark, tables_dir), 10,
+                           ["ccn", "work_date", "provider_name", "total_nurse_hours"])
 
 
 def batch_refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:

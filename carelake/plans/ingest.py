@@ -75,6 +75,29 @@ def listing_at(listing: DataFrame, run_time) -> DataFrame:
     return rows.filter(~F.coalesce(F.col("trashed"), F.lit(False)))
 
 
+def folder_listing(spark: SparkSession, source_root: str, poll_time, poll_id: int = 0,
+                   folder_id: str | None = None) -> DataFrame:
+    """One poll of a source folder on any Spark-readable filesystem, as
+    listing rows (the listing-table schema).
+
+    Uses the ``binaryFile`` source with only path, length and modification
+    time selected, so file contents are never read.  The file id is the
+    path; Spark's listing leaves out zero-byte files and names starting with
+    ``_`` or ``.``, which then count as missing.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(source_root).select("path", "modificationTime", "length"))
+    name = F.regexp_extract("path", r"([^/]+)$", 1)
+    folder = F.lit(folder_id) if folder_id is not None else F.regexp_extract(
+        "path", r"([^/]+)/[^/]+$", 1)
+    return files.select(
+        F.lit(poll_id).cast("bigint").alias("poll_id"), folder.alias("folder_id"),
+        time_literal(poll_time).alias("poll_time"), F.col("path").alias("file_id"),
+        F.url_decode(name).alias("name"), F.col("modificationTime").alias("modified_time"),
+        F.col("length").alias("size_bytes"), F.lit(None).cast("string").alias("mime_type"),
+        F.lit(False).alias("trashed"))
+
+
 def source_manifest(listing_now: DataFrame) -> DataFrame:
     """The files currently listed: folder, file id, name and version."""
     return listing_now.select("folder_id", "file_id", "name", "modified_time")

@@ -144,3 +144,13 @@ def shared_provider_names(dimension: DataFrame) -> DataFrame:
             .agg(F.countDistinct("ccn").alias("facilities"),
                  F.countDistinct("facility_state").alias("states"))
             .filter(F.col("facilities") >= 2))
+
+
+def preview(table: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """``n`` rows of a table for a quick look.
+
+    With ``order_by`` (default: the table's first columns) the choice is
+    repeatable; Spark keeps ``n`` rows per task before the final merge.
+    """
+    cols = order_by if order_by is not None else table.columns[:3]
+    return table.orderBy(*[F.asc_nulls_last(c) for c in cols]).limit(n)

@@ -112,3 +112,13 @@ def test_fact_preview_rows_come_from_the_fact(spark, odd):
     pool = list(map(str, fact))
     for row in map(str, preview):
         pool.remove(row)
+
+
+def test_preview_of_any_processed_table(spark, odd, tmp_path):
+    from carelake.plans.reports import preview
+    staffing, roster, quality = _raw(spark, odd)
+    paths = batch.run_batch_refresh(spark, staffing, roster, quality, str(tmp_path / "p"))
+    for table, path in paths.items():
+        df = spark.read.parquet(path)
+        rows = preview(df).collect()
+        assert len(rows) == min(10, df.count())

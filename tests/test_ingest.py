@@ -187,3 +187,20 @@ def test_header_only_file_fails(ws):
     ws.write("a.csv", [])
     with pytest.raises(ValueError, match="a.csv"):
         ws.run(ws.poll(ts(0), V1))
+
+
+def test_folder_listing_reads_no_content(spark, tmp_path):
+    root = tmp_path / "src" / FOLDER
+    root.mkdir(parents=True)
+    (root / "a.csv").write_text("provnum\n015009\n")
+    (root / "b (1).csv").write_text("provnum\n015009\n")
+    (root / "_hidden.csv").write_text("provnum\n")
+    at = dt.datetime(2024, 5, 1, 5, tzinfo=dt.timezone.utc)
+    listing = ingest.folder_listing(spark, str(tmp_path / "src"), at, poll_id=7)
+    rows = {r["name"]: r for r in listing.collect()}
+    assert set(rows) == {"a.csv", "b (1).csv"}
+    assert rows["a.csv"]["folder_id"] == FOLDER and rows["a.csv"]["poll_id"] == 7
+    plan = listing._jdf.queryExecution().executedPlan().toString()
+    assert "content" not in plan.split("ReadSchema")[-1]
+    manifest = ingest.manifest_by_name(ingest.listing_at(listing, at))
+    assert manifest.count() == 2
