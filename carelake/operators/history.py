@@ -132,6 +132,44 @@ def staffing_corrections(raw: DataFrame) -> DataFrame:
         total_nurse_hours().alias("total_nurse_hours"))
 
 
+def merge_staffing_load_into(spark, table_path: str, load: DataFrame) -> list[str]:
+    """Merge one raw staffing load into a keyed table stored as Parquet
+    partitioned by ``year_month`` of the work date; returns the months
+    rewritten.
+
+    Only the months the load touches are read back, merged and replaced
+    (dynamic partition overwrite), so a load costs in proportion to its own
+    quarter, not to the whole history.  The months list is bounded by the
+    calendar.  Reapplying a load rewrites its months with the same rows.
+    """
+    from carelake.functions.columns import month_bucket
+    from carelake.plans.ingest import path_exists
+
+    keyed_load = keyed_staffing(load).withColumn("year_month", month_bucket("work_date"))
+    months = sorted(r[0] for r in keyed_load.select("year_month").distinct().collect())
+    if not months:
+        return []
+    merged = keyed_load
+    if path_exists(spark, table_path):
+        current = spark.read.parquet(table_path).filter(F.col("year_month").isin(months))
+        raw_cols = [c for c in load.columns]
+        both = current.select(*raw_cols).unionByName(load.select(*raw_cols))
+        merged = keyed_staffing(both).withColumn("year_month", month_bucket("work_date"))
+    out = merged.select(*[c for c in merged.columns if c not in ("ccn", "work_date")])
+    # The merged months are read from the table they replace: cut the lineage
+    # (a reliable checkpoint in the shared folder) before overwriting them.
+    out = out.checkpoint(eager=True)
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year_month").parquet(table_path))
+    return months
+
+
+def read_keyed_staffing(spark, table_path: str) -> DataFrame:
+    """The keyed staffing table with its measures (as ``staffing_corrections``)."""
+    rows = spark.read.parquet(table_path).drop("year_month")
+    return staffing_corrections(rows)
+
+
 def merge_staffing_load(keyed: DataFrame, load: DataFrame) -> DataFrame:
     """Merge one raw staffing load into a keyed table of raw rows (as produced
     by ``keyed_staffing``): resubmitted facility-days replace earlier rows,

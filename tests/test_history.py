@@ -52,3 +52,22 @@ def test_staffing_merges_equal_one_pass(spark, odd):
     assert _rows(keyed.drop("ccn", "work_date")) == _rows(once.drop("ccn", "work_date"))
     again = history.merge_staffing_load(keyed, raw.filter(F.col("load_date") == loads[-1]))
     assert again.count() == keyed.count()
+
+
+def test_keyed_table_merges_touch_only_their_months(spark, odd, tmp_path):
+    raw = read_table(spark, odd, "staff_daily")
+    path = str(tmp_path / "keyed")
+    loads = _loads(raw)
+    for d in loads:
+        history.merge_staffing_load_into(spark, path, raw.filter(F.col("load_date") == d))
+    want = history.staffing_corrections(raw)
+    assert _rows(history.read_keyed_staffing(spark, path)) == _rows(want)
+    last = raw.filter(F.col("load_date") == loads[-1])
+    import os
+    untouched_before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path)
+                        if d.startswith("year_month=")}
+    months = history.merge_staffing_load_into(spark, path, last)
+    assert _rows(history.read_keyed_staffing(spark, path)) == _rows(want)
+    for d, files in untouched_before.items():
+        if d.split("=", 1)[1] not in months:
+            assert sorted(os.listdir(os.path.join(path, d))) == files

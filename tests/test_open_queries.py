@@ -6,20 +6,36 @@ import datetime as dt
 import re
 
 import numpy as np
+import pandas as pd
+
 from carelake import jobs
 from carelake.operators.quality import discover_schema
-from carelake.plans import analytics
 from carelake.operators.standardize import standardize_staffing
+from carelake.plans import analytics
+
+
+def _monthly_census_by_hand(path: str) -> dict:
+    """Average daily census per facility and month, computed with pandas from
+    the raw file: latest load per file, padded key, strict dates, day sums."""
+    staff = pd.read_parquet(path)
+    staff = staff[staff["load_date"] == staff.groupby("source_file")["load_date"].transform("max")]
+    ccn = staff["provnum"].where(staff["provnum"].isna(),
+                                 staff["provnum"].str.pad(6, side="left", fillchar="0").str[:6])
+    shaped = staff["workdate"].fillna("").str.fullmatch(r"[0-9]{2}/[0-9]{2}/[0-9]{4}")
+    day = pd.to_datetime(staff["workdate"].where(shaped), format="%m/%d/%Y", errors="coerce")
+    frame = pd.DataFrame({"ccn": ccn, "day": day, "census": staff["mdscensus"].fillna(0)})
+    frame = frame.dropna(subset=["ccn", "day"])
+    daily = frame.groupby(["ccn", "day"], as_index=False)["census"].sum()
+    daily["m"] = daily["day"].dt.year * 12 + daily["day"].dt.month
+    monthly = daily.groupby(["ccn", "m"])["census"].mean()
+    out = {}
+    for (key, m), v in monthly.items():
+        out.setdefault(key, []).append((int(m), float(v)))
+    return out
 
 
 def test_census_forecast_matches_least_squares(spark, sf001):
-    monthly = {}
-    std = standardize_staffing(spark.read.parquet(f"{sf001}/staff_daily.parquet"))
-    std = std.join(jobs.raw_latest_loads(spark, sf001).select("source_file", "load_date").distinct(),
-                   ["source_file", "load_date"], "left_semi")
-    for ccn, ym, v in analytics.monthly_census(std).collect():
-        y, m = map(int, ym.split("-"))
-        monthly.setdefault(ccn, []).append((y * 12 + m, v))
+    monthly = _monthly_census_by_hand(f"{sf001}/staff_daily.parquet")
     got = {r["ccn"]: r for r in jobs.census_forecast(spark, sf001).collect()}
     assert got.keys() == monthly.keys()
     for ccn, series in monthly.items():
@@ -33,6 +49,7 @@ def test_census_forecast_matches_least_squares(spark, sf001):
             want = max(intercept + slope * (last + 1), 0.0)
         else:
             want = max(ys[0], 0.0)
+        assert got[ccn]["months_used"] == len(recent)
         assert abs(got[ccn]["forecast_avg_daily_census"] - want) <= 1e-6 * max(1.0, abs(want))
 
 
