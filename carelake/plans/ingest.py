@@ -272,7 +272,8 @@ def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_roo
     (it would leave an older load looking like the latest).
     Only the per-file list (bounded by the routes) reaches the driver.
     """
-    options = {"header": "true", "escape": '"', "multiLine": "false", **(csv_options or {})}
+    options = {"header": "true", "escape": '"', "multiLine": "false", "enforceSchema": "false",
+               **(csv_options or {})}
     files = landed.select("name", "prefix", "folder_id").collect()
     written = []
     by_prefix: dict[str, list] = {}

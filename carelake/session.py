@@ -21,7 +21,7 @@ RECOMMENDED_CONF = {
 def build_session(master: str | None = None, app_name: str = "carelake",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the package's recommended settings."""
-    builder = SparkSession.builder.appName(app_name)
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():

@@ -170,3 +170,9 @@ def test_nan_hours_count_as_zero(spark):
     rows = [("015009", "04/01/2024", 10, float("nan"), None, 5.0)]
     std = standardize_staffing(spark.createDataFrame(rows, STAFFING_SCHEMA))
     assert std.select("total_nurse_hours").first()[0] == 5.0
+
+
+def test_missing_roster_key_is_named(spark):
+    roster = spark.createDataFrame(ROSTER, ROSTER_SCHEMA).drop("cms certification number (ccn)")
+    with pytest.raises(ValueError, match="cms_certification_number"):
+        standardize_provider(roster)

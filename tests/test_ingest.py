@@ -204,3 +204,8 @@ def test_folder_listing_reads_no_content(spark, tmp_path):
     assert "content" not in plan.split("ReadSchema")[-1]
     manifest = ingest.manifest_by_name(ingest.listing_at(listing, at))
     assert manifest.count() == 2
+
+
+def test_absent_checkpoint_reads_empty(spark, tmp_path):
+    cp = ingest.read_checkpoint(spark, str(tmp_path / "nothing-here"))
+    assert cp.columns == ["name", "modified_time"] and cp.count() == 0
