@@ -258,7 +258,7 @@ FROM (SELECT ccn, CAST(year(work_date) AS VARCHAR) || 'Q' || CAST(quarter(work_d
         AS quarter,
   sum(total_nurse_hours) AS nurse_hours,
   sum(CASE WHEN hrs_rn IS NULL OR isnan(hrs_rn) THEN 0.0 ELSE hrs_rn END) AS rn_hours,
-  sum(mds_census) AS resident_days
+  CAST(sum(mds_census) AS BIGINT) AS resident_days
   FROM std WHERE ccn IS NOT NULL AND work_date IS NOT NULL GROUP BY ALL)"""
 
 CONTRACT_STAFF_SHARE = _with(LATEST_STAFF, STD) + """SELECT ccn, year_month, contract_hours,
@@ -283,7 +283,7 @@ WEEKEND_STAFFING_GAP = _with(LATEST_STAFF, STD, DAILY) + """SELECT ccn, weekday_
   FROM daily GROUP BY ccn)"""
 
 FACILITY_ROLLING_7DAY_HPRD = _with(LATEST_STAFF, STD, DAILY) + """SELECT a.ccn, a.work_date,
-  sum(b.hours) AS hours_7d, sum(b.census) AS census_7d,
+  sum(b.hours) AS hours_7d, CAST(sum(b.census) AS BIGINT) AS census_7d,
   CASE WHEN sum(b.census) > 0 THEN sum(b.hours) / sum(b.census) END AS hprd_7d
 FROM daily a JOIN daily b ON a.ccn = b.ccn
   AND b.work_date BETWEEN a.work_date - INTERVAL 6 DAY AND a.work_date
@@ -483,7 +483,7 @@ FROM ingest_routes r LEFT JOIN landings l ON r.name = l.name GROUP BY r.name"""
 MINIMUM_STAFFING_COMPLIANCE = _with(LATEST_STAFF, STD) + """, q AS (
   SELECT ccn, CAST(year(work_date) AS VARCHAR) || 'Q' || CAST(quarter(work_date) AS VARCHAR)
            AS quarter,
-    sum(mds_census) AS resident_days,
+    CAST(sum(mds_census) AS BIGINT) AS resident_days,
     sum(((CASE WHEN hrs_rndon IS NULL OR isnan(hrs_rndon) THEN 0.0 ELSE hrs_rndon END) + (CASE WHEN hrs_rnadmin IS NULL OR isnan(hrs_rnadmin) THEN 0.0 ELSE hrs_rnadmin END))
         + (CASE WHEN hrs_rn IS NULL OR isnan(hrs_rn) THEN 0.0 ELSE hrs_rn END)) AS rn_hours,
     sum((CASE WHEN hrs_lpnadmin IS NULL OR isnan(hrs_lpnadmin) THEN 0.0 ELSE hrs_lpnadmin END) + (CASE WHEN hrs_lpn IS NULL OR isnan(hrs_lpn) THEN 0.0 ELSE hrs_lpn END))
@@ -512,7 +512,7 @@ STAFFING_BY_OWNERSHIP = _with(LATEST_STAFF, STD) + """, owners AS (
                  number_of_certified_beds ASC NULLS LAST) AS rn
     FROM provider_roster WHERE cms_certification_number IS NOT NULL) WHERE rn = 1)
 SELECT o.ownership_type, s.year_month, count(DISTINCT s.ccn) AS facilities,
-  sum(s.total_nurse_hours) AS nurse_hours, sum(s.mds_census) AS resident_days,
+  sum(s.total_nurse_hours) AS nurse_hours, CAST(sum(s.mds_census) AS BIGINT) AS resident_days,
   CASE WHEN sum(s.mds_census) > 0 THEN sum(s.total_nurse_hours) / sum(s.mds_census) END AS hprd,
   CASE WHEN sum(s.total_nurse_hours) <> 0 THEN
     sum(((CASE WHEN s.hrs_rn_ctr IS NULL OR isnan(s.hrs_rn_ctr) THEN 0.0 ELSE s.hrs_rn_ctr END) + (CASE WHEN s.hrs_lpn_ctr IS NULL OR isnan(s.hrs_lpn_ctr) THEN 0.0 ELSE s.hrs_lpn_ctr END))
