@@ -98,16 +98,24 @@ def write_quality(quality: DataFrame, path: str) -> None:
 
 
 def run_batch_refresh(spark: SparkSession, staffing_raw: DataFrame, roster_raw: DataFrame,
-                      quality_raw: DataFrame, processed_root: str) -> dict[str, str]:
-    """Rebuild the three processed tables and return their paths."""
+                      quality_raw: DataFrame, processed_root: str,
+                      latest_only: bool = False) -> dict[str, str]:
+    """Rebuild the three processed tables and return their paths.
+
+    ``latest_only`` says the inputs already hold only the latest loads (as
+    ``sources.rawzone.read_latest_loads`` returns them), which skips the
+    latest-load filters and their extra pass over the data.
+    """
     paths = table_paths(processed_root)
-    roster_rows, n = latest_load_sized(roster_raw)
+    roster_rows, n = (roster_raw, None) if latest_only else latest_load_sized(roster_raw)
     roster = standardize_provider(roster_rows)
-    staffing = standardize_staffing(latest_load_per_file(staffing_raw))
+    staffing = standardize_staffing(staffing_raw if latest_only
+                                    else latest_load_per_file(staffing_raw))
     write_fact(build_fact(staffing, roster, n), paths[FACT_TABLE])
     written = read_fact(spark, paths[FACT_TABLE])
     write_dimension(build_dimension(written, roster, n), paths[DIMENSION_TABLE])
-    write_quality(quality_latest(quality_raw), paths[QUALITY_TABLE])
+    write_quality(quality_raw if latest_only else quality_latest(quality_raw),
+                  paths[QUALITY_TABLE])
     return paths
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from carelake.plans import ingest
 from carelake.plans.batch import run_batch_refresh
-from carelake.sources.rawzone import QUALITY_TYPES, STAFFING_TYPES, read_raw_zone
+from carelake.sources.rawzone import QUALITY_TYPES, STAFFING_TYPES, read_latest_loads
 
 # Raw-zone prefixes of the three datasets the refresh reads.
 STAFFING_PREFIX = "raw/staffing/"
@@ -54,12 +54,13 @@ def run_ingestion(spark: SparkSession, listing: DataFrame, routes: DataFrame,
 
 
 def refresh_from_raw_zone(spark: SparkSession, raw_root: str, processed_root: str) -> dict[str, str]:
-    """The batch refresh over the landed raw zone."""
+    """The batch refresh over the landed raw zone, opening only the latest
+    load of each staffing file and the newest roster and quality loads."""
     root = raw_root.rstrip("/")
-    staffing = read_raw_zone(spark, f"{root}/{STAFFING_PREFIX}", STAFFING_TYPES)
-    roster = read_raw_zone(spark, f"{root}/{PROVIDER_PREFIX}")
-    qual = read_raw_zone(spark, f"{root}/{QUALITY_PREFIX}", QUALITY_TYPES)
-    return run_batch_refresh(spark, staffing, roster, qual, processed_root)
+    staffing = read_latest_loads(spark, f"{root}/{STAFFING_PREFIX}", STAFFING_TYPES)
+    roster = read_latest_loads(spark, f"{root}/{PROVIDER_PREFIX}", per_file=False)
+    qual = read_latest_loads(spark, f"{root}/{QUALITY_PREFIX}", QUALITY_TYPES, per_file=False)
+    return run_batch_refresh(spark, staffing, roster, qual, processed_root, latest_only=True)
 
 
 def ingest_then_refresh(spark: SparkSession, listing: DataFrame, routes: DataFrame,

@@ -33,7 +33,56 @@ def read_raw_zone(spark: SparkSession, dataset_root: str, types: dict[str, str]
     Header names are lower-cased; the declared ``types`` are applied to the
     columns present.
     """
-    raw = spark.read.options(**{**CSV_READ_OPTIONS, **(options or {})}).csv(dataset_root)
+    return _read_text(spark, dataset_root, types, options)
+
+
+def landed_files(spark: SparkSession, dataset_root: str) -> DataFrame:
+    """One row per landed file below a dataset root: its path, the load
+    directory to read it by, ``load_date`` and ``source_file``.
+
+    Built from the filesystem listing (``binaryFile`` with only the path
+    selected), so no file content is read.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(dataset_root).select("path"))
+    path = F.col("path")
+    partition_name = F.url_decode(F.regexp_extract(path, r"source_file=([^/]+)", 1))
+    landed_name = F.regexp_extract(path, r"load_date=[^/]+/([^/]+)", 1)
+    load_dir = F.when(partition_name != "",
+                      F.regexp_extract(path, r"^(.*/source_file=[^/]+)", 1)).otherwise(path)
+    return files.select(
+        "path", load_dir.alias("load_dir"),
+        F.regexp_extract(path, r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+        .try_cast("date").alias("load_date"),
+        F.when(partition_name != "", partition_name).otherwise(landed_name).alias("source_file"))
+
+
+def read_latest_loads(spark: SparkSession, dataset_root: str, types: dict[str, str] | None = None,
+                      per_file: bool = True, options: dict[str, str] | None = None) -> DataFrame:
+    """Read only the newest load of each source file (``per_file``) or the
+    dataset's newest load day, choosing them from the listing.
+
+    Old loads stay in the raw zone for history but are never opened, so a
+    refresh reads in proportion to the current data, not to every load ever
+    landed.  The list of load directories read is bounded by the number of
+    source files.
+    """
+    files = landed_files(spark, dataset_root).filter(F.col("load_date").isNotNull())
+    if per_file:
+        newest = files.groupBy("source_file").agg(F.max("load_date").alias("load_date"))
+        chosen = files.join(newest, ["source_file", "load_date"], "left_semi")
+    else:
+        day = files.agg(F.max("load_date")).head()[0]
+        chosen = files.filter(F.col("load_date") == F.lit(day))
+    dirs = sorted(r[0] for r in chosen.select("load_dir").distinct().collect())
+    if not dirs:
+        raise ValueError(f"no landed files below {dataset_root}")
+    return _read_text(spark, dirs, types, options)
+
+
+def _read_text(spark: SparkSession, paths, types, options) -> DataFrame:
+    opts = {**CSV_READ_OPTIONS, **(options or {})}
+    raw = spark.read.options(**opts).csv(paths)
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
     path = F.col("_metadata.file_path")
     landed_name = F.regexp_extract(path, r"load_date=[^/]+/([^/]+)", 1)

@@ -209,3 +209,16 @@ def test_folder_listing_reads_no_content(spark, tmp_path):
 def test_absent_checkpoint_reads_empty(spark, tmp_path):
     cp = ingest.read_checkpoint(spark, str(tmp_path / "nothing-here"))
     assert cp.columns == ["name", "modified_time"] and cp.count() == 0
+
+
+def test_latest_loads_are_chosen_from_the_listing(ws):
+    from carelake.sources.rawzone import landed_files, read_latest_loads
+    ws.run(ws.poll(ts(0), V1))
+    ws.write("a.csv", [("015009", "04/02/2024", "second"), ("014E24", "04/03/2024", "second")])
+    ws.run(ws.poll(ts(30), dict(V1, **{"a.csv": ts(29)})))
+    root = os.path.join(ws.raw, "raw/staffing/")
+    assert landed_files(ws.spark, root).select("load_date").distinct().count() == 2
+    latest = read_latest_loads(ws.spark, root)
+    assert sorted(r["note"] for r in latest.collect()) == ["second", "second"]
+    assert {str(r["load_date"]) for r in latest.collect()} == {"2024-05-02"}
+    assert all("load_date=2024-05-02" in f for f in latest.inputFiles())
