@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from carelake.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 from carelake.functions.columns import (
     census_default,
     facility_key,
@@ -106,30 +108,77 @@ def merge_roster_load(history: DataFrame, load_std: DataFrame) -> DataFrame:
     return roster_history(as_loads.unionByName(incoming).dropDuplicates(["ccn", "load_date"]))
 
 
-def keyed_staffing(raw: DataFrame) -> DataFrame:
+def _line_identity(df: DataFrame, raw_cols: list[str]):
+    """An exact text identity of a whole line (JSON of all its values, -0.0
+    written as 0.0 so equal doubles match)."""
+    fields = []
+    for f in df.select(*[f"`{c}`" for c in raw_cols]).schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        fields.append(c.alias(f.name))
+    return F.to_json(F.struct(*fields))
+
+
+def _row_hash(df: DataFrame, raw_cols: list[str]):
+    cols = []
+    for f in df.select(*[f"`{c}`" for c in raw_cols]).schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        cols.append(c)
+    return F.xxhash64(*cols)
+
+
+def keyed_staffing(raw: DataFrame, measures_only: bool = False,
+                   limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Staffing rows keyed by (facility, work date) after applying loads in
     load-date order: each key keeps all rows of its greatest load date, exact
     repeated lines within a load once.  Rows without a key are left out.
 
-    The window is partitioned by (ccn, work_date), at most one facility-day of
-    rows; the following de-duplication reuses that partitioning, so the rows
-    are shuffled once.
+    Rows are shuffled once, by (ccn, work_date): a window finds each key's
+    newest load and the de-duplication reuses that partitioning.  With
+    ``measures_only`` the shuffled rows are narrow: a first pass counts a
+    64-bit hash of every line, and when the repeated hashes fit the
+    broadcast bound only those candidate rows carry an exact identity of
+    their whole line (every other row gets a unique 64-bit id), so copies
+    are still matched exactly.  The result then holds the key, the load, the
+    source file and the two measures.
     """
+    raw_cols = list(raw.columns)
     keyed = (raw.withColumn("ccn", facility_key("provnum"))
              .withColumn("work_date", strict_work_date("workdate"))
              .filter(F.col("ccn").isNotNull() & F.col("work_date").isNotNull()))
     w = Window.partitionBy("ccn", "work_date")
-    newest = keyed.withColumn("newest", F.max("load_date").over(w))
+    if not measures_only:
+        newest = keyed.withColumn("newest", F.max("load_date").over(w))
+        kept = newest.filter(F.col("load_date") == F.col("newest")).drop("newest")
+        return kept.dropDuplicates()
+    hashed = keyed.withColumn("_h", _row_hash(keyed, raw_cols))
+    repeated = (hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+                .filter(F.col("_n") > 1).select("_h", F.lit(True).alias("_rep")))
+    if fits_broadcast(repeated, limit):
+        flagged = hashed.join(F.broadcast(repeated), "_h", "left")
+        line = F.when(F.col("_rep"), _line_identity(flagged, raw_cols))
+        line_id = F.when(F.col("_rep").isNull(), F.monotonically_increasing_id())
+    else:
+        flagged = hashed
+        line = _line_identity(flagged, raw_cols)
+        line_id = F.lit(None).cast("bigint")
+    narrow = flagged.select(
+        "ccn", "work_date", "load_date", "source_file",
+        census_default("mdscensus").alias("mds_census"),
+        total_nurse_hours().alias("total_nurse_hours"),
+        line.alias("_line"), line_id.alias("_line_id"))
+    newest = narrow.withColumn("newest", F.max("load_date").over(w))
     kept = newest.filter(F.col("load_date") == F.col("newest")).drop("newest")
-    return kept.dropDuplicates()
+    return kept.dropDuplicates(["ccn", "work_date", "_line", "_line_id"]).drop("_line", "_line_id")
 
 
 def staffing_corrections(raw: DataFrame) -> DataFrame:
     """The keyed staffing fact with its measures."""
-    return keyed_staffing(raw).select(
-        "ccn", "work_date", "load_date", "source_file",
-        census_default("mdscensus").alias("mds_census"),
-        total_nurse_hours().alias("total_nurse_hours"))
+    return keyed_staffing(raw, measures_only=True).select(
+        "ccn", "work_date", "load_date", "source_file", "mds_census", "total_nurse_hours")
 
 
 def merge_staffing_load_into(spark, table_path: str, load: DataFrame) -> list[str]:
