@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the published queries return.
+"""DuckDB statements stating what the published queries return.
 
 The landed tables are views named after them.  The shared fragments below
 state the staffing model once (latest loads, standardized rows, roster, fact,
@@ -522,7 +522,7 @@ FROM std s LEFT JOIN owners o ON s.ccn = o.ccn
 WHERE s.ccn IS NOT NULL AND s.year_month IS NOT NULL
 GROUP BY o.ownership_type, s.year_month"""
 
-# Queries with reference SQL, by query name.
+# Queries with a DuckDB statement, by query name.
 BY_QUERY = {
     "raw_latest_loads": RAW_LATEST_LOADS,
     "standardize_staffing": STANDARDIZE_STAFFING,

@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB and compare results with Spark DataFrames.
+"""Run DuckDB statements and compare results with Spark DataFrames.
 
 Both sides are compared as Python values: NULL is ``None``, NaN stays NaN,
 timestamps are compared in UTC, doubles with a relative tolerance of 1e-9.

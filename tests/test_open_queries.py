@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force versions."""
+"""Queries without a DuckDB statement, checked against brute-force versions."""
 
 from __future__ import annotations
 
