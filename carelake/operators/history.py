@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
 from carelake.functions.columns import (
     census_default,
     facility_key,
+    month_bucket,
     null_last_key,
     strict_work_date,
     total_nurse_hours,
 )
+from carelake.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast
+from carelake.sources.fs import path_exists
 
 SNAPSHOT_COLUMNS = ("ccn", "provider_name", "facility_state", "certified_beds", "load_date")
 HISTORY_ATTRIBUTES = ("provider_name", "facility_state", "certified_beds", "ownership_type")
@@ -191,9 +193,6 @@ def merge_staffing_load_into(spark, table_path: str, load: DataFrame) -> list[st
     quarter, not to the whole history.  The months list is bounded by the
     calendar.  Reapplying a load rewrites its months with the same rows.
     """
-    from carelake.functions.columns import month_bucket
-    from carelake.plans.ingest import path_exists
-
     keyed_load = keyed_staffing(load).withColumn("year_month", month_bucket("work_date"))
     months = sorted(r[0] for r in keyed_load.select("year_month").distinct().collect())
     if not months:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.operators.joins import anti_join_checked, join_checked, semi_join_checked
+from carelake.sources.fs import committed_subdirs, path_exists
 
 CHECKPOINT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -135,29 +136,8 @@ def missing_files(routes: DataFrame, listing_now: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ checkpoint --
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its (Hadoop-compatible) filesystem."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def _committed_versions(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.getFileStatus(p).isDirectory():
-        return []
-    found = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(name)
-    return sorted(found)
+    return committed_subdirs(spark, path, "v=")
 
 
 def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:

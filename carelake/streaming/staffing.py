@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carelake.operators.joins import checked
 from carelake.operators.standardize import standardize_staffing
-from carelake.plans.ingest import path_exists
+from carelake.sources.fs import path_exists
 from carelake.streaming.state import latest_version, previous_version, write_version
 
 

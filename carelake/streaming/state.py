@@ -4,20 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carelake.plans.ingest import _fs, path_exists
+from carelake.sources.fs import committed_subdirs
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    if not path_exists(spark, root):
-        return []
-    fs, p = _fs(spark, root)
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("batch="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
+    return sorted(int(n.split("=", 1)[1]) for n in committed_subdirs(spark, root, "batch="))
 
 
 def previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
