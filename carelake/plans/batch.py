@@ -151,28 +151,27 @@ def refresh_months(spark: SparkSession, staffing_raw: DataFrame, roster_raw: Dat
     present = {r[0] for r in fresh.select("year_month").distinct().collect()}
     table = f"carelake_fact_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
+    mode_key = "spark.sql.sources.partitionOverwriteMode"
+    previous_mode = spark.conf.get(mode_key)
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
               f"PARTITIONED BY (year_month) LOCATION '{fact_path}'")
+    view = f"{table}_rows"
     try:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        view = f"{table}_rows"
         fresh.select(*[f.name for f in FACT_SCHEMA.fields]).createOrReplaceTempView(view)
-        spark.sql("SET spark.sql.sources.partitionOverwriteMode=dynamic")
-        try:
-            if present:
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year_month) "
-                          f"SELECT * FROM {view}")
-            data_cols = ", ".join(f"`{f.name}`" for f in FACT_SCHEMA.fields[:-1])
-            spark.sql("SET spark.sql.sources.partitionOverwriteMode=static")
-            for month in months:
-                if month in present or month is None:
-                    continue
-                spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year_month='{month}') "
-                          f"SELECT {data_cols} FROM {view} WHERE false")
-        finally:
-            spark.sql("SET spark.sql.sources.partitionOverwriteMode=static")
-            spark.catalog.dropTempView(view)
+        if present:
+            spark.conf.set(mode_key, "dynamic")
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year_month) SELECT * FROM {view}")
+        spark.conf.set(mode_key, "static")
+        data_cols = ", ".join(f"`{f.name}`" for f in FACT_SCHEMA.fields[:-1])
+        for month in months:
+            if month in present or month is None:
+                continue
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year_month='{month}') "
+                      f"SELECT {data_cols} FROM {view} WHERE false")
     finally:
+        spark.conf.set(mode_key, previous_mode)
+        spark.catalog.dropTempView(view)
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
