@@ -4,29 +4,59 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Upper bound on rows of a side that may be broadcast.  Dimension-like sides
 # (one row per facility, per file or per route) stay far below it; above it
 # the join falls back to a shuffle join, where adaptive execution still
 # splits skewed keys.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Upper bound on the estimated size of a broadcast side, which every
+# executor receives.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+
+# Estimated bytes per value, by type, for sizing a broadcast side.
+_VALUE_BYTES = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4,
+                T.FloatType: 4, T.DateType: 4, T.LongType: 8, T.DoubleType: 8,
+                T.TimestampType: 8, T.TimestampNTZType: 8}
+_TEXT_BYTES = 48
+
+
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A rough in-memory size of one row of ``df`` (text and nested values
+    counted generously)."""
+    total = 16
+    for field in df.schema.fields:
+        total += 8 + _VALUE_BYTES.get(type(field.dataType), _TEXT_BYTES)
+    return total
+
+
+def row_limit(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+              byte_limit: int = BROADCAST_BYTE_LIMIT) -> int:
+    """Rows of ``small`` that may be broadcast: the row bound, lowered so the
+    estimated size stays within the byte bound."""
+    return max(1, min(limit, byte_limit // estimated_row_bytes(small)))
 
 
 def fits_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``small`` has at most ``limit`` rows (counted with a limit, so
-    the check stops early on a large side)."""
-    return small.limit(limit + 1).count() <= limit
+    """True when ``small`` is within the broadcast bounds (counted with a
+    limit, so the check stops early on a large side)."""
+    rows = row_limit(small, limit)
+    return small.limit(rows + 1).count() <= rows
 
 
 def checked(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
             known_rows: int | None = None) -> DataFrame:
-    """``small`` with a broadcast hint if its row count is within ``limit``.
+    """``small`` with a broadcast hint if it is within the broadcast bounds.
 
     ``known_rows`` is an upper bound on the rows of ``small`` already
     established (for example the row count of the table it was derived
     from); it saves counting again.
     """
-    fits = known_rows <= limit if known_rows is not None else fits_broadcast(small, limit)
+    if known_rows is not None:
+        fits = known_rows <= row_limit(small, limit)
+    else:
+        fits = fits_broadcast(small, limit)
     return F.broadcast(small) if fits else small
 
 

@@ -38,3 +38,17 @@ def test_roster_is_broadcast_and_latest_load_pushed(spark, sf001):
 def test_top_k_keeps_ten_per_task(spark, sf001):
     plan = _plan(jobs.top_nurse_hours_providers(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_broadcast_bound_falls_back_to_a_shuffle_join(spark):
+    from carelake.operators.joins import join_checked, row_limit
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.range(50).withColumnRenamed("id", "k")
+    def hinted(df):
+        return "strategy=broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    assert hinted(join_checked(big, small, "k", "inner"))
+    assert not hinted(join_checked(big, small, "k", "inner", limit=10))
+    wide = spark.range(1).selectExpr(*[f"'x' AS c{i}" for i in range(40)])
+    assert row_limit(wide) < 2_000_000
+    assert join_checked(big, small, "k", "inner", limit=10).count() == 50
