@@ -123,8 +123,7 @@ def low_staffing_streaks(std: DataFrame, floor: float = LOW_STAFFING_FLOOR) -> D
     (negated length, start) struct.
     """
     daily = daily_totals(std)
-    low = daily.filter((F.col("census") > 0)
-                       & (F.col("hours") / F.col("census") < F.lit(floor)))
+    low = daily.filter(ratio_when_positive("hours", "census") < F.lit(floor))
     w = Window.partitionBy("ccn").orderBy("work_date")
     islands = low.withColumn("island", _day_number() - F.row_number().over(w))
     streaks = islands.groupBy("ccn", "island").agg(
@@ -195,7 +194,7 @@ def facility_hprd_for_year(std: DataFrame, year: int) -> DataFrame:
     agg = in_year.groupBy("ccn").agg(
         F.sum("total_nurse_hours").alias("hours"), F.sum("mds_census").alias("census"))
     return (agg.filter(F.col("census") > 0)
-            .select("ccn", (F.col("hours") / F.col("census")).alias("hprd")))
+            .select("ccn", ratio_when_positive("hours", "census").alias("hprd")))
 
 
 def hprd_band(c: str = "hprd"):
