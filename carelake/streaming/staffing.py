@@ -19,22 +19,42 @@ def _same_row(left: DataFrame, right: DataFrame, cols) -> F.Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
+def _line_hash(df: DataFrame, cols) -> F.Column:
+    """64-bit hash of a whole line (-0.0 hashed as 0.0, as they compare equal)."""
+    values = []
+    for f in df.select(*cols).schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = c + F.lit(0.0)
+        values.append(c)
+    return F.xxhash64(*values)
+
+
 def dedup_batch(spark: SparkSession, batch: DataFrame, history_path: str,
                 schema: T.StructType) -> None:
     """Append the batch's distinct rows that the history does not hold yet.
 
     Copies are rows equal in every column (NULL equals NULL, NaN equals
-    NaN).  The history is partitioned by ``load_date`` and copies never span
-    loads, so only the partitions of the batch's load dates are read for the
-    anti-join.  Replaying a batch therefore appends nothing.
+    NaN).  The history is partitioned by ``load_date`` (copies never span
+    loads) and stores a 64-bit hash of each line next to it.  A batch first
+    reads only that hash column of its load dates' partitions: rows whose
+    hash is unseen are new; the few whose hash was seen are compared on
+    every column against just the history rows with those hashes.  Replaying
+    a batch therefore appends nothing.
     """
     cols = [f.name for f in schema.fields]
     fresh = batch.select(*cols).dropDuplicates()
+    fresh = fresh.withColumn("_h", _line_hash(fresh, cols))
     if path_exists(spark, history_path):
         dates = [r[0] for r in fresh.select("load_date").distinct().collect()]
-        existing = (spark.read.schema(schema).parquet(history_path)
-                    .filter(F.col("load_date").isin(dates)).select(*cols))
-        fresh = fresh.join(existing, _same_row(fresh, existing, cols), "left_anti")
+        history = spark.read.parquet(history_path).filter(F.col("load_date").isin(dates))
+        seen = history.select("load_date", "_h").distinct()
+        unseen = fresh.join(seen, ["load_date", "_h"], "left_anti")
+        maybe = fresh.join(seen, ["load_date", "_h"], "left_semi")
+        hashes = maybe.select("_h").distinct()
+        rows = history.join(checked(hashes), "_h", "left_semi").select(*cols, "_h")
+        repeats_new = maybe.join(rows, _same_row(maybe, rows, cols), "left_anti")
+        fresh = unseen.unionByName(repeats_new)
     fresh.write.mode("append").partitionBy("load_date").parquet(history_path)
 
 
@@ -49,8 +69,9 @@ def start_dedup(stream: DataFrame, history_path: str, checkpoint_path: str,
 
 
 def read_history(spark: SparkSession, history_path: str, schema: T.StructType) -> DataFrame:
-    """The de-duplicated history, columns in the stream's order."""
-    return spark.read.schema(schema).parquet(history_path).select(*schema.fieldNames())
+    """The de-duplicated history, columns in the stream's order (the stored
+    line hash left out)."""
+    return spark.read.parquet(history_path).select(*schema.fieldNames())
 
 
 MONTH_STATE = T.StructType([
