@@ -522,6 +522,24 @@ FROM std s LEFT JOIN owners o ON s.ccn = o.ccn
 WHERE s.ccn IS NOT NULL AND s.year_month IS NOT NULL
 GROUP BY o.ownership_type, s.year_month"""
 
+STAFFING_BY_STAR_RATING = _with(LATEST_STAFF, STD) + """, ratings AS (
+  SELECT ccn, overall_rating FROM (
+    SELECT lpad(cms_certification_number, 6, '0') AS ccn, overall_rating,
+      row_number() OVER (PARTITION BY lpad(cms_certification_number, 6, '0')
+        ORDER BY load_date DESC, provider_name ASC NULLS LAST, provider_state ASC NULLS LAST,
+                 number_of_certified_beds ASC NULLS LAST) AS rn
+    FROM provider_roster WHERE cms_certification_number IS NOT NULL) WHERE rn = 1)
+SELECT o.overall_rating, s.year_month, count(DISTINCT s.ccn) AS facilities,
+  sum(s.total_nurse_hours) AS nurse_hours, CAST(sum(s.mds_census) AS BIGINT) AS resident_days,
+  CASE WHEN sum(s.mds_census) > 0 THEN sum(s.total_nurse_hours) / sum(s.mds_census) END AS hprd,
+  CASE WHEN sum(s.total_nurse_hours) <> 0 THEN
+    sum(((CASE WHEN s.hrs_rn_ctr IS NULL OR isnan(s.hrs_rn_ctr) THEN 0.0 ELSE s.hrs_rn_ctr END) + (CASE WHEN s.hrs_lpn_ctr IS NULL OR isnan(s.hrs_lpn_ctr) THEN 0.0 ELSE s.hrs_lpn_ctr END))
+        + (CASE WHEN s.hrs_cna_ctr IS NULL OR isnan(s.hrs_cna_ctr) THEN 0.0 ELSE s.hrs_cna_ctr END)) / sum(s.total_nurse_hours) END
+    AS contract_share
+FROM std s LEFT JOIN ratings o ON s.ccn = o.ccn
+WHERE s.ccn IS NOT NULL AND s.year_month IS NOT NULL
+GROUP BY o.overall_rating, s.year_month"""
+
 # Queries with a DuckDB statement, by query name.
 BY_QUERY = {
     "raw_latest_loads": RAW_LATEST_LOADS,
@@ -581,4 +599,5 @@ BY_QUERY = {
     "ingest_change_history": INGEST_CHANGE_HISTORY,
     "minimum_staffing_compliance": MINIMUM_STAFFING_COMPLIANCE,
     "staffing_by_ownership": STAFFING_BY_OWNERSHIP,
+    "staffing_by_star_rating": STAFFING_BY_STAR_RATING,
 }

@@ -407,6 +407,14 @@ def staffing_by_ownership(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.staffing_by_ownership(_std(spark, tables_dir), owners)
 
 
+def staffing_by_star_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly staffing level and contract share by overall star rating, the
+    rating taken from each facility's current roster row."""
+    roster = stdz.standardize_provider(_roster_raw(spark, tables_dir))
+    ratings = history.latest_snapshot(roster, extra=("overall_rating",))
+    return analytics.staffing_by_star_rating(_std(spark, tables_dir), ratings)
+
+
 # ------------------------------------------------------------ data quality --
 
 def staffing_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

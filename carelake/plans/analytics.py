@@ -362,27 +362,40 @@ def minimum_staffing_compliance(std: DataFrame) -> DataFrame:
     return out.withColumn("meets_all", F.col("meets_total") & F.col("meets_rn") & F.col("meets_aide"))
 
 
-def staffing_by_ownership(std: DataFrame, ownership: DataFrame,
-                          ownership_rows: int | None = None) -> DataFrame:
-    """Per ownership type and month: reporting facilities, hours per resident
-    day (total hours over total census) and the contract share of hours.
+def staffing_by_attribute(std: DataFrame, attributes: DataFrame, attribute: str,
+                          attribute_rows: int | None = None) -> DataFrame:
+    """Per value of a facility attribute and month: reporting facilities,
+    hours per resident day (total hours over total census) and the contract
+    share of hours.
 
-    ``ownership`` has one row per facility (``ccn``, ``ownership_type``);
+    ``attributes`` has one row per facility (``ccn`` and the attribute);
     facilities it does not list form the NULL group.  It is joined after a
     size check, and every measure is a partial aggregate.
     """
     keyed = std.filter(F.col("ccn").isNotNull() & F.col("year_month").isNotNull())
-    joined = join_checked(keyed, ownership.select("ccn", "ownership_type"), "ccn", "left",
-                          known_rows=ownership_rows)
+    joined = join_checked(keyed, attributes.select("ccn", attribute), "ccn", "left",
+                          known_rows=attribute_rows)
     contract = (hours_or_zero("hrs_rn_ctr") + hours_or_zero("hrs_lpn_ctr")
                 + hours_or_zero("hrs_cna_ctr"))
-    agg = joined.groupBy("ownership_type", "year_month").agg(
+    agg = joined.groupBy(attribute, "year_month").agg(
         F.countDistinct("ccn").alias("facilities"),
         F.sum("total_nurse_hours").alias("nurse_hours"),
         F.sum("mds_census").alias("resident_days"),
         F.sum(contract).alias("contract_hours"))
     return agg.select(
-        "ownership_type", "year_month", "facilities", "nurse_hours", "resident_days",
+        attribute, "year_month", "facilities", "nurse_hours", "resident_days",
         ratio_when_positive("nurse_hours", "resident_days").alias("hprd"),
         F.when(F.col("nurse_hours") != 0, F.col("contract_hours") / F.col("nurse_hours"))
         .alias("contract_share"))
+
+
+def staffing_by_ownership(std: DataFrame, ownership: DataFrame,
+                          ownership_rows: int | None = None) -> DataFrame:
+    """Staffing level and contract share by ownership type and month."""
+    return staffing_by_attribute(std, ownership, "ownership_type", ownership_rows)
+
+
+def staffing_by_star_rating(std: DataFrame, ratings: DataFrame,
+                            rating_rows: int | None = None) -> DataFrame:
+    """Staffing level and contract share by overall star rating and month."""
+    return staffing_by_attribute(std, ratings, "overall_rating", rating_rows)
