@@ -71,3 +71,15 @@ def test_keyed_table_merges_touch_only_their_months(spark, odd, tmp_path):
     for d, files in untouched_before.items():
         if d.split("=", 1)[1] not in months:
             assert sorted(os.listdir(os.path.join(path, d))) == files
+
+
+def test_stored_snapshot_and_history_follow_the_loads(spark, odd, tmp_path):
+    roster = standardize_provider(read_table(spark, odd, "provider_roster"))
+    snap_path, hist_path = str(tmp_path / "snapshot"), str(tmp_path / "history")
+    loads = _loads(roster)
+    for d in loads + [loads[-1]]:
+        load = roster.filter(F.col("load_date") == d)
+        history.upsert_snapshot_into(spark, snap_path, load)
+        history.merge_roster_load_into(spark, hist_path, load)
+    assert _rows(spark.read.parquet(snap_path)) == _rows(history.latest_snapshot(roster))
+    assert _rows(spark.read.parquet(hist_path)) == _rows(history.roster_history(roster))
