@@ -92,3 +92,45 @@ def test_listing_batches_equal_batch_landings(spark, tmp_path):
     assert _sorted(got) == _sorted(want.select(*got.columns))
     assert sorted(r["poll_id"] for r in got.collect()) == [1, 3, 4, 4]
     assert os.path.isdir(os.path.join(state, "batch=000000000002"))
+
+
+def test_trend_stream_restart_gives_the_batch_result(spark, tmp_path):
+    src, state, cp = (str(tmp_path / n) for n in ("src", "state", "cp"))
+    _write(spark, ROWS_B, src)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    staffing.start_monthly_trend(stream, state, cp).awaitTermination()
+    _write(spark, ROWS_A, src)
+    staffing.start_monthly_trend(stream, state, cp).awaitTermination()
+    everything = spark.createDataFrame(ROWS_A + ROWS_B, SCHEMA)
+    want = reports.monthly_ratio_trend(standardize_staffing(latest_load_per_file(everything)))
+    got = staffing.monthly_trend_result(spark, state)
+    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in want.collect()]
+
+
+def test_listing_stream_restart_lands_each_version_once(spark, tmp_path):
+    schema = ("poll_id bigint, folder_id string, poll_time timestamp, file_id string, name string, "
+              "modified_time timestamp, size_bytes bigint, mime_type string, trashed boolean")
+    t = [dt.datetime(2024, 1, 1, 5, tzinfo=dt.timezone.utc) + dt.timedelta(hours=12 * i)
+         for i in range(4)]
+    v = [dt.datetime(2023, 12, d, tzinfo=dt.timezone.utc) for d in (1, 2)]
+    first = [(1, "f", t[0], "x", "a.csv", v[0], 1, "text/csv", False),
+             (2, "f", t[1], "x", "a.csv", v[1], 1, "text/csv", False)]
+    second = [(3, "f", t[2], "x", "a.csv", v[1], 1, "text/csv", False),
+              (4, "f", t[3], "x", "a.csv", v[0], 1, "text/csv", False)]
+    routes = spark.createDataFrame([("a.csv",)], "name string")
+    checkpoint = spark.createDataFrame([], "name string, modified_time timestamp")
+    src = str(tmp_path / "polls")
+    paths = {n: str(tmp_path / n) for n in ("state", "landings", "cp")}
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(src)
+    log_schema = spark.createDataFrame([], schema).schema
+    stream = spark.readStream.schema(log_schema).option("maxFilesPerTrigger", 1).parquet(src)
+    listing.start_listing_ingest(stream, routes, checkpoint, paths["state"], paths["landings"],
+                                 paths["cp"]).awaitTermination()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
+    listing.start_listing_ingest(stream, routes, checkpoint, paths["state"], paths["landings"],
+                                 paths["cp"]).awaitTermination()
+    got = listing.read_landings(spark, paths["landings"])
+    want = ingest.listing_landings(spark.createDataFrame(first + second, schema), routes, checkpoint)
+    assert _sorted(got) == _sorted(want.select(*got.columns))
+    assert sorted(r["poll_id"] for r in got.collect()) == [1, 2, 4]
