@@ -51,3 +51,13 @@ def test_second_run_changes_nothing(spark, tables):
     first = sorted(map(str, jobs.facility_kpis(spark, tables).collect()))
     second = sorted(map(str, jobs.facility_kpis(spark, tables).collect()))
     assert first == second
+
+
+def test_validation_splits_rows_without_loss(spark, tables):
+    from carelake.operators.quality import split_valid
+    raw = latest_load_per_file(read_table(spark, tables, "staff_daily"))
+    valid, rejected = split_valid(raw)
+    assert rejected.columns == raw.columns + ["reason"]
+    together = valid.unionByName(rejected.drop("reason"))
+    assert sorted(map(str, together.collect())) == sorted(map(str, raw.collect()))
+    assert valid.filter(F.col("provnum").isNull() | F.col("mdscensus").isNull()).count() == 0
