@@ -137,9 +137,9 @@ def refresh_months(spark: SparkSession, staffing_raw: DataFrame, roster_raw: Dat
     """Rewrite only the given month partitions of a written fact.
 
     Months with rows are replaced through dynamic partition overwrite; a
-    month left without rows is overwritten with an empty result through a
-    static partition insert, so its old files go.  Other months' files are
-    not touched.
+    month left without rows (the NULL month included) is overwritten with an
+    empty result through a static partition insert, so its old files go.
+    Other months' files are not touched.
     """
     if not months:
         return
@@ -165,9 +165,10 @@ def refresh_months(spark: SparkSession, staffing_raw: DataFrame, roster_raw: Dat
         spark.conf.set(mode_key, "static")
         data_cols = ", ".join(f"`{f.name}`" for f in FACT_SCHEMA.fields[:-1])
         for month in months:
-            if month in present or month is None:
+            if month in present:
                 continue
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year_month='{month}') "
+            value = "NULL" if month is None else f"'{month}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year_month={value}) "
                       f"SELECT {data_cols} FROM {view} WHERE false")
     finally:
         spark.conf.set(mode_key, previous_mode)

@@ -132,6 +132,7 @@ def test_month_refresh_empties_a_month_that_lost_all_rows(spark, tmp_path):
     d1, d2 = dt.date(2024, 3, 1), dt.date(2024, 4, 1)
     old_rows = [("015009", "01/05/2024", 10, 1.0, 1.0, 1.0, d1, "q1.csv"),
                 ("015009", "02/05/2024", 10, 1.0, 1.0, 1.0, d1, "q1.csv"),
+                ("015009", "bad date", 10, 1.0, 1.0, 1.0, d1, "q1.csv"),
                 ("015009", "03/05/2024", 10, 1.0, 1.0, 1.0, d1, "q2.csv")]
     new_rows = [("015009", "01/06/2024", 12, 2.0, 2.0, 2.0, d2, "q1.csv")]
     staffing = spark.createDataFrame(old_rows + new_rows, schema)
@@ -143,9 +144,10 @@ def test_month_refresh_empties_a_month_that_lost_all_rows(spark, tmp_path):
     batch.write_fact(batch.staffing_fact(staffing.filter(F.col("load_date") <= d1), roster), path)
     march_files = sorted(os.listdir(os.path.join(path, "year_month=2024-03")))
     months = batch.touched_months(staffing, d1)
-    assert months == ["2024-01", "2024-02"]
+    assert months == ["2024-01", "2024-02", None]
     batch.refresh_months(spark, staffing, roster, path, months)
     counts = {r[0]: r[1] for r in batch.month_row_counts(spark, path, months + ["2024-03"]).collect()}
-    assert counts == {"2024-01": 1, "2024-02": 0, "2024-03": 1}
+    assert counts == {"2024-01": 1, "2024-02": 0, None: 0, "2024-03": 1}
+    assert _rows(batch.read_fact(spark, path)) == _rows(batch.staffing_fact(staffing, roster))
     assert sorted(os.listdir(os.path.join(path, "year_month=2024-03"))) == march_files
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
