@@ -13,7 +13,6 @@ executors.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -332,8 +331,3 @@ def change_history(landings: DataFrame, routes: DataFrame) -> DataFrame:
     return out.select("name", F.coalesce("landings", F.lit(0)).cast("bigint").alias("landings"),
                       "first_landed_at", "last_landed_at",
                       F.coalesce("rollbacks", F.lit(0)).cast("bigint").alias("rollbacks"))
-
-
-def run_id() -> str:
-    """A unique id for one ingestion run."""
-    return uuid.uuid4().hex
