@@ -248,7 +248,9 @@ def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_roo
     ``<raw_root>/<prefix>load_date=<D>/source_file=<name>/`` with dynamic
     partition overwrite, so a second landing on the same day replaces that
     day's copy and earlier days stay.  A file without data rows fails the run
-    (it would leave an older load looking like the latest).
+    (it would leave an older load looking like the latest).  Files of one
+    prefix are read together and must share their header; a file whose
+    header differs fails the run rather than being read by position.
     Only the per-file list (bounded by the routes) reaches the driver.
     """
     options = {"header": "true", "escape": '"', "multiLine": "false", "enforceSchema": "false",
