@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.operators.joins import checked
 from carelake.operators.model import (
     FACT_COLUMNS,
     build_dimension,
@@ -127,7 +128,7 @@ def touched_months(staffing_raw: DataFrame, cutoff) -> list[str | None]:
     touched = newest.filter(F.col("newest") > F.lit(cutoff)).select("source_file")
     before = latest_load_per_file(staffing_raw.filter(F.col("load_date") <= F.lit(cutoff)))
     after = latest_load_per_file(staffing_raw)
-    rows = before.unionByName(after).join(F.broadcast(touched), "source_file", "left_semi")
+    rows = before.unionByName(after).join(checked(touched), "source_file", "left_semi")
     months = standardize_staffing(rows).select("year_month").distinct().collect()
     return sorted((r[0] for r in months), key=lambda m: (m is None, m or ""))
 
