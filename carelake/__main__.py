@@ -40,7 +40,7 @@ def _ingest(spark, args) -> dict:
     routes = spark.read.parquet(args.routes)
     summary = pipeline.ingest_then_refresh(
         spark, listing, routes, args.checkpoint, args.source_root, args.raw_root, args.run_dir,
-        args.processed_root, now, source_template="{root}/{name}")
+        args.processed_root, now, source_template="{root}/{name}", mode=args.refresh)
     return summary.first().asDict()
 
 
@@ -63,6 +63,8 @@ def main(argv: list[str] | None = None) -> dict:
     ing.add_argument("--raw-root", required=True)
     ing.add_argument("--processed-root", required=True)
     ing.add_argument("--run-dir", required=True)
+    ing.add_argument("--refresh", choices=("full", "months"), default="full",
+                     help="rebuild every table, or only the fact months landed files touch")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     handlers = {"report": _report, "refresh": _refresh, "ingest": _ingest}

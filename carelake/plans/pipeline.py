@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 
 from carelake.plans import ingest
 from carelake.plans.batch import run_batch_refresh
-from carelake.sources.rawzone import QUALITY_TYPES, STAFFING_TYPES, read_latest_loads
+from carelake.plans import batch
+from carelake.operators.model import build_dimension
+from carelake.operators.standardize import standardize_provider, standardize_staffing
+from carelake.sources.fs import path_exists
+from carelake.sources.rawzone import (
+    QUALITY_TYPES,
+    STAFFING_TYPES,
+    landed_files,
+    read_latest_loads,
+    read_load_dirs,
+)
 
 # Raw-zone prefixes of the three datasets the refresh reads.
 STAFFING_PREFIX = "raw/staffing/"
@@ -63,16 +73,82 @@ def refresh_from_raw_zone(spark: SparkSession, raw_root: str, processed_root: st
     return run_batch_refresh(spark, staffing, roster, qual, processed_root, latest_only=True)
 
 
+def _landed_on(spark: SparkSession, dataset_root: str, load_date) -> DataFrame | None:
+    if not path_exists(spark, dataset_root):
+        return None
+    return landed_files(spark, dataset_root).filter(F.col("load_date") == F.lit(load_date))
+
+
+def refresh_touched_months(spark: SparkSession, raw_root: str, processed_root: str,
+                           load_date) -> dict[str, str]:
+    """Refresh the processed tables after a landing on ``load_date``,
+    rewriting only the fact months the landed staffing files touch.
+
+    A month is touched when rows of a landed staffing file fall in it, in
+    the file's previous load or in the new one; those two loads are found
+    in the listing and only they are read to find the months.  The touched
+    months are rebuilt from the latest loads and replaced; the others keep
+    their files.  The dimension is rebuilt from the written fact; quality
+    is rewritten only if a quality file landed.  Without a fact yet, or when
+    a roster file landed (attributes and utilization change in every month),
+    everything is rebuilt.
+    """
+    root = raw_root.rstrip("/")
+    paths = batch.table_paths(processed_root)
+    roster_now = _landed_on(spark, f"{root}/{PROVIDER_PREFIX}", load_date)
+    if not path_exists(spark, paths[batch.FACT_TABLE]) or (
+            roster_now is not None and roster_now.limit(1).count() > 0):
+        return refresh_from_raw_zone(spark, raw_root, processed_root)
+    staffing_root = f"{root}/{STAFFING_PREFIX}"
+    staffing_now = _landed_on(spark, staffing_root, load_date)
+    roster = read_latest_loads(spark, f"{root}/{PROVIDER_PREFIX}", per_file=False)
+    if staffing_now is not None and staffing_now.limit(1).count() > 0:
+        files = landed_files(spark, staffing_root)
+        names = staffing_now.select("source_file").distinct()
+        earlier = files.join(names, "source_file", "left_semi").filter(
+            F.col("load_date") < F.lit(load_date))
+        previous = earlier.join(
+            earlier.groupBy("source_file").agg(F.max("load_date").alias("load_date")),
+            ["source_file", "load_date"], "left_semi")
+        rows = read_load_dirs(spark, staffing_now.unionByName(previous), STAFFING_TYPES)
+        months = sorted({r[0] for r in standardize_staffing(rows).select("year_month")
+                         .distinct().collect()}, key=lambda m: (m is None, m or ""))
+        latest = read_latest_loads(spark, staffing_root, STAFFING_TYPES)
+        batch.refresh_months(spark, latest, roster, paths[batch.FACT_TABLE], months)
+        written = batch.read_fact(spark, paths[batch.FACT_TABLE])
+        roster_std = standardize_provider(roster)
+        batch.write_dimension(build_dimension(written, roster_std), paths[batch.DIMENSION_TABLE])
+    quality_now = _landed_on(spark, f"{root}/{QUALITY_PREFIX}", load_date)
+    if quality_now is not None and quality_now.limit(1).count() > 0:
+        batch.write_quality(read_latest_loads(spark, f"{root}/{QUALITY_PREFIX}", QUALITY_TYPES,
+                                              per_file=False), paths[batch.QUALITY_TABLE])
+    return paths
+
+
 def ingest_then_refresh(spark: SparkSession, listing: DataFrame, routes: DataFrame,
                         checkpoint_path: str, source_root: str, raw_root: str, run_dir: str,
                         processed_root: str, run_time,
-                        source_template: str = ingest.DEFAULT_SOURCE_TEMPLATE) -> DataFrame:
+                        source_template: str = ingest.DEFAULT_SOURCE_TEMPLATE,
+                        mode: str = "full") -> DataFrame:
     """Ingest, rebuild the processed tables if anything landed, and return the
-    run summary (status, uploaded/skipped/missing lists, refresh flag)."""
+    run summary (status, uploaded/skipped/missing lists, refresh flag).
+
+    ``mode="full"`` rebuilds every table; ``mode="months"`` rewrites only the
+    fact months the landed staffing files touch (see
+    ``refresh_touched_months``), which gives the same tables.
+    """
+    if mode not in ("full", "months"):
+        raise ValueError(f"unknown refresh mode: {mode}")
+    load_date = ingest.load_date_of(run_time)
+
+    def refresh():
+        if mode == "full":
+            return refresh_from_raw_zone(spark, raw_root, processed_root)
+        return refresh_touched_months(spark, raw_root, processed_root, load_date)
+
     status = run_ingestion(
         spark, listing, routes, checkpoint_path, source_root, raw_root, run_dir, run_time,
-        refresh=lambda: refresh_from_raw_zone(spark, raw_root, processed_root),
-        source_template=source_template)
+        refresh=refresh, source_template=source_template)
     summary = ingest.run_summary(status)
     return summary.select(F.lit("success").alias("status"), "uploaded_files", "skipped_files",
                           "missing_files", "refresh_triggered")

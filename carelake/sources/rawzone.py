@@ -80,6 +80,14 @@ def read_latest_loads(spark: SparkSession, dataset_root: str, types: dict[str, s
     return _read_text(spark, dirs, types, options)
 
 
+def read_load_dirs(spark: SparkSession, files: DataFrame, types: dict[str, str] | None = None,
+                   options: dict[str, str] | None = None) -> DataFrame | None:
+    """Read the load directories of the given ``landed_files`` rows (None
+    when there are none).  The directory list is bounded by the files."""
+    dirs = sorted(r[0] for r in files.select("load_dir").distinct().collect())
+    return _read_text(spark, dirs, types, options) if dirs else None
+
+
 def _read_text(spark: SparkSession, paths, types, options) -> DataFrame:
     opts = {**CSV_READ_OPTIONS, **(options or {})}
     raw = spark.read.options(**opts).csv(paths)

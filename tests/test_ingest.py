@@ -222,3 +222,45 @@ def test_latest_loads_are_chosen_from_the_listing(ws):
     assert sorted(r["note"] for r in latest.collect()) == ["second", "second"]
     assert {str(r["load_date"]) for r in latest.collect()} == {"2024-05-02"}
     assert all("load_date=2024-05-02" in f for f in latest.inputFiles())
+
+
+def test_month_mode_refresh_equals_full_refresh(spark, tmp_path):
+    # Invented staffing, roster and quality files for the test.
+    src = tmp_path / "source" / "f"
+    src.mkdir(parents=True)
+    head = "provnum,workdate,mdscensus,hrs_rn,hrs_lpn,hrs_cna\n"
+    (src / "s1.csv").write_text(head + "15009,01/05/2024,50,40,60,100\n"
+                                "15009,02/05/2024,40,10,10,10\n")
+    (src / "s2.csv").write_text(head + "01A193,12/05/2023,20,8,8,8\n")
+    (src / "r.csv").write_text("cms_certification_number,provider_name,provider_state,"
+                               "number_of_certified_beds\n015009,Alder House,AL,100\n"
+                               "01A193,Birch Court,AL, 40 \n")
+    (src / "q.csv").write_text("cms_certification_number,measure_code,adjusted_score\n"
+                               "015009,Q551,1.5\n")
+    routes = spark.createDataFrame(
+        [("s1.csv", "raw/staffing/", "staffing", "f"), ("s2.csv", "raw/staffing/", "staffing", "f"),
+         ("r.csv", "raw/provider/", "provider", "f"), ("q.csv", "raw/quality/", "quality", "f")],
+        "name string, prefix string, dataset string, folder_id string")
+    lake, processed, cp = (str(tmp_path / n) for n in ("lake", "processed", "cp"))
+
+    def run(at, label):
+        listing = ingest.folder_listing(spark, str(tmp_path / "source"), at)
+        return pipeline.ingest_then_refresh(
+            spark, listing, routes, cp, str(tmp_path / "source"), lake, str(tmp_path / label),
+            processed, at, mode="months").first()
+
+    assert run(ts(0), "run1")["refresh_triggered"]
+    fact_dir = os.path.join(processed, "fact_staffing_daily")
+    december = sorted(os.listdir(os.path.join(fact_dir, "year_month=2023-12")))
+    (src / "s1.csv").write_text(head + "15009,02/05/2024,44,11,11,11\n"
+                                "15009,03/05/2024,30,9,9,9\n")
+    second = run(ts(30), "run2")
+    assert second["uploaded_files"] == ["raw/staffing/load_date=2024-05-02/s1.csv"]
+    full = str(tmp_path / "full")
+    pipeline.refresh_from_raw_zone(spark, lake, full)
+    for table in ("fact_staffing_daily", "dim_facility", "quality_measures"):
+        got = sorted(map(str, spark.read.parquet(os.path.join(processed, table)).collect()))
+        want = sorted(map(str, spark.read.parquet(os.path.join(full, table)).collect()))
+        assert got == want, table
+    assert sorted(os.listdir(os.path.join(fact_dir, "year_month=2023-12"))) == december
+    assert spark.read.parquet(fact_dir).filter("year_month = '2024-01'").count() == 0
