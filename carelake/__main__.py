@@ -18,14 +18,21 @@ import json
 
 from carelake import jobs
 from carelake.plans import ingest, pipeline
+from carelake.plans.views import reports_from_processed
 from carelake.session import build_session
 
 
 def _report(spark, args) -> dict:
-    fn = getattr(jobs, args.name, None)
-    if fn is None or args.name.startswith("_") or not callable(fn):
-        raise SystemExit(f"unknown report: {args.name}")
-    df = fn(spark, args.tables)
+    if args.processed_root:
+        available = reports_from_processed(spark, args.processed_root)
+        if args.name not in available:
+            raise SystemExit(f"not a report of the processed tables: {args.name}")
+        df = available[args.name]
+    else:
+        fn = getattr(jobs, args.name, None)
+        if fn is None or args.name.startswith("_") or not callable(fn) or not args.tables:
+            raise SystemExit(f"unknown report or no --tables: {args.name}")
+        df = fn(spark, args.tables)
     df.write.mode("overwrite").parquet(args.output)
     return {"report": args.name, "output": args.output}
 
@@ -50,7 +57,8 @@ def main(argv: list[str] | None = None) -> dict:
     sub = parser.add_subparsers(dest="command", required=True)
     rep = sub.add_parser("report", help="run one published query and write it as Parquet")
     rep.add_argument("name")
-    rep.add_argument("--tables", required=True, help="folder holding <table>.parquet")
+    rep.add_argument("--tables", help="folder holding <table>.parquet")
+    rep.add_argument("--processed-root", help="read the processed fact and dimension instead")
     rep.add_argument("--output", required=True)
     ref = sub.add_parser("refresh", help="rebuild the processed tables from the raw zone")
     ref.add_argument("--raw-root", required=True)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.plans import batch
+from carelake.operators.model import enrich, with_state
+from carelake.plans import batch, reports
 
 ENRICHED_VIEW = "v_fact_staffing_enriched"
 MONTHLY_VIEW = "v_monthly_staffing_kpis"
@@ -71,3 +72,30 @@ def register_reporting_views(spark: SparkSession, paths: dict[str, str]) -> Data
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def reports_from_processed(spark: SparkSession, processed_root: str) -> dict[str, DataFrame]:
+    """The dashboard and KPI reports computed from the processed tables (the
+    written fact and dimension), by report name.
+
+    The fact is read with its month partitions, so a month filter on any of
+    these reports prunes folders; the dimension is joined after a size check.
+    """
+    paths = batch.table_paths(processed_root)
+    fact = batch.read_fact(spark, paths[batch.FACT_TABLE])
+    dim = spark.read.parquet(paths[batch.DIMENSION_TABLE])
+    enriched = enrich(fact, dim)
+    stated = with_state(fact, dim)
+    return {
+        "monthly_staffing_kpis": reports.monthly_kpis(fact),
+        "facility_kpis": reports.facility_kpis(enriched),
+        "monthly_ratio_trend": reports.monthly_ratio_trend(fact),
+        "state_staffing_ranking": reports.state_staffing_ranking(stated),
+        "facility_monthly_trend": reports.facility_monthly_trend(enriched),
+        "top_utilization_providers": reports.top_utilization_providers(enriched),
+        "top_nurse_hours_providers": reports.top_nurse_hours_providers(enriched),
+        "state_month_kpis": reports.state_month_kpis(enriched),
+        "monthly_kpis_rollup": reports.monthly_kpis_rollup(enriched),
+        "role_mix_by_state": reports.role_mix_by_state(enriched),
+        "over_capacity_days": reports.over_capacity_days(fact),
+    }

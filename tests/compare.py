@@ -85,3 +85,8 @@ def assert_same_rows(spark_df, expected: Result, ordered: bool = False) -> None:
     for i, (g, w) in enumerate(zip(got, want)):
         assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), \
             f"row {i}: {g} != {w}"
+
+
+def assert_same_frames(got, want, ordered: bool = False) -> None:
+    """Two Spark DataFrames hold the same rows (doubles within tolerance)."""
+    assert_same_rows(got, Result(want.columns, [tuple(r) for r in want.collect()]), ordered)

@@ -46,3 +46,16 @@ def test_ingest_then_refresh_from_a_folder(spark, tmp_path):
                   "--run-dir", str(tmp_path / "run2")])
     assert not again["refresh_triggered"] and len(again["skipped_files"]) == 3
     assert os.path.isdir(str(tmp_path / "lake" / "raw" / "staffing"))
+
+
+def test_report_from_processed_tables(spark, odd, tmp_path):
+    from carelake.plans import batch
+    from carelake.sources.tables import read_table
+    root = str(tmp_path / "processed")
+    batch.run_batch_refresh(spark, read_table(spark, odd, "staff_daily"),
+                            read_table(spark, odd, "provider_roster"),
+                            read_table(spark, odd, "quality_claims"), root)
+    out = str(tmp_path / "ranking")
+    main(["report", "state_staffing_ranking", "--processed-root", root, "--output", out])
+    from tests.compare import assert_same_frames
+    assert_same_frames(spark.read.parquet(out), jobs.state_staffing_ranking(spark, odd))
