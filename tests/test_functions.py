@@ -83,3 +83,26 @@ def test_beds_value(spark, texts):
     got = [r[0] for r in df.select(beds_value("t")).collect()]
     want = [float(t.strip()) if t is not None and t.strip().isdigit() else None for t in texts]
     assert got == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.one_of(st.none(), st.sampled_from(["a", "B", "b", "É"])),
+                          st.one_of(st.none(), st.sampled_from(["1", "10", "2"]))),
+                min_size=1, max_size=120))
+def test_null_last_key_picks_first_row(spark, rows):
+    from pyspark.sql import functions as F
+
+    from carelake.functions.columns import null_last_key
+
+    df = spark.createDataFrame(rows, "g int, a string, b string")
+    got = {r["g"]: (r["m"]["v0"], r["m"]["v1"]) for r in
+           df.groupBy("g").agg(F.min(null_last_key("a", "b")).alias("m")).collect()}
+
+    def order(row):
+        _, a, b = row
+        return (a is None, (a or "").encode(), b is None, (b or "").encode())
+
+    want = {}
+    for row in sorted(rows, key=order):
+        want.setdefault(row[0], (row[1], row[2]))
+    assert got == want
