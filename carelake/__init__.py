@@ -16,6 +16,8 @@ Layout:
 * ``plans``      - reports, staffing analytics, the batch refresh and ingestion
 * ``streaming``  - Structured Streaming versions of the incremental jobs
 * ``jobs``       - one ``(spark, tables_dir)`` function per published query
+* ``duckdb_sql`` - DuckDB statements stating what the queries return
+* ``__main__``   - command line: ``python -m carelake report|refresh|ingest``
 """
 
 __version__ = "0.1.0"
