@@ -89,10 +89,30 @@ class WordEncoder:
     def encode(self, word: bytes) -> list[int]:
         return self.encoding.encode_ordinary(word.decode())
 
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, encoding every distinct word of them once."""
+        found = [words(x.as_py()) for x in texts]
+        coded = pa.concat_arrays([*found, pa.array([], pa.binary())]).dictionary_encode()
+        codes = [self.encode(x) for x in coded.dictionary.to_pylist()]
+        count = np.array([len(x) for x in codes], np.int64)
+        joined = np.array([x for word in codes for x in word], np.int32)
+        places, edges = np.asarray(coded.indices), np.cumsum([0, *map(len, found)])
+        return [spread(places[a:b], count, np.cumsum(count) - count, joined)
+                for a, b in zip(edges, edges[1:])]
+
     def __getstate__(self):
         return {"ranks": self.ranks}
 
 
+def spread(places: np.ndarray, count: np.ndarray, first: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The ids of the words at ``places``, one after another.
+
+    Word ``w`` has the ``count[w]`` ids in ``codes`` that begin at ``first[w]``.
+    """
+    each = count[places]
+    return codes[np.repeat(first[places] - np.cumsum(each) + each, each) + np.arange(each.sum())]
+
+
 def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values, kind))
@@ -175,10 +195,7 @@ def _reassemble(id_type: pa.DataType):
                 raise ValueError("the documents changed while they were encoded; store them first")
             edges = np.concatenate([[0], np.cumsum(page["lengths"])])
             for begin, end, id in zip(edges, edges[1:], page["ids"]):
-                each = count[index[begin:end]]
-                ends = np.cumsum(each)
-                at = np.repeat(first[index[begin:end]] - ends + each, each) + np.arange(each.sum())
-                out.append((id, codes[at]))
+                out.append((id, spread(index[begin:end], count, first, codes)))
         return pa.table({"id": pa.array([x for x, _ in out], id_type),
                          "tokens": _lists(np.concatenate([x for _, x in out] or [np.zeros(0)]),
                                           np.array([len(x) for _, x in out], np.int64), pa.int32())})

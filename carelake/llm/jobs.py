@@ -13,14 +13,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, language, mixing, simhash, toxicity
+from carelake.llm import (bpe, chat, language, mixing, search, sharding, simhash, token_files,
+                          toxicity, vectors)
 from carelake.sources.tables import read_table
 
 FOLDS = 5
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # Token shares of tidy and of noisy text in a mix, by the quality label.
-QUALITY_TARGETS = {"1": 0.9, "0": 0.1}
+QUALITY_TARGETS = {"1": 0.85, "0": 0.15}
 
 
 def held_out(id: str = "doc_id") -> Column:
@@ -61,8 +62,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often to repeat each document so that tidy text has nine tenths of
-    all tokens; nothing is left out."""
+    """How often to repeat each document so that tidy text has its target share
+    of all tokens; nothing is left out."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     shaped = mixing.shaped(spark, docs).drop("text")
     fitted = mixing.fit(spark, shaped, read_table(spark, tables_dir, "labels"), QUALITY_TARGETS,
@@ -76,3 +77,39 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     grouped = simhash.group(spark, read_table(spark, tables_dir, "documents"))
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return grouped.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others,
+    with components in 1024ths."""
+    found = read_table(spark, tables_dir, "embeddings")
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    scaled = found.where(finite).select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("vector"))
+    return search.top_k(spark, scaled, scaled.where(F.col("vec_id") % 100 == 0))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight shards of documents whose row counts differ by at most one."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.assign(spark, rows, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95."""
+    return vectors.near_duplicates(spark, read_table(spark, tables_dir, "embeddings"))
+
+
+def training_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each training sequence lies, and which documents it holds."""
+    return token_files.materialise(spark, read_table(spark, tables_dir, "documents"), vocabulary()) \
+        .withColumnRenamed("ids", "doc_ids")
+
+
+def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The conversations that are no snapshot of a longer one, rendered."""
+    return chat.render(chat.maximal(spark, read_table(spark, tables_dir, "conversations")))

@@ -27,8 +27,8 @@ def in_tiles(rows: DataFrame, keys: list[str], id: str, tile_rows: int = TILE_RO
     one is spread over about as many tiles as it needs, and its rows are
     repeated once for each tile.
     """
-    large = (rows.groupBy(*keys).agg(F.count("*").alias("size")).where(F.col("size") > tile_rows)
-             .select(*keys, F.ceil(F.col("size") / tile_rows).cast("int").alias("tiles")))
+    large = (rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > tile_rows)
+             .select(*keys, F.ceil(F.col("_rows") / tile_rows).cast("int").alias("tiles")))
     tiles = F.coalesce("tiles", F.lit(1))
     other = F.col("other")
     return (rows.join(large, keys, "left")

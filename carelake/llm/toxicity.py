@@ -22,17 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import char_lm
-from carelake.llm.text import GRAM_BITS, letter_stream
+from carelake.llm.text import GRAM_BITS, LETTER, char_classes, code_points, letter_stream
 
 # Letters that a symbol or digit can stand for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t",
         "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
         "(": "c", "*": ""}
+IS_LEET = np.zeros(0x110000, bool)
+IS_LEET[[ord(x) for x in LEET]] = True
 
-DISGUISED = re.compile(
-    r"(?<!\w)\w(?:[ ._*\-]\w(?!\w)){2,}"                   # single letters kept apart
-    r"|\S*(?:[^\W\d_][0-9@$!|+€(*]|[0-9@$!|+€(*][^\W\d_])\S*"   # symbols touching letters
-    r"|\S*([^\W\d_])\1\1\S*")                                # a letter three times in a row
+# Single letters kept apart; then whole words.
+DISGUISED = re.compile(r"(?<!\w)\w(?:[ ._*\-]\w(?!\w)){2,}|\S+")
 
 # Nats that the channel charges for replacing a symbol, dropping a character,
 # and keeping a symbol as a gap between words.
@@ -47,6 +47,23 @@ CALIBRATION_SHARE = 5      # one in so many of them fits the logistic curve inst
 SMOOTHING = 0.5
 
 
+def _disguises(text: str) -> np.ndarray:
+    """Where a letter touches a symbol that can stand for one, comes three
+    times in a row, or stands alone like the next two letters do."""
+    points = code_points(f"  {text}  ")
+    letter = char_classes()[points] == LETTER
+    symbol = IS_LEET[points]
+    found = np.zeros(len(points), bool)
+    found[1:] = letter[1:] & symbol[:-1]
+    found[:-1] |= letter[:-1] & symbol[1:]
+    found[2:] |= letter[2:] & (points[2:] == points[1:-1]) & (points[2:] == points[:-2])
+    alone = letter.copy()
+    alone[1:] &= ~letter[:-1]
+    alone[:-1] &= ~letter[1:]
+    found[:-4] |= alone[:-4] & alone[2:-2] & alone[4:]
+    return np.flatnonzero(found) - 2
+
+
 class Restorer:
     """Replaces disguised passages by their most likely plain reading."""
 
@@ -54,7 +71,22 @@ class Restorer:
         self.models = models
 
     def restore(self, text: str) -> str:
-        return DISGUISED.sub(lambda m: self.decode(m.group()), text)
+        """The text with its disguised passages replaced."""
+        marked = _disguises(text)
+        if not len(marked):
+            return text
+        parts, done, marks = [], 0, iter(marked.tolist())
+        at = next(marks)
+        for word in DISGUISED.finditer(text):
+            start, end = word.span()
+            if at >= end:
+                continue
+            parts += text[done:start], self.decode(word.group())
+            done = end
+            at = next((x for x in marks if x >= end), None)
+            if at is None:
+                break
+        return "".join(parts) + text[done:]
 
     @functools.lru_cache(maxsize=1 << 17)
     def decode(self, passage: str) -> str:
