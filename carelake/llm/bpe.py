@@ -30,7 +30,7 @@ PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 PAGE_TOKENS = 4_000_000
 WORD_SHARES = 64           # rows that the distinct words of a page are dealt into
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 100_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,10 +24,12 @@ from pyspark.sql import functions as F
 
 from carelake.llm.bpe import WordEncoder
 from carelake.llm.store import stored
+from carelake.llm.text import in_chunks
 from carelake.session import fresh_dir
 
 SEQUENCE_TOKENS = 2048
 TASK_BITS = 24             # sequences that one task may make, as a power of two
+CHUNK_BYTES = 4_000_000    # text that is encoded at once
 FEISTEL_ROUNDS = 6
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -103,9 +106,12 @@ def _sequences(shared, size: int, files: int, length: int, end: int, key: int, i
                 ["file", "place", "ids", "n_tokens", "tokens"])
 
         for batch in batches:
-            for id, tokens in zip(batch["id"].to_pylist(), shared.value.encode_all(batch["text"])):
-                stream.add(id, tokens)
-            yield made(last=False)
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+            for part in in_chunks(sizes, CHUNK_BYTES):
+                rows = batch.slice(part.start, part.stop - part.start)
+                for id, tokens in zip(rows["id"].to_pylist(), shared.value.encode_all(rows["text"])):
+                    stream.add(id, tokens)
+                yield made(last=False)
         yield made(last=True)
     return run
 
