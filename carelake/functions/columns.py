@@ -15,7 +15,11 @@ FACILITY_KEY_WIDTH = 6
 
 # Work dates are accepted only in this exact form (two-digit month and day).
 WORK_DATE_PATTERN = "MM/dd/yyyy"
-WORK_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+WORK_DATE_SHAPE = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+
+# A decimal number, which casts alone do not ensure: they also take NaN,
+# Infinity and type suffixes like 120d.
+NUMBER_SHAPE = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The three nurse roles that make up total nurse hours.
 NURSE_ROLES = ("rn", "lpn", "cna")
@@ -82,8 +86,9 @@ def ratio_when_positive(numerator: str | Column, denominator: str | Column) -> C
 
 def beds_value(c: str | Column) -> Column:
     """Certified beds text, trimmed and read as a number; NULL when it is not
-    one (``N/A``, empty, NULL)."""
-    return F.trim(_col(c)).try_cast("double")
+    one (``N/A``, ``NaN``, ``120d``, empty, NULL)."""
+    text = F.trim(_col(c))
+    return F.when(text.rlike(NUMBER_SHAPE), text.try_cast("double"))
 
 
 def null_last_key(*cols: str | Column) -> Column:

@@ -158,10 +158,8 @@ def quality_measures_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten fact rows for a quick look (a repeatable choice: the first ten in
-    key and date order)."""
-    return reports.preview(_fact(spark, tables_dir), 10,
-                           ["ccn", "work_date", "provider_name", "total_nurse_hours"])
+    """Ten fact rows for a quick look."""
+    return reports.preview(_fact(spark, tables_dir), 10)
 
 
 def batch_refresh_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,19 +450,33 @@ def raw_staffing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_file", "load_date", "provnum", "workdate", "reason")
 
 
+def _apply_loads(loads: DataFrame, merge, path: str) -> None:
+    """Merge the loads into a stored table, one at a time in date order."""
+    for row in loads.select("load_date").distinct().orderBy("load_date").collect():
+        merge(loads.sparkSession, path, loads.filter(F.col("load_date") == F.lit(row[0])))
+
+
 def provider_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current roster row per facility over all loads."""
-    return _snapshot(spark, tables_dir)
+    """The stored current roster after every load was merged into it."""
+    path = fresh_dir(spark, "roster-snapshot")
+    _apply_loads(stdz.standardize_provider(_roster_raw(spark, tables_dir)),
+                 history.upsert_snapshot_into, path)
+    return history.read_versioned(spark, path)
 
 
 def provider_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned facility attributes across all roster loads."""
-    return history.roster_history(stdz.standardize_provider(_roster_raw(spark, tables_dir)))
+    """The stored roster history after every load was merged into it."""
+    path = fresh_dir(spark, "roster-history")
+    _apply_loads(stdz.standardize_provider(_roster_raw(spark, tables_dir)),
+                 history.merge_roster_load_into, path)
+    return history.read_versioned(spark, path)
 
 
 def staffing_corrections_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed staffing fact after applying every load in order."""
-    return history.staffing_corrections(_staffing_raw(spark, tables_dir))
+    """The stored keyed staffing table after every load was merged into it."""
+    path = fresh_dir(spark, "keyed-staffing")
+    _apply_loads(_staffing_raw(spark, tables_dir), history.merge_staffing_load_into, path)
+    return history.read_keyed_staffing(spark, path)
 
 
 # -------------------------------------------------------------- ingestion --
@@ -529,17 +541,23 @@ def land_changed_files(spark: SparkSession, tables_dir: str, run_time=None) -> D
 
 
 def upsert_checkpoint(spark: SparkSession, tables_dir: str, run_time=None) -> DataFrame:
-    """The checkpoint after a run at the run time."""
+    """The stored checkpoint after a run at the run time: a new version if a
+    file landed, else the one there was."""
     t = _run_time(spark, tables_dir, run_time)
     routed, cp = _routed(spark, tables_dir, t), _checkpoint(spark, tables_dir)
     landed = ingest.changed_files(routed, cp, ingest.load_date_of(t)).select("name")
-    return ingest.upsert_checkpoint(cp, routed.join(landed, "name", "inner"))
+    if landed.isEmpty():
+        return cp
+    path = fresh_dir(spark, "checkpoint")
+    ingest.write_checkpoint_version(
+        spark, ingest.upsert_checkpoint(cp, routed.join(landed, "name", "inner")), path)
+    return ingest.read_checkpoint(spark, path)
 
 
 def ingest_status(spark: SparkSession, tables_dir: str, run_time=None) -> DataFrame:
     """One status row per expected file for a run at the run time."""
     t = _run_time(spark, tables_dir, run_time)
-    manifest = ingest.manifest_by_name(ingest.listing_at(_listing(spark, tables_dir), t))
+    manifest = ingest.listed_files(ingest.listing_at(_listing(spark, tables_dir), t))
     return ingest.ingest_status(read_table(spark, tables_dir, ROUTES), manifest,
                                 _checkpoint(spark, tables_dir), ingest.load_date_of(t))
 

@@ -17,7 +17,7 @@ from carelake.functions.columns import (
     strict_work_date,
     total_nurse_hours,
 )
-from carelake.sources.fs import path_exists
+from carelake.sources.fs import newest_version, next_version, path_exists
 
 SNAPSHOT_COLUMNS = ("ccn", "provider_name", "facility_state", "certified_beds", "load_date")
 HISTORY_ATTRIBUTES = ("provider_name", "facility_state", "certified_beds", "ownership_type")
@@ -55,26 +55,30 @@ def upsert_snapshot(snapshot: DataFrame, load_std: DataFrame) -> DataFrame:
     return latest_snapshot(snapshot.select(*SNAPSHOT_COLUMNS).unionByName(incoming))
 
 
-def _replace_table(spark, table_path: str, build) -> None:
-    """Replace a table with a result computed from it: the result is
-    checkpointed (in the shared folder) before the overwrite, so the write
-    never reads the files it replaces."""
-    current = spark.read.parquet(table_path) if path_exists(spark, table_path) else None
-    result = build(current).checkpoint(eager=True)
-    result.write.mode("overwrite").parquet(table_path)
+def read_versioned(spark, table_path: str) -> DataFrame:
+    """The newest complete version of a stored snapshot or history."""
+    return spark.read.parquet(newest_version(spark, table_path))
+
+
+def _add_version(spark, table_path: str, build) -> None:
+    """Write the next version of a table, computed from the newest complete
+    one.  A stopped write leaves that one in place."""
+    current = newest_version(spark, table_path)
+    build(spark.read.parquet(current) if current else None).write.parquet(
+        next_version(spark, table_path))
 
 
 def upsert_snapshot_into(spark, table_path: str, load_std: DataFrame) -> None:
     """Apply one roster load to a stored current-roster table (created on the
     first load).  Reapplying a load changes nothing."""
-    _replace_table(spark, table_path, lambda current: latest_snapshot(load_std) if current is None
+    _add_version(spark, table_path, lambda current: latest_snapshot(load_std) if current is None
                    else upsert_snapshot(current, load_std))
 
 
 def merge_roster_load_into(spark, table_path: str, load_std: DataFrame) -> None:
     """Merge the next roster load into a stored type-2 history table (created
     on the first load), closing changed versions."""
-    _replace_table(spark, table_path, lambda current: roster_history(load_std) if current is None
+    _add_version(spark, table_path, lambda current: roster_history(load_std) if current is None
                    else merge_roster_load(current, load_std))
 
 

@@ -108,29 +108,13 @@ def late_rows(std_all: DataFrame) -> DataFrame:
         F.coalesce(F.max(delay), F.lit(0)).cast("bigint").alias("max_delay_days"))
 
 
-RELOAD_PAIRS = T.StructType([
-    T.StructField("source_file", T.StringType()),
-    T.StructField("previous_load", T.DateType()),
-    T.StructField("latest_load", T.DateType()),
-])
-
-
-def reload_pairs(raw: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """(file, previous load, latest load) for files loaded at least twice.
-
-    The per-file load dates are control data (one row per load of a file);
-    they are aggregated, checked against the bound and turned into a local
-    table, so the comparison below needs no recomputation or shuffle join.
-    """
+def reload_pairs(raw: DataFrame) -> DataFrame:
+    """(file, previous load, latest load) for files loaded at least twice."""
     loads = raw.groupBy("source_file").agg(
         F.sort_array(F.collect_set("load_date"), asc=False).alias("d"))
-    pairs = (loads.filter(F.size("d") >= 2)
-             .select("source_file", F.col("d")[1].alias("previous_load"),
-                     F.col("d")[0].alias("latest_load")))
-    found = pairs.limit(limit + 1).collect()
-    if len(found) > limit:
-        return pairs
-    return raw.sparkSession.createDataFrame(found, RELOAD_PAIRS)
+    return (loads.filter(F.size("d") >= 2)
+            .select("source_file", F.col("d")[1].alias("previous_load"),
+                    F.col("d")[0].alias("latest_load")))
 
 
 def reload_changes(raw: DataFrame) -> DataFrame:

@@ -209,14 +209,14 @@ def state_hprd_percentile_rank(hprd: DataFrame, states: DataFrame) -> DataFrame:
 
     ``states`` has one row per facility (``ccn``, ``facility_state``);
     facilities without a state are left out.  Rank 1 is the highest; ties
-    share the lowest rank.  Windows are per state over one row per facility.
+    share the lowest rank.  The window is per state over one row per facility.
     """
     stated = hprd.join(states.filter(F.col("facility_state").isNotNull()), "ccn", "inner")
     w = Window.partitionBy("facility_state").orderBy(F.desc("hprd"))
-    n = F.count(F.lit(1)).over(Window.partitionBy("facility_state"))
-    ranked = stated.select("ccn", "facility_state", "hprd",
-                           F.rank().over(w).cast("bigint").alias("state_rank"),
-                           n.cast("bigint").alias("state_facilities"))
+    sizes = stated.groupBy("facility_state").agg(F.count(F.lit(1)).alias("state_facilities"))
+    ranked = (stated.withColumn("state_rank", F.rank().over(w).cast("bigint"))
+              .join(sizes, "facility_state")
+              .select("ccn", "facility_state", "hprd", "state_rank", "state_facilities"))
     pct = F.when(F.col("state_facilities") == 1, F.lit(1.0)).otherwise(
         (F.col("state_facilities") - F.col("state_rank"))
         / (F.col("state_facilities") - 1).cast("double"))
@@ -251,20 +251,16 @@ def quality_measure_summary(quality: DataFrame, snapshot: DataFrame) -> DataFram
         F.max("adjusted_score").alias("max_adjusted_score"))
 
 
-def census_forecast(std: DataFrame, history_months: int = 12) -> DataFrame:
+def census_forecast(std: DataFrame) -> DataFrame:
     """Forecast next month's average daily census per facility.
 
-    A least-squares line through the facility's last ``history_months``
-    monthly averages (``regr_slope``/``regr_intercept``), evaluated at the
+    A least-squares line through all of the facility's monthly averages (``regr_slope``/``regr_intercept``), evaluated at the
     month after the last reported one and floored at zero.  A facility with
-    one month of history forecasts that month's value.  The last month comes
-    from a window per facility over its monthly rows.
+    one month of history forecasts that month's value.
     """
     monthly = monthly_census(std).withColumn("m", _month_index())
-    recent = (monthly.withColumn("last_m", F.max("m").over(Window.partitionBy("ccn")))
-              .filter(F.col("m") > F.col("last_m") - history_months))
-    fit = recent.groupBy("ccn").agg(
-        F.max("last_m").alias("last_m"),
+    fit = monthly.groupBy("ccn").agg(
+        F.max("m").alias("last_m"),
         F.count(F.lit(1)).alias("months_used"),
         F.regr_slope("avg_daily_census", "m").alias("slope"),
         F.regr_intercept("avg_daily_census", "m").alias("intercept"),
@@ -287,7 +283,7 @@ def census_forecast(std: DataFrame, history_months: int = 12) -> DataFrame:
 
 
 def staffing_anomalies(std: DataFrame, threshold: float = 5.0,
-                       fold: float = 5.0, min_days: int = 7) -> DataFrame:
+                       fold: float = 5.0) -> DataFrame:
     """Flag facility days whose hours or census stand out from the facility's
     own history.
 
@@ -296,14 +292,13 @@ def staffing_anomalies(std: DataFrame, threshold: float = 5.0,
     facility (one row per reported day, so a window holds one facility's
     calendar).  A day is flagged when its robust z-score exceeds
     ``threshold`` or when it is at least ``fold`` times the facility's median
-    (typed-in tenfold values).  Facilities with fewer than ``min_days``
-    reported days are not scored.
+    (typed-in tenfold values).  Without any spread, or with a median of zero,
+    the respective rule does not apply.
     """
     w = Window.partitionBy("ccn")
     daily = daily_totals(std).withColumns({
         "median_hours": F.percentile_approx("hours", 0.5).over(w),
-        "median_census": F.percentile_approx("census", 0.5).over(w).cast("double"),
-        "days": F.count(F.lit(1)).over(w)})
+        "median_census": F.percentile_approx("census", 0.5).over(w).cast("double")})
     dev = daily.withColumns({
         "dh": F.abs(F.col("hours") - F.col("median_hours")),
         "dc": F.abs(F.col("census") - F.col("median_census"))})
@@ -324,7 +319,7 @@ def staffing_anomalies(std: DataFrame, threshold: float = 5.0,
     census_flag = (F.col("census_score") > threshold) | folded("census", "median_census")
     reason = (F.when(hours_flag & census_flag, "hours_and_census")
               .when(hours_flag, "hours").when(census_flag, "census"))
-    return (scored.filter(F.col("days") >= min_days).withColumn("reason", reason)
+    return (scored.withColumn("reason", reason)
             .filter(F.col("reason").isNotNull())
             .select("ccn", "work_date", "hours", "census", "median_hours", "median_census",
                     "hours_score", "census_score", "reason"))

@@ -99,7 +99,7 @@ def write_quality(quality: DataFrame, path: str) -> None:
 
 
 def run_batch_refresh(spark: SparkSession, staffing_raw: DataFrame, roster_raw: DataFrame,
-                      quality_raw: DataFrame, processed_root: str,
+                      quality_raw: DataFrame | None, processed_root: str,
                       latest_only: bool = False) -> dict[str, str]:
     """Rebuild the three processed tables and return their paths.
 
@@ -115,8 +115,9 @@ def run_batch_refresh(spark: SparkSession, staffing_raw: DataFrame, roster_raw:
     write_fact(build_fact(staffing, roster, n), paths[FACT_TABLE])
     written = read_fact(spark, paths[FACT_TABLE])
     write_dimension(build_dimension(written, roster, n), paths[DIMENSION_TABLE])
-    write_quality(quality_raw if latest_only else quality_latest(quality_raw),
-                  paths[QUALITY_TABLE])
+    if quality_raw is not None:
+        write_quality(quality_raw if latest_only else quality_latest(quality_raw),
+                      paths[QUALITY_TABLE])
     return paths
 
 
@@ -134,7 +135,7 @@ def touched_months(staffing_raw: DataFrame, cutoff) -> list[str | None]:
 
 
 def refresh_months(spark: SparkSession, staffing_raw: DataFrame, roster_raw: DataFrame,
-                   fact_path: str, months: list[str | None]) -> None:
+                   fact_path: str, months: list[str | None], latest_only: bool = False) -> None:
     """Rewrite only the given month partitions of a written fact.
 
     Months with rows are replaced through dynamic partition overwrite; a
@@ -144,18 +145,20 @@ def refresh_months(spark: SparkSession, staffing_raw: DataFrame, roster_raw: Dat
     """
     if not months:
         return
-    fact = staffing_fact(staffing_raw, roster_raw)
+    fact = (build_fact(standardize_staffing(staffing_raw), standardize_provider(roster_raw))
+            if latest_only else staffing_fact(staffing_raw, roster_raw))
     wanted = F.col("year_month").isin([m for m in months if m is not None])
     if None in months:
         wanted = wanted | F.col("year_month").isNull()
     fresh = fact.filter(wanted)
     present = {r[0] for r in fresh.select("year_month").distinct().collect()}
+    location = fact_path.replace("\\", "\\\\").replace("'", "\\'")
     table = f"carelake_fact_{uuid.uuid4().hex[:12]}"
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_SCHEMA.fields)
     mode_key = "spark.sql.sources.partitionOverwriteMode"
     previous_mode = spark.conf.get(mode_key)
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet "
-              f"PARTITIONED BY (year_month) LOCATION '{fact_path}'")
+              f"PARTITIONED BY (year_month) LOCATION '{location}'")
     view = f"{table}_rows"
     try:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")

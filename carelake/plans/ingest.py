@@ -13,13 +13,15 @@ executors.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.operators.joins import anti_join_checked, join_checked, semi_join_checked
-from carelake.sources.fs import committed_subdirs, path_exists
+from carelake.sources.fs import data_files, newest_version, next_version, path_exists
+from carelake.sources.rawzone import CSV_READ_OPTIONS, escape_glob
 
 CHECKPOINT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -28,6 +30,7 @@ CHECKPOINT_SCHEMA = T.StructType([
 RUN_COLUMNS = ("name", "status", "previous_version", "listed_version", "target_path")
 
 # Layout of a source file below the source root, by folder and file name.
+# ``file_id`` and ``version`` (epoch microseconds) may be used too.
 DEFAULT_SOURCE_TEMPLATE = "{root}/{folder_id}/{name}"
 
 
@@ -93,7 +96,7 @@ def folder_listing(spark: SparkSession, source_root: str, poll_time, poll_id: in
     return files.select(
         F.lit(poll_id).cast("bigint").alias("poll_id"), folder.alias("folder_id"),
         time_literal(poll_time).alias("poll_time"), F.col("path").alias("file_id"),
-        F.url_decode(name).alias("name"), F.col("modificationTime").alias("modified_time"),
+        name.alias("name"), F.col("modificationTime").alias("modified_time"),
         F.col("length").alias("size_bytes"), F.lit(None).cast("string").alias("mime_type"),
         F.lit(False).alias("trashed"))
 
@@ -103,13 +106,19 @@ def source_manifest(listing_now: DataFrame) -> DataFrame:
     return listing_now.select("folder_id", "file_id", "name", "modified_time")
 
 
-def manifest_by_name(listing_now: DataFrame) -> DataFrame:
-    """One entry per exact file name: the newest version, then the greatest
-    file id (an uploaded copy under the same name loses to the newer one)."""
+def listed_files(listing_now: DataFrame) -> DataFrame:
+    """One entry per exact file name, with the folder that lists it: the newest
+    version, then the greatest file id (an uploaded copy under the same name
+    loses to the newer one)."""
     best = listing_now.groupBy("name").agg(
-        F.max(F.struct("modified_time", "file_id")).alias("b"))
-    return best.select("name", F.col("b.file_id").alias("file_id"),
-                       F.col("b.modified_time").alias("modified_time"))
+        F.max(F.struct("modified_time", "file_id", "folder_id")).alias("b"))
+    return best.select("name", "b.file_id", "b.modified_time",
+                       F.col("b.folder_id").alias("listed_folder"))
+
+
+def manifest_by_name(listing_now: DataFrame) -> DataFrame:
+    """The file id and version of each listed name."""
+    return listed_files(listing_now).drop("listed_folder")
 
 
 def target_path(load_date: dt.date, prefix: str | None = None):
@@ -135,23 +144,18 @@ def missing_files(routes: DataFrame, listing_now: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ checkpoint --
 
-def _committed_versions(spark: SparkSession, path: str) -> list[str]:
-    return committed_subdirs(spark, path, "v=")
-
-
 def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:
     """Last-landed version per file name.
 
     A checkpoint is either one Parquet table or a folder of versions
     ``v=<n>/`` of which the newest committed one (with ``_SUCCESS``) is read.
-    An absent path means a first run (empty result); a present but
-    unreadable one raises.
+    An absent path, or one that holds only versions whose writing stopped,
+    means a first run (empty result); a present but unreadable one raises.
     """
-    if not path_exists(spark, path):
+    newest = newest_version(spark, path) if path_exists(spark, path) else None
+    if newest is None and not data_files(spark, path):
         return spark.createDataFrame([], CHECKPOINT_SCHEMA)
-    versions = _committed_versions(spark, path)
-    target = f"{path.rstrip('/')}/{versions[-1]}" if versions else path
-    df = spark.read.parquet(target)
+    df = spark.read.parquet(newest or path)
     missing = [c for c in ("name", "modified_time") if c not in df.columns]
     if missing:
         raise ValueError(f"checkpoint at {path} lacks column(s): {', '.join(missing)}")
@@ -161,9 +165,7 @@ def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:
 def write_checkpoint_version(spark: SparkSession, checkpoint: DataFrame, path: str) -> str:
     """Write a checkpoint as a new version folder next to the existing ones
     (never over the version being read) and return its path."""
-    versions = _committed_versions(spark, path) if path_exists(spark, path) else []
-    number = int(versions[-1].split("=", 1)[1]) + 1 if versions else 1
-    target = f"{path.rstrip('/')}/v={number:08d}"
+    target = next_version(spark, path)
     checkpoint.select("name", "modified_time").coalesce(1).write.mode("errorifexists").parquet(target)
     return target
 
@@ -203,8 +205,10 @@ def ingest_status(routes: DataFrame, manifest: DataFrame, checkpoint: DataFrame,
                   load_date: dt.date) -> DataFrame:
     """One row per expected file: 'missing' when not listed, 'skipped' when the
     listed version equals the checkpoint's, otherwise 'landed' with its
-    target path."""
-    m = manifest.select("name", F.col("modified_time").alias("listed_version"), "file_id")
+    target path.  ``manifest`` comes from ``listed_files``; ``folder_id`` is the
+    folder that lists the file, which may differ from the expected one."""
+    m = manifest.select("name", F.col("modified_time").alias("listed_version"), "file_id",
+                        "listed_folder")
     cp = checkpoint.select("name", F.col("modified_time").alias("previous_version"))
     joined = join_checked(join_checked(routes, m, "name", "left"), cp, "name", "left")
     status = (F.when(F.col("listed_version").isNull(), "missing")
@@ -214,7 +218,7 @@ def ingest_status(routes: DataFrame, manifest: DataFrame, checkpoint: DataFrame,
     return out.select(
         "name", "status", "previous_version", "listed_version",
         F.when(F.col("status") == "landed", target_path(load_date)).alias("target_path"),
-        "dataset", "prefix", "folder_id", "file_id")
+        "dataset", "prefix", F.coalesce("listed_folder", "folder_id").alias("folder_id"), "file_id")
 
 
 def run_summary(status: DataFrame) -> DataFrame:
@@ -243,47 +247,36 @@ def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_roo
                csv_options: dict[str, str] | None = None) -> list[str]:
     """Copy the rows of landed files into the raw zone.
 
-    ``landed`` has one row per file (name, prefix, folder_id).  Rows are read
-    as text (keys keep their zeros) and written as CSV below
-    ``<raw_root>/<prefix>load_date=<D>/source_file=<name>/`` with dynamic
-    partition overwrite, so a second landing on the same day replaces that
-    day's copy and earlier days stay.  A file without data rows fails the run
-    (it would leave an older load looking like the latest).  Files of one
-    prefix are read together and must share their header; a file whose
-    header differs fails the run rather than being read by position.
+    ``landed`` has one row per file (name, prefix, folder_id, and file_id and
+    listed_version where the template uses them).  Rows are read as text (keys
+    keep their zeros) and written as CSV below
+    ``<raw_root>/<prefix>load_date=<D>/source_file=<name>/``; a second landing
+    on the same day replaces that day's copy and earlier days stay.  Each file
+    keeps its own header.  A file without data rows fails the run before
+    anything is written (it would leave an older load looking like the
+    latest).  Quoted line breaks are kept, so one file is read by one task; set
+    ``multiLine`` to false in ``csv_options`` to split files known to have none.
     Only the per-file list (bounded by the routes) reaches the driver.
     """
-    options = {"header": "true", "escape": '"', "multiLine": "false", "enforceSchema": "false",
-               **(csv_options or {})}
-    files = landed.select("name", "prefix", "folder_id").collect()
-    written = []
-    by_prefix: dict[str, list] = {}
-    for row in files:
-        by_prefix.setdefault(row["prefix"], []).append(row)
-    for prefix, rows in sorted(by_prefix.items()):
-        paths = {source_template.format(root=source_root.rstrip("/"), folder_id=r["folder_id"],
-                                        name=r["name"]): r["name"] for r in rows}
-        read = spark.read.options(**options).csv(list(paths))
-        file_path = F.col("_metadata.file_path")
-        name_of = None
-        for path, name in paths.items():
-            bare = path.split(":", 1)[1] if path.startswith("file:") else path
-            hit = file_path.endswith(bare) | file_path.contains(bare.rstrip("/") + "/")
-            name_of = F.when(hit, name) if name_of is None else name_of.when(hit, name)
-        tagged = read.withColumn("source_file", name_of)
-        counts = {r[0]: r[1] for r in tagged.groupBy("source_file").count().collect()}
-        empty = sorted(n for n in paths.values() if not counts.get(n))
-        if empty:
-            raise ValueError(f"changed file(s) without data rows: {', '.join(empty)}")
-        target = f"{raw_root.rstrip('/')}/{prefix.rstrip('/')}"
-        (tagged.withColumn("load_date", F.lit(load_date.isoformat()))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    options = {**CSV_READ_OPTIONS, **(csv_options or {})}
+    sources = {}
+    for row in sorted(landed.collect(), key=lambda r: r["name"]):
+        fields = row.asDict()
+        version = fields.get("listed_version")
+        path = source_template.format(
+            root=source_root.rstrip("/"), folder_id=row["folder_id"], name=row["name"],
+            file_id=fields.get("file_id"), version=version and as_micros(version.astimezone(dt.timezone.utc)))
+        target = (f"{raw_root.rstrip('/')}/{row['prefix'].strip('/')}/load_date={load_date.isoformat()}"
+                  f"/source_file={quote(row['name'], safe=' ')}")
+        sources[row["name"]] = spark.read.options(**options).csv(escape_glob(path)), target
+    empty = [name for name, (rows, _) in sources.items() if rows.isEmpty()]
+    if empty:
+        raise ValueError(f"changed file(s) without data rows: {', '.join(empty)}")
+    for rows, target in sources.values():
+        (rows.write.mode("overwrite")
          .options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
-                  ignoreTrailingWhiteSpace="false")
-         .partitionBy("load_date", "source_file").csv(target))
-        written.extend(f"{target}/load_date={load_date.isoformat()}/source_file={n}"
-                       for n in paths.values())
-    return written
+                  ignoreTrailingWhiteSpace="false").csv(target))
+    return [target for _, target in sources.values()]
 
 
 # ------------------------------------------------------ the listing log --

@@ -34,9 +34,24 @@ from carelake.sources.rawzone import (
 )
 
 # Raw-zone prefixes of the three datasets the refresh reads.
-STAFFING_PREFIX = "raw/staffing/"
-PROVIDER_PREFIX = "raw/provider/"
-QUALITY_PREFIX = "raw/quality/"
+PREFIXES = {"staffing": ["raw/staffing/"], "provider": ["raw/provider/"], "quality": ["raw/quality/"]}
+
+# The roster columns the model needs, for a refresh before any roster landed.
+NO_ROSTER = ("cms_certification_number string, provider_name string, provider_state string, "
+             "number_of_certified_beds string")
+
+
+def routed_prefixes(routes: DataFrame) -> dict[str, list[str]]:
+    """The raw-zone prefixes of each dataset, as the routes name them."""
+    rows = routes.groupBy("dataset").agg(F.sort_array(F.collect_set("prefix")).alias("p")).collect()
+    return {r["dataset"]: r["p"] for r in rows}
+
+
+def _roots(spark: SparkSession, raw_root: str, prefixes: dict[str, list[str]] | None,
+           dataset: str) -> list[str]:
+    """The folders of a dataset that exist, that is, where a file has landed."""
+    found = [f"{raw_root.rstrip('/')}/{p}" for p in (prefixes or PREFIXES).get(dataset, [])]
+    return [x for x in found if path_exists(spark, x)]
 
 
 def run_ingestion(spark: SparkSession, listing: DataFrame, routes: DataFrame,
@@ -47,7 +62,7 @@ def run_ingestion(spark: SparkSession, listing: DataFrame, routes: DataFrame,
     (name, status, previous_version, listed_version, target_path)."""
     load_date = ingest.load_date_of(run_time)
     checkpoint = ingest.read_checkpoint(spark, checkpoint_path)
-    manifest = ingest.manifest_by_name(ingest.listing_at(listing, run_time))
+    manifest = ingest.listed_files(ingest.listing_at(listing, run_time))
     status = ingest.ingest_status(routes, manifest, checkpoint, load_date)
     status_path = f"{run_dir.rstrip('/')}/status"
     status.coalesce(1).write.mode("errorifexists").parquet(status_path)
@@ -63,24 +78,47 @@ def run_ingestion(spark: SparkSession, listing: DataFrame, routes: DataFrame,
     return status.select(*ingest.RUN_COLUMNS)
 
 
-def refresh_from_raw_zone(spark: SparkSession, raw_root: str, processed_root: str) -> dict[str, str]:
-    """The batch refresh over the landed raw zone, opening only the latest
-    load of each staffing file and the newest roster and quality loads."""
-    root = raw_root.rstrip("/")
-    staffing = read_latest_loads(spark, f"{root}/{STAFFING_PREFIX}", STAFFING_TYPES)
-    roster = read_latest_loads(spark, f"{root}/{PROVIDER_PREFIX}", per_file=False)
-    qual = read_latest_loads(spark, f"{root}/{QUALITY_PREFIX}", QUALITY_TYPES, per_file=False)
-    return run_batch_refresh(spark, staffing, roster, qual, processed_root, latest_only=True)
+def _current(spark: SparkSession, roots: list[str], types=None) -> DataFrame | None:
+    return read_latest_loads(spark, roots, types) if roots else None
+
 
+def _current_roster(spark: SparkSession, roots: list[str]) -> DataFrame:
+    found = _current(spark, roots)
+    return spark.createDataFrame([], NO_ROSTER) if found is None else found
 
-def _landed_on(spark: SparkSession, dataset_root: str, load_date) -> DataFrame | None:
-    if not path_exists(spark, dataset_root):
+
+def refresh_from_raw_zone(spark: SparkSession, raw_root: str, processed_root: str,
+                          prefixes: dict[str, list[str]] | None = None) -> dict[str, str]:
+    """The batch refresh over the landed raw zone, opening only the latest
+    load of each source file.
+
+    Files that did not change land only once, so every file's own latest load
+    counts, whenever it landed.  A dataset that never landed is left out:
+    without a roster its attributes are NULL, without quality files or
+    without staffing files their tables stay as they are.
+    """
+    roots = {d: _roots(spark, raw_root, prefixes, d) for d in PREFIXES}
+    quality = _current(spark, roots["quality"], QUALITY_TYPES)
+    paths = batch.table_paths(processed_root)
+    if not roots["staffing"]:
+        if quality is not None:
+            batch.write_quality(quality, paths[batch.QUALITY_TABLE])
+        return paths
+    return run_batch_refresh(spark, _current(spark, roots["staffing"], STAFFING_TYPES),
+                             _current_roster(spark, roots["provider"]), quality, processed_root,
+                             latest_only=True)
+
+
+def _landed_on(spark: SparkSession, roots: list[str], load_date) -> DataFrame | None:
+    """The files that landed on a day; None if there are none."""
+    if not roots:
         return None
-    return landed_files(spark, dataset_root).filter(F.col("load_date") == F.lit(load_date))
+    files = landed_files(spark, roots).filter(F.col("load_date") == F.lit(load_date))
+    return None if files.isEmpty() else files
 
 
-def refresh_touched_months(spark: SparkSession, raw_root: str, processed_root: str,
-                           load_date) -> dict[str, str]:
+def refresh_touched_months(spark: SparkSession, raw_root: str, processed_root: str, load_date,
+                           prefixes: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Refresh the processed tables after a landing on ``load_date``,
     rewriting only the fact months the landed staffing files touch.
 
@@ -93,35 +131,31 @@ def refresh_touched_months(spark: SparkSession, raw_root: str, processed_root: s
     a roster file landed (attributes and utilization change in every month),
     everything is rebuilt.
     """
-    root = raw_root.rstrip("/")
+    roots = {d: _roots(spark, raw_root, prefixes, d) for d in PREFIXES}
     paths = batch.table_paths(processed_root)
-    roster_now = _landed_on(spark, f"{root}/{PROVIDER_PREFIX}", load_date)
-    if not path_exists(spark, paths[batch.FACT_TABLE]) or (
-            roster_now is not None and roster_now.limit(1).count() > 0):
-        return refresh_from_raw_zone(spark, raw_root, processed_root)
-    staffing_root = f"{root}/{STAFFING_PREFIX}"
-    staffing_now = _landed_on(spark, staffing_root, load_date)
-    roster = read_latest_loads(spark, f"{root}/{PROVIDER_PREFIX}", per_file=False)
-    if staffing_now is not None and staffing_now.limit(1).count() > 0:
-        files = landed_files(spark, staffing_root)
+    if not path_exists(spark, paths[batch.FACT_TABLE]) or _landed_on(
+            spark, roots["provider"], load_date) is not None:
+        return refresh_from_raw_zone(spark, raw_root, processed_root, prefixes)
+    staffing_now = _landed_on(spark, roots["staffing"], load_date)
+    if staffing_now is not None:
+        roster = _current_roster(spark, roots["provider"])
         names = staffing_now.select("source_file").distinct()
-        earlier = files.join(names, "source_file", "left_semi").filter(
-            F.col("load_date") < F.lit(load_date))
+        earlier = landed_files(spark, roots["staffing"]).join(
+            names, "source_file", "left_semi").filter(F.col("load_date") < F.lit(load_date))
         previous = earlier.join(
             earlier.groupBy("source_file").agg(F.max("load_date").alias("load_date")),
             ["source_file", "load_date"], "left_semi")
         rows = read_load_dirs(spark, staffing_now.unionByName(previous), STAFFING_TYPES)
         months = sorted({r[0] for r in standardize_staffing(rows).select("year_month")
                          .distinct().collect()}, key=lambda m: (m is None, m or ""))
-        latest = read_latest_loads(spark, staffing_root, STAFFING_TYPES)
-        batch.refresh_months(spark, latest, roster, paths[batch.FACT_TABLE], months)
-        written = batch.read_fact(spark, paths[batch.FACT_TABLE])
-        roster_std = standardize_provider(roster)
-        batch.write_dimension(build_dimension(written, roster_std), paths[batch.DIMENSION_TABLE])
-    quality_now = _landed_on(spark, f"{root}/{QUALITY_PREFIX}", load_date)
-    if quality_now is not None and quality_now.limit(1).count() > 0:
-        batch.write_quality(read_latest_loads(spark, f"{root}/{QUALITY_PREFIX}", QUALITY_TYPES,
-                                              per_file=False), paths[batch.QUALITY_TABLE])
+        batch.refresh_months(spark, _current(spark, roots["staffing"], STAFFING_TYPES), roster,
+                             paths[batch.FACT_TABLE], months, latest_only=True)
+        batch.write_dimension(build_dimension(batch.read_fact(spark, paths[batch.FACT_TABLE]),
+                                              standardize_provider(roster)),
+                              paths[batch.DIMENSION_TABLE])
+    if _landed_on(spark, roots["quality"], load_date) is not None:
+        batch.write_quality(_current(spark, roots["quality"], QUALITY_TYPES),
+                            paths[batch.QUALITY_TABLE])
     return paths
 
 
@@ -141,10 +175,12 @@ def ingest_then_refresh(spark: SparkSession, listing: DataFrame, routes: DataFra
         raise ValueError(f"unknown refresh mode: {mode}")
     load_date = ingest.load_date_of(run_time)
 
+    prefixes = routed_prefixes(routes)
+
     def refresh():
         if mode == "full":
-            return refresh_from_raw_zone(spark, raw_root, processed_root)
-        return refresh_touched_months(spark, raw_root, processed_root, load_date)
+            return refresh_from_raw_zone(spark, raw_root, processed_root, prefixes)
+        return refresh_touched_months(spark, raw_root, processed_root, load_date, prefixes)
 
     status = run_ingestion(
         spark, listing, routes, checkpoint_path, source_root, raw_root, run_dir, run_time,

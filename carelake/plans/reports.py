@@ -149,8 +149,9 @@ def shared_provider_names(dimension: DataFrame) -> DataFrame:
 def preview(table: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
     """``n`` rows of a table for a quick look.
 
-    With ``order_by`` (default: the table's first columns) the choice is
-    repeatable; Spark keeps ``n`` rows per task before the final merge.
+    Which rows is left open, so only a few are read; ``order_by`` makes the
+    choice repeatable at the cost of reading the table.
     """
-    cols = order_by if order_by is not None else table.columns[:3]
-    return table.orderBy(*[F.asc_nulls_last(c) for c in cols]).limit(n)
+    if order_by:
+        table = table.orderBy(*[F.asc_nulls_last(c) for c in order_by])
+    return table.limit(n)

@@ -19,6 +19,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subdirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of all sub-folders of ``path``, sorted."""
+    fs, p = hadoop_fs(spark, path)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return []
+    return sorted(x.getPath().getName() for x in fs.listStatus(p) if x.isDirectory())
+
+
+def data_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` directly holds files, other than hidden ones."""
+    fs, p = hadoop_fs(spark, path)
+    return fs.exists(p) and (not fs.getFileStatus(p).isDirectory() or any(
+        x.isFile() and x.getPath().getName()[0] not in "._" for x in fs.listStatus(p)))
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest completely written version folder ``v=<n>`` of a table."""
+    versions = committed_subdirs(spark, path, "v=")
+    return f"{path.rstrip('/')}/{versions[-1]}" if versions else None
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A version folder after all others, also those of stopped writes."""
+    numbers = [int(x[2:]) for x in subdirs(spark, path) if x.startswith("v=") and x[2:].isdigit()]
+    return f"{path.rstrip('/')}/v={max(numbers, default=0) + 1:08d}"
+
+
 def committed_subdirs(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``path`` starting with ``prefix`` that hold a
     ``_SUCCESS`` marker (written completely), sorted."""

@@ -10,6 +10,9 @@ leading zeros and an unexpected value becomes NULL instead of failing the job.
 
 from __future__ import annotations
 
+import functools
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,12 @@ QUALITY_TYPES = {"adjusted_score": "double", "observed_score": "double",
                  "expected_score": "double"}
 
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true",
-                    "mode": "PERMISSIVE", "enforceSchema": "false"}
+                    "mode": "PERMISSIVE", "enforceSchema": "false", "multiLine": "true"}
+
+
+def escape_glob(path: str) -> str:
+    """A path that Spark takes literally, whatever signs a file name has."""
+    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
 def read_raw_zone(spark: SparkSession, dataset_root: str, types: dict[str, str] | None = None,
@@ -36,7 +44,7 @@ def read_raw_zone(spark: SparkSession, dataset_root: str, types: dict[str, str]
     return _read_text(spark, dataset_root, types, options)
 
 
-def landed_files(spark: SparkSession, dataset_root: str) -> DataFrame:
+def landed_files(spark: SparkSession, dataset_root: str | list[str]) -> DataFrame:
     """One row per landed file below a dataset root: its path, the load
     directory to read it by, ``load_date`` and ``source_file``.
 
@@ -46,18 +54,15 @@ def landed_files(spark: SparkSession, dataset_root: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(dataset_root).select("path"))
     path = F.col("path")
-    partition_name = F.url_decode(F.regexp_extract(path, r"source_file=([^/]+)", 1))
-    landed_name = F.regexp_extract(path, r"load_date=[^/]+/([^/]+)", 1)
-    load_dir = F.when(partition_name != "",
-                      F.regexp_extract(path, r"^(.*/source_file=[^/]+)", 1)).otherwise(path)
+    load_dir = F.regexp_extract(path, r"^(.*/source_file=[^/]+)", 1)
     return files.select(
-        "path", load_dir.alias("load_dir"),
+        "path", F.when(load_dir != "", load_dir).otherwise(path).alias("load_dir"),
         F.regexp_extract(path, r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
         .try_cast("date").alias("load_date"),
-        F.when(partition_name != "", partition_name).otherwise(landed_name).alias("source_file"))
+        _source_file(path).alias("source_file"))
 
 
-def read_latest_loads(spark: SparkSession, dataset_root: str, types: dict[str, str] | None = None,
+def read_latest_loads(spark: SparkSession, dataset_root: str | list[str], types: dict[str, str] | None = None,
                       per_file: bool = True, options: dict[str, str] | None = None) -> DataFrame:
     """Read only the newest load of each source file (``per_file``) or the
     dataset's newest load day, choosing them from the listing.
@@ -89,17 +94,42 @@ def read_load_dirs(spark: SparkSession, files: DataFrame, types: dict[str, str]
 
 
 def _read_text(spark: SparkSession, paths, types, options) -> DataFrame:
+    """Rows of all paths, bound by header name.
+
+    Loads may add, drop or reorder columns: those with equal headers are read
+    together and the groups are combined by name, with NULL for what a load
+    lacks.  Reading a header opens one file of the load.
+    """
     opts = {**CSV_READ_OPTIONS, **(options or {})}
-    raw = spark.read.options(**opts).csv(paths)
-    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
-    path = F.col("_metadata.file_path")
-    landed_name = F.regexp_extract(path, r"load_date=[^/]+/([^/]+)", 1)
-    partition_name = F.url_decode(F.regexp_extract(path, r"source_file=([^/]+)", 1))
-    out = raw.withColumns({
-        "load_date": F.regexp_extract(path, r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-        .try_cast("date"),
-        "source_file": F.when(partition_name != "", partition_name).otherwise(landed_name)})
+    if isinstance(paths, str):
+        paths = [r[0] for r in landed_files(spark, paths).select("load_dir").distinct().collect()]
+    by_header: dict[tuple, list[str]] = {}
+    for path in sorted(map(escape_glob, paths)):
+        by_header.setdefault(tuple(spark.read.options(**opts).csv(path).columns), []).append(path)
+    groups = [_tagged(spark.read.options(**opts).csv(same)) for same in by_header.values()]
+    out = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
     for name, kind in (types or {}).items():
         if name in out.columns:
             out = out.withColumn(name, F.trim(F.col(name)).try_cast(kind))
     return out
+
+
+def _decoded(text):
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _source_file(path):
+    """The file name in a plain path: that of the load's folder, which is
+    escaped, or of a byte copy."""
+    partition_name = F.regexp_extract(path, r"source_file=([^/]+)", 1)
+    landed_name = F.regexp_extract(path, r"load_date=[^/]+/([^/]+)", 1)
+    return F.when(partition_name != "", _decoded(partition_name)).otherwise(landed_name)
+
+
+def _tagged(raw: DataFrame) -> DataFrame:
+    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
+    path = _decoded(F.col("_metadata.file_path"))
+    return raw.withColumns({
+        "load_date": F.regexp_extract(path, r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+        .try_cast("date"),
+        "source_file": _source_file(path)})

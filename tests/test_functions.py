@@ -106,3 +106,10 @@ def test_null_last_key_picks_first_row(spark, rows):
     for row in sorted(rows, key=order):
         want.setdefault(row[0], (row[1], row[2]))
     assert got == want
+
+
+def test_lookalike_numbers_and_dates_are_null(spark):
+    rows = spark.createDataFrame([(x,) for x in ("NaN", "Infinity", "120d", "12f", "1e2", " 40 ")], "x string")
+    assert [r[0] for r in rows.select(beds_value("x")).collect()] == [None] * 4 + [100.0, 40.0]
+    rows = spark.createDataFrame([("01/02/2024\n",), ("01/02/0000",), ("01/02/2024",)], "x string")
+    assert [str(r[0]) for r in rows.select(strict_work_date("x")).collect()] == ["None", "None", "2024-01-02"]

@@ -81,5 +81,5 @@ def test_stored_snapshot_and_history_follow_the_loads(spark, odd, tmp_path):
         load = roster.filter(F.col("load_date") == d)
         history.upsert_snapshot_into(spark, snap_path, load)
         history.merge_roster_load_into(spark, hist_path, load)
-    assert _rows(spark.read.parquet(snap_path)) == _rows(history.latest_snapshot(roster))
-    assert _rows(spark.read.parquet(hist_path)) == _rows(history.roster_history(roster))
+    assert _rows(history.read_versioned(spark, snap_path)) == _rows(history.latest_snapshot(roster))
+    assert _rows(history.read_versioned(spark, hist_path)) == _rows(history.roster_history(roster))

@@ -264,3 +264,63 @@ def test_month_mode_refresh_equals_full_refresh(spark, tmp_path):
         assert got == want, table
     assert sorted(os.listdir(os.path.join(fact_dir, "year_month=2023-12"))) == december
     assert spark.read.parquet(fact_dir).filter("year_month = '2024-01'").count() == 0
+
+
+def test_loads_with_other_headers_are_read_by_name(ws):
+    ws.run(ws.poll(ts(0), V1))
+    with open(os.path.join(ws.source, FOLDER, "a.csv"), "w") as fh:
+        fh.write("Extra,Note,WorkDate,PROVNUM\nx,later,04/02/2024,015010\n")
+    ws.run(ws.poll(ts(30), dict(V1, **{"a.csv": ts(29)})))
+    rows = read_raw_zone(ws.spark, os.path.join(ws.raw, "raw/staffing/")).collect()
+    assert sorted((r["provnum"], r["note"], r["extra"]) for r in rows) == [
+        ("015009", "a.csv", None), ("015010", "later", "x")]
+
+
+def test_file_is_landed_from_the_folder_that_lists_it(spark, tmp_path):
+    # Names with odd signs and a quoted line break, made up for the test.
+    name = "a b+c (1).csv"
+    for folder, note in (("old", "stale"), ("new", '"two\nlines"')):
+        (tmp_path / "src" / folder).mkdir(parents=True)
+        (tmp_path / "src" / folder / name).write_text(f"provnum,note\n015009,{note}\n")
+    listing = spark.createDataFrame(
+        [(1, "old", ts(0), "i1", name, ts(-9), 1, "text/csv", False),
+         (2, "new", ts(0), "i2", name, ts(-1), 1, "text/csv", False)], LISTING_SCHEMA)
+    routes = spark.createDataFrame([(name, "raw/staffing/", "staffing", "old")],
+                                   "name string, prefix string, dataset string, folder_id string")
+    pipeline.run_ingestion(spark, listing, routes, str(tmp_path / "cp"), str(tmp_path / "src"),
+                           str(tmp_path / "lake"), str(tmp_path / "run"), ts(0))
+    rows = read_raw_zone(spark, str(tmp_path / "lake/raw/staffing")).collect()
+    assert [(r["note"], r["source_file"]) for r in rows] == [("two\nlines", name)]
+
+
+def test_stopped_checkpoint_write_does_not_block_later_runs(ws):
+    os.makedirs(os.path.join(ws.checkpoint, "v=00000001"))     # stopped before its first file
+    assert counts(ws.run(ws.poll(ts(0), V1))) == (3, 0, 0)
+    os.makedirs(os.path.join(ws.checkpoint, "v=00000003"))
+    assert counts(ws.run(ws.poll(ts(12), dict(V1, **{"a.csv": ts(3)})))) == (1, 2, 0)
+    assert len(ws.checkpoint_rows()) == 3 and "v=00000004" in ws.versions()
+
+
+def test_refresh_keeps_unchanged_rosters_and_goes_on_without_quality(spark, tmp_path):
+    # Invented staffing and roster files for the test.
+    src = tmp_path / "source" / "f"
+    src.mkdir(parents=True)
+    (src / "s.csv").write_text("provnum,workdate,mdscensus,hrs_rn,hrs_lpn,hrs_cna\n"
+                               "015009,01/05/2024,50,4,6,1\n01A193,01/05/2024,20,8,8,8\n")
+    head = "cms_certification_number,provider_name,provider_state,number_of_certified_beds\n"
+    (src / "r1.csv").write_text(head + "015009,Alder House,AL,100\n")
+    (src / "r2.csv").write_text(head + "01A193,Birch Court,AL,40\n")
+    routes = spark.createDataFrame(
+        [("s.csv", "in/hours/", "staffing", "f"), ("r1.csv", "in/roster/", "provider", "f"),
+         ("r2.csv", "in/roster/", "provider", "f"), ("q.csv", "in/quality/", "quality", "f")],
+        "name string, prefix string, dataset string, folder_id string")
+    names = {"s.csv": ts(-1), "r1.csv": ts(-1), "r2.csv": ts(-1)}
+    for at, versions in ((ts(0), names), (ts(30), dict(names, **{"r2.csv": ts(29)}))):
+        listing = spark.createDataFrame([(1, "f", at, n, n, v, 1, "text/csv", False)
+                                         for n, v in versions.items()], LISTING_SCHEMA)
+        summary = pipeline.ingest_then_refresh(
+            spark, listing, routes, str(tmp_path / "cp"), str(tmp_path / "source"),
+            str(tmp_path / "lake"), str(tmp_path / f"run{at:%d}"), str(tmp_path / "out"), at).first()
+        assert summary["missing_files"] == ["q.csv"]
+    fact = spark.read.parquet(str(tmp_path / "out/fact_staffing_daily")).collect()
+    assert sorted(r["provider_name"] for r in fact) == ["Alder House", "Birch Court"]
