@@ -85,9 +85,11 @@ class WordEncoder:
         return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=self.ranks,
                                  special_tokens={})
 
-    @functools.lru_cache(maxsize=KNOWN_WORDS)
-    def encode(self, word: bytes) -> list[int]:
-        return self.encoding.encode_ordinary(word.decode())
+    @functools.cached_property
+    def encode(self):
+        """The ids of a pre-token, from its bytes."""
+        return functools.lru_cache(maxsize=KNOWN_WORDS)(
+            lambda word: self.encoding.encode_ordinary(word.decode()))
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, encoding every distinct word of them once."""

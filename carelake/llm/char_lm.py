@@ -9,6 +9,7 @@ a gram occurs.  The model is stored as arrays sorted by gram hash; hashing to
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,6 +78,12 @@ def count_grams(docs: DataFrame, text: str = "text", label: str | None = None) -
             .groupBy("label", "gram").agg(F.sum("n").alias("n")))
 
 
+def _row(table: tuple[np.ndarray, ...], slot: int) -> tuple[float, float]:
+    slots, n, kinds = table
+    at = slots.searchsorted(slot)
+    return (float(n[at]), float(kinds[at])) if at < len(slots) and slots[at] == slot else (0.0, 0.0)
+
+
 class CharModels:
     """One model for each label, all scored together."""
 
@@ -107,21 +114,20 @@ class CharModels:
         return np.where(found, n[at], 0.0), np.where(found, kinds[at], 0.0)
 
     @functools.cached_property
-    def _lookups(self):
-        return {label: {key: {int(s): (float(a), float(b)) for s, a, b in zip(*arrays)}
-                        for key, arrays in tables.items()} for label, tables in self.tables.items()}
-
-    @functools.lru_cache(maxsize=1 << 20)
-    def cost(self, label: str, gram: int) -> float:
-        """``costs`` for a single gram, for decoders that walk letter by letter."""
-        tables, chance = self._lookups[label], 1.0 / ALPHABET
+    def cost(self):
+        """``costs`` for a label and a single gram, for decoders that walk
+        letter by letter.  The latest results are remembered with the models."""
+        return functools.lru_cache(maxsize=1 << 17)(self._cost)
+
+    def _cost(self, label: str, packed: int) -> float:
+        tables, chance = self.tables[label], 1.0 / ALPHABET
         for order in range(1, ORDER + 1):
-            part = gram & ((1 << GRAM_BITS * order) - 1)
-            total, kinds = tables.get((order, "context"), {}).get((part >> GRAM_BITS) % SLOTS, (0, 0))
+            gram = packed & ((1 << GRAM_BITS * order) - 1)
+            total, kinds = _row(tables[order, "context"], (gram >> GRAM_BITS) % SLOTS)
             if total:
-                count = tables[order, "gram"].get(part % SLOTS, (0, 0))[0]
+                count, _ = _row(tables[order, "gram"], gram % SLOTS)
                 chance = (max(count - DISCOUNT, 0) + DISCOUNT * kinds * chance) / total
-        return -float(np.log(chance))
+        return -math.log(chance)
 
     def __getstate__(self):
         return {"tables": self.tables, "labels": self.labels}

@@ -88,8 +88,12 @@ class Restorer:
                 break
         return "".join(parts) + text[done:]
 
-    @functools.lru_cache(maxsize=1 << 17)
-    def decode(self, passage: str) -> str:
+    @functools.cached_property
+    def decode(self):
+        """The most likely plain reading of a passage; the latest are remembered."""
+        return functools.lru_cache(maxsize=1 << 16)(self._decode)
+
+    def _decode(self, passage: str) -> str:
         """Viterbi over the last letters kept: state -> (cost, output)."""
         if not self.models.labels:
             return passage
