@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +114,19 @@ def spread(places: np.ndarray, count: np.ndarray, first: np.ndarray, codes: np.n
     return codes[np.repeat(first[places] - np.cumsum(each) + each, each) + np.arange(each.sum())]
 
 
+def _packed(**columns) -> bytes:
+    """Columns of equal length as one compressed value, for the shuffle."""
+    batch = pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(value: bytes) -> pa.Table:
+    return pa.ipc.open_stream(value).read_all()
+
+
 def _lists(values: np.ndarray, lengths: np.ndarray, kind: pa.DataType) -> pa.ListArray:
     return pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(values, kind))
@@ -131,20 +143,15 @@ def _pages(id_type: pa.DataType):
         lengths = pa.array([[len(x) for x in found]], pa.list_(pa.int32()))
         yield pa.RecordBatch.from_arrays(
             [pa.array([key]), pa.array([-1], pa.int32()), pa.array([ids], pa.list_(id_type)), lengths,
-             pa.array([packed]), pa.array([None], pa.list_(pa.binary())),
-             pa.array([None], pa.list_(pa.int32()))], PAGE_FIELDS)
-        if not len(known):
-            return
-        share = np.array([xxhash.xxh32_intdigest(x) for x in known.to_pylist()]) % WORD_SHARES
-        order = np.argsort(share, kind="stable")
-        sizes = np.bincount(share, minlength=WORD_SHARES)
-        edges = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        none = lambda kind: pa.nulls(WORD_SHARES, kind)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([key] * WORD_SHARES), pa.array(range(WORD_SHARES), pa.int32()),
-             none(pa.list_(id_type)), none(pa.list_(pa.int32())), none(pa.binary()),
-             pa.ListArray.from_arrays(edges, known.take(pa.array(order))),
-             pa.ListArray.from_arrays(edges, pa.array(order, pa.int32()))], PAGE_FIELDS)
+             pa.array([packed])], PAGE_FIELDS)
+        share = np.array([xxhash.xxh32_intdigest(x) for x in known.to_pylist()], np.int64) % WORD_SHARES
+        for number in np.unique(share).tolist():
+            places = np.flatnonzero(share == number)
+            words_here = _packed(word=known.take(pa.array(places)),
+                                 step=pa.array(np.diff(places, prepend=0), pa.int32()))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([key]), pa.array([number], pa.int32()), pa.nulls(1, pa.list_(id_type)),
+                 pa.nulls(1, pa.list_(pa.int32())), pa.array([words_here])], PAGE_FIELDS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found, size = [], [], 0
@@ -161,38 +168,37 @@ def _pages(id_type: pa.DataType):
     return run
 
 
-PAGE_FIELDS = ["page", "share", "ids", "lengths", "places", "words", "word_places"]
+PAGE_FIELDS = ["page", "share", "ids", "lengths", "packed"]
 
 
 def _encode_words(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distinct = batch["words"].flatten().dictionary_encode()
-            codes = [shared.value.encode(x) for x in distinct.dictionary.to_pylist()]
-            coded = pa.array(codes, pa.list_(pa.int32())).take(distinct.indices)
-            sizes = np.asarray(pc.list_value_length(batch["words"]))
-            count = np.asarray(pc.list_value_length(coded)).astype(np.int32)
-            edges = np.concatenate([[0], np.cumsum(sizes)])
-            total = np.concatenate([[0], np.cumsum(count)])[edges]
-            yield pa.RecordBatch.from_arrays(
-                [batch["page"], batch["word_places"],
-                 pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(count)),
-                 pa.ListArray.from_arrays(pa.array(total, pa.int32()), coded.flatten())],
-                ["page", "word_places", "counts", "codes"])
+            for page, packed in zip(batch["page"], batch["packed"]):
+                share = _unpacked(packed.as_buffer())
+                codes = [shared.value.encode(x) for x in share["word"].to_pylist()]
+                coded = pa.array([x for word in codes for x in word], pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([page.as_py()]), pa.array([_packed(code=coded)]),
+                     pa.array([_packed(step=share["step"].combine_chunks(),
+                                       count=pa.array([len(x) for x in codes], pa.int32()))])],
+                    ["page", "codes", "counts"])
     return run
 
 
 def _reassemble(id_type: pa.DataType):
     def run(pages: pa.Table, coded: pa.Table) -> pa.Table:
         out = []
-        places = np.asarray(coded["word_places"].combine_chunks().flatten())
-        counts = np.asarray(coded["counts"].combine_chunks().flatten())
-        codes = np.asarray(coded["codes"].combine_chunks().flatten())
+        shares = [_unpacked(x.as_buffer()) for x in coded["counts"]]
+        joined = lambda parts: np.concatenate([np.zeros(0, np.int32), *map(np.asarray, parts)])
+        places = joined(np.cumsum(np.asarray(x["step"])) for x in shares).astype(np.int64)
+        counts = joined(x["count"] for x in shares)
+        codes = joined(_unpacked(x.as_buffer())["code"] for x in coded["codes"])
         count, first = np.zeros((2, places.max(initial=-1) + 1), np.int64)
         count[places], first[places] = counts, np.cumsum(counts) - counts
         for page in pages.to_pylist():
             size = sum(page["lengths"])
-            index = np.frombuffer(pa.decompress(page["places"], size * 4, "zstd"), np.int32)
+            index = np.frombuffer(pa.decompress(page["packed"], size * 4, "zstd"), np.int32)
             if size and (not len(count) or index.max() >= len(count)):
                 raise ValueError("the documents changed while they were encoded; store them first")
             edges = np.concatenate([[0], np.cumsum(page["lengths"])])
@@ -216,13 +222,11 @@ def encode(spark: SparkSession, docs: DataFrame, ranks: dict[bytes, int], id: st
     kind, id_type = docs.schema[id].dataType.simpleString(), to_arrow_type(docs.schema[id].dataType)
     paged = (docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
              .mapInArrow(_pages(id_type), f"page long, share int, ids array<{kind}>, lengths array<int>, "
-                         "places binary, words array<binary>, word_places array<int>"))
+                         "packed binary"))
     shared = spark.sparkContext.broadcast(WordEncoder(ranks))
-    coded = (paged.where("share >= 0").select("page", "share", "words", "word_places")
-             .repartition("share").select("page", "words", "word_places")
-             .mapInArrow(_encode_words(shared), "page long, word_places array<int>, "
-                         "counts array<int>, codes array<int>"))
-    pages = paged.where("share < 0").select("page", "ids", "lengths", "places")
+    coded = (paged.where("share >= 0").select("page", "share", "packed").repartition("share")
+             .mapInArrow(_encode_words(shared), "page long, codes binary, counts binary"))
+    pages = paged.where("share < 0").select("page", "ids", "lengths", "packed")
     return (pages.groupBy("page").cogroup(coded.groupBy("page"))
             .applyInArrow(_reassemble(id_type), f"id {kind}, tokens array<int>")
             .withColumnRenamed("id", id))
