@@ -41,15 +41,14 @@ def test_census_forecast_matches_least_squares(spark, sf001):
     for ccn, series in monthly.items():
         series.sort()
         last = series[-1][0]
-        recent = [(x, v) for x, v in series if x > last - 12]
-        xs = np.array([x for x, _ in recent], float)
-        ys = np.array([v for _, v in recent], float)
-        if len(recent) > 1:
+        xs = np.array([x for x, _ in series], float)
+        ys = np.array([v for _, v in series], float)
+        if len(series) > 1:
             slope, intercept = np.polyfit(xs, ys, 1)
             want = max(intercept + slope * (last + 1), 0.0)
         else:
             want = max(ys[0], 0.0)
-        assert got[ccn]["months_used"] == len(recent)
+        assert got[ccn]["months_used"] == len(series)
         assert abs(got[ccn]["forecast_avg_daily_census"] - want) <= 1e-6 * max(1.0, abs(want))
 
 
