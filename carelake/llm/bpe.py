@@ -27,7 +27,7 @@ from carelake.llm.text import LETTER, SPACE, char_classes, code_points
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
            r"""|\s+(?!\S)|\s+""")
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
-PAGE_TOKENS = 4_000_000
+PAGE_TOKENS = 1_500_000
 WORD_SHARES = 64           # rows that the distinct words of a page are dealt into
 KNOWN_WORDS = 100_000
 
