@@ -134,24 +134,26 @@ class CharModels:
 
 
 def fit(counts: DataFrame) -> CharModels:
-    """Kneser-Ney models from ``count_grams`` rows.
+    """Kneser-Ney models from ``count_grams`` rows, which should be stored.
 
     The driver receives at most ``SLOTS`` rows for each label, order and kind.
     """
-    level, parts = counts, []
-    for order in range(ORDER, 0, -1):
-        for kind, key in (("gram", F.col("gram")),
-                          ("context", F.shiftright("gram", GRAM_BITS))):
-            parts.append(level.groupBy("label", (key % SLOTS).alias("slot"))
-                         .agg(F.sum("n").cast("double").alias("n"),
-                              F.count("*").cast("double").alias("kinds"))
-                         .select("label", F.lit(order).alias("order"), F.lit(kind).alias("kind"),
-                                 "slot", "n", "kinds"))
-        shorter = F.col("gram").bitwiseAND((1 << GRAM_BITS * (order - 1)) - 1)
-        level = level.groupBy("label", shorter.alias("gram")).agg(F.count("*").alias("n"))
-    rows = functools.reduce(DataFrame.union, parts).toPandas()
+    ending = lambda order: F.col("gram").bitwiseAND((1 << GRAM_BITS * order) - 1)
+    # A shorter gram counts the different letters that come before it.
+    lower = (counts.select("label", F.explode(F.array(*[
+                F.struct(F.lit(order).alias("order"), ending(order).alias("gram"),
+                         ending(order + 1).alias("longer")) for order in range(1, ORDER)])).alias("x"))
+             .select("label", "x.*").distinct()
+             .groupBy("label", "order", "gram").agg(F.count("*").alias("n")))
+    rows = (counts.select("label", F.lit(ORDER).alias("order"), "gram", "n").unionByName(lower)
+            .select("label", "order", "n", F.explode(F.create_map(
+                F.lit("gram"), F.col("gram") % SLOTS,
+                F.lit("context"), F.shiftright("gram", GRAM_BITS) % SLOTS)).alias("kind", "slot"))
+            .groupBy("label", "order", "kind", "slot")
+            .agg(F.sum("n").cast("double").alias("n"), F.count("*").cast("double").alias("kinds"))
+            .toArrow().to_pandas(strings_to_categorical=True))
     tables: dict[str, dict] = {}
-    for (label, order, kind), part in rows.groupby(["label", "order", "kind"]):
+    for (label, order, kind), part in rows.groupby(["label", "order", "kind"], observed=True):
         part = part.sort_values("slot")
         tables.setdefault(label, {})[int(order), kind] = tuple(
             part[c].to_numpy() for c in ("slot", "n", "kinds"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import char_lm
+from carelake.llm.store import stored
 from carelake.llm.text import GRAM_BITS, LETTER, char_classes, code_points, letter_stream
 
 # Letters that a symbol or digit can stand for.
@@ -214,7 +215,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id: str = "doc_
     ``max_labelled`` labelled documents, picked by a hash of their id; equal
     texts count once.  Without labels of both kinds every score is near 0.
     """
-    restorer = Restorer(char_lm.fit(char_lm.count_grams(docs, text)))
+    restorer = Restorer(char_lm.fit(stored(spark, char_lm.count_grams(docs, text), "letter-grams")))
     picked = (labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
               .where("id is not null and label in (0, 1)")
               .orderBy(F.xxhash64("id"), "id").limit(max_labelled))
@@ -227,7 +228,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id: str = "doc_
               .mapInArrow(_feature_counts(shared), "label int, slot long, n long")
               .groupBy("slot").agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
                                    F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
-              .where("toxic > 0").toPandas())
+              .where("toxic > 0").toArrow().to_pandas())
     sizes = rows.where(~calibration).groupBy("label").count().toPandas().set_index("label")["count"]
     toxic, clean = float(sizes.get(1, 0)), float(sizes.get(0, 0))
     if not toxic or not clean:
