@@ -540,8 +540,83 @@ FROM std s LEFT JOIN ratings o ON s.ccn = o.ccn
 WHERE s.ccn IS NOT NULL AND s.year_month IS NOT NULL
 GROUP BY o.overall_rating, s.year_month"""
 
+STAFFING_WITH_ROSTER_AS_OF = _with(LATEST_STAFF, STD) + """, versions AS (""" + PROVIDER_HISTORY_SCD2 + """)
+SELECT s.ccn, s.work_date, v.provider_name, v.facility_state, v.certified_beds, v.ownership_type,
+  s.mds_census, s.total_nurse_hours,
+  CASE WHEN TRY_CAST(trim(v.certified_beds) AS DOUBLE) > 0
+       THEN s.mds_census / CAST(trim(v.certified_beds) AS DOUBLE) END AS bed_utilization_rate
+FROM std s LEFT JOIN versions v ON s.ccn = v.ccn AND v.valid_from <= s.work_date
+  AND (v.valid_to IS NULL OR v.valid_to > s.work_date)"""
+
+STAFFING_AROUND_OWNERSHIP_CHANGE = _with(LATEST_STAFF, STD) + """, versions AS (""" + PROVIDER_HISTORY_SCD2 + """),
+owners AS (
+  SELECT ccn, valid_from AS change_date, ownership_type AS new_ownership,
+    lag(ownership_type) OVER (PARTITION BY ccn ORDER BY valid_from) AS old_ownership
+  FROM versions WHERE ownership_type IS NOT NULL),
+spans AS (
+  SELECT o.*, s.work_date, s.work_date < o.change_date AS earlier, s.total_nurse_hours, s.mds_census
+  FROM owners o LEFT JOIN std s ON s.ccn = o.ccn
+    AND s.work_date BETWEEN o.change_date - 90 AND o.change_date + 89
+  WHERE old_ownership <> new_ownership)
+SELECT ccn, change_date, old_ownership, new_ownership,
+  CASE WHEN sum(mds_census) FILTER (WHERE earlier) > 0 THEN sum(total_nurse_hours) FILTER (WHERE earlier)
+    / sum(mds_census) FILTER (WHERE earlier) END AS hprd_before,
+  CASE WHEN sum(mds_census) FILTER (WHERE NOT earlier) > 0 THEN sum(total_nurse_hours) FILTER (WHERE NOT earlier)
+    / sum(mds_census) FILTER (WHERE NOT earlier) END AS hprd_after,
+  count(DISTINCT work_date) FILTER (WHERE earlier) AS days_before,
+  count(DISTINCT work_date) FILTER (WHERE NOT earlier) AS days_after
+FROM spans GROUP BY ALL"""
+
+# The whole fact is built again for every landing day.
+MONTHLY_KPIS_AS_PUBLISHED = _with(STD_ALL, ROSTER_ALL) + """, days AS (
+  SELECT load_date AS as_of FROM staff_daily UNION SELECT load_date FROM provider_roster),
+loads AS (
+  SELECT as_of, source_file, max(load_date) AS load_date
+  FROM days JOIN (SELECT DISTINCT source_file, load_date FROM staff_daily) ON load_date <= as_of
+  GROUP BY as_of, source_file),
+rosters AS (
+  SELECT as_of, max(load_date) AS load_date FROM days JOIN provider_roster ON load_date <= as_of
+  GROUP BY as_of),
+listed AS (
+  SELECT as_of, ccn, TRY_CAST(trim(certified_beds) AS DOUBLE) AS beds
+  FROM rosters JOIN roster_all USING (load_date))
+SELECT l.as_of, s.year_month, avg(s.nurse_to_patient_ratio) AS avg_nurse_to_patient_ratio,
+  avg(CASE WHEN r.beds > 0 THEN s.mds_census / r.beds END) AS avg_bed_utilization_rate,
+  sum(s.total_nurse_hours) AS total_nurse_hours, CAST(avg(s.mds_census) AS DOUBLE) AS avg_mds_census
+FROM loads l JOIN std_all s ON s.source_file = l.source_file AND s.load_date = l.load_date
+LEFT JOIN listed r ON r.as_of = l.as_of AND r.ccn = s.ccn
+GROUP BY l.as_of, s.year_month"""
+
+SOURCE_HEADER_CHANGES = """WITH per_poll AS (
+  SELECT name, poll_id, poll_time, file_id, modified_time FROM source_listing
+  WHERE NOT trashed AND name IN (SELECT name FROM ingest_routes)
+  QUALIFY row_number() OVER (PARTITION BY name, poll_id ORDER BY modified_time DESC, file_id DESC) = 1),
+landed AS (
+  SELECT * FROM per_poll QUALIFY modified_time IS DISTINCT FROM
+    lag(modified_time) OVER (PARTITION BY name ORDER BY poll_time, poll_id)),
+cells AS (
+  SELECT file_id, modified_time, lower(unnest(cells)) AS cell, generate_subscripts(cells, 1) AS place
+  FROM source_rows QUALIFY rank() OVER (PARTITION BY file_id, modified_time ORDER BY row_number) = 1),
+headers AS (
+  SELECT file_id, modified_time, list(cell ORDER BY place) AS header FROM (
+    SELECT file_id, modified_time, cell, min(place) AS place FROM cells WHERE cell IS NOT NULL
+    GROUP BY ALL) GROUP BY ALL),
+steps AS (
+  SELECT *, lag(header) OVER (PARTITION BY name ORDER BY poll_time, poll_id) AS before
+  FROM landed JOIN headers USING (file_id, modified_time))
+SELECT name, poll_id, modified_time AS landed_version,
+  list_sort(list_filter(header, lambda x: NOT list_contains(before, x))) AS added,
+  list_sort(list_filter(before, lambda x: NOT list_contains(header, x))) AS removed,
+  list_filter(header, lambda x: list_contains(before, x))
+    <> list_filter(before, lambda x: list_contains(header, x)) AS reordered
+FROM steps WHERE header <> before"""
+
 # Queries with a DuckDB statement, by query name.
 BY_QUERY = {
+    "staffing_with_roster_as_of": STAFFING_WITH_ROSTER_AS_OF,
+    "staffing_around_ownership_change": STAFFING_AROUND_OWNERSHIP_CHANGE,
+    "monthly_kpis_as_published": MONTHLY_KPIS_AS_PUBLISHED,
+    "source_header_changes": SOURCE_HEADER_CHANGES,
     "raw_latest_loads": RAW_LATEST_LOADS,
     "standardize_staffing": STANDARDIZE_STAFFING,
     "standardize_provider": STANDARDIZE_PROVIDER,

@@ -25,7 +25,7 @@ from carelake.operators.model import (
     with_state,
 )
 from carelake.operators.standardize import STANDARDIZED_STAFFING_COLUMNS
-from carelake.plans import analytics, batch, ingest, reports
+from carelake.plans import analytics, batch, ingest, reports, revisions
 from carelake.plans.views import register_reporting_views as publish_views
 from carelake.session import fresh_dir
 from carelake.sources.tables import (
@@ -34,6 +34,7 @@ from carelake.sources.tables import (
     QUALITY,
     ROSTER,
     ROUTES,
+    SOURCE_LINES,
     STAFFING,
     latest_load,
     latest_load_per_file,
@@ -578,3 +579,35 @@ def ingest_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landings, first and last landing and rollbacks per expected file."""
     return ingest.change_history(listing_stream_ingest(spark, tables_dir),
                                  read_table(spark, tables_dir, ROUTES))
+
+
+# -------------------------------------------------------- changes over time --
+
+def _roster_versions(spark, d):
+    return history.roster_history(stdz.standardize_provider(_roster_raw(spark, d)))
+
+
+def staffing_with_roster_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staffing rows with the facility attributes valid on their work date."""
+    return revisions.staffing_with_roster_as_of(_std(spark, tables_dir),
+                                                _roster_versions(spark, tables_dir))
+
+
+def staffing_around_ownership_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours per resident day in the 90 days before and after each new owner type."""
+    return revisions.staffing_around_ownership_change(_std(spark, tables_dir),
+                                                      _roster_versions(spark, tables_dir))
+
+
+def monthly_kpis_as_published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly KPIs as a refresh on each landing day would have given them."""
+    return revisions.monthly_kpis_as_published(
+        stdz.standardize_staffing(_staffing_raw(spark, tables_dir)),
+        stdz.standardize_provider(_roster_raw(spark, tables_dir)))
+
+
+def source_header_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Header changes between landed versions of each file, from an empty checkpoint on."""
+    landings = ingest.landed_versions(_listing(spark, tables_dir), read_table(spark, tables_dir, ROUTES),
+                                      spark.createDataFrame([], ingest.CHECKPOINT_SCHEMA))
+    return revisions.source_header_changes(landings, read_table(spark, tables_dir, SOURCE_LINES))

@@ -282,7 +282,12 @@ def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_roo
 # ------------------------------------------------------ the listing log --
 
 def listing_landings(listing: DataFrame, routes: DataFrame, checkpoint: DataFrame) -> DataFrame:
-    """Every landing the listing log implies, polls taken in time order.
+    """Every landing the listing log implies (see ``landed_versions``)."""
+    return landed_versions(listing, routes, checkpoint).drop("file_id")
+
+
+def landed_versions(listing: DataFrame, routes: DataFrame, checkpoint: DataFrame) -> DataFrame:
+    """Every landing with the id of the landed file, polls taken in time order.
 
     Per poll, each routed name's listed version is its newest entry (then the
     greatest file id).  The state of a name after a poll that lists it is
@@ -302,7 +307,7 @@ def listing_landings(listing: DataFrame, routes: DataFrame, checkpoint: DataFram
     before = F.lag(version).over(w)
     prev = F.when(F.row_number().over(w) == 1, F.col("_start")).otherwise(before)
     steps = seeded.select("name", "poll_id", "poll_time", version.alias("landed_version"),
-                          prev.alias("previous_version"))
+                          prev.alias("previous_version"), "b.file_id")
     lands = steps.filter(~F.col("landed_version").eqNullSafe(F.col("previous_version")))
     return lands.withColumn("load_date", utc_date("poll_time"))
 

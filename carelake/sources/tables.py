@@ -14,6 +14,7 @@ QUALITY = "quality_claims"
 LISTING = "source_listing"
 ROUTES = "ingest_routes"
 CHECKPOINT = "ingest_checkpoint"
+SOURCE_LINES = "source_rows"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 LANDED_TABLES = ("staff_daily", "provider_roster", "quality_claims", "source_listing",
-                 "ingest_routes", "ingest_checkpoint")
+                 "ingest_routes", "ingest_checkpoint", "source_rows")
 
 
 def data_root() -> str:
