@@ -3,9 +3,11 @@
 Every language gets an interpolated Kneser-Ney model of letter 4-grams,
 learned from all documents labelled with it.  A text is given the language
 whose model needs the fewest nats per letter.  It is rejected if even that
-model needs far more than on its own training text: the limit lies halfway
-between the model's average cost and the cost of guessing letters at random,
-and is wider for short texts by six standard errors.
+model needs far more than for unseen text of its language.  What that costs is
+measured on labelled documents kept out of a trial fit, for each text length,
+and so is the cost of the same documents read backwards, which have the right
+letters in the wrong order.  The limit lies halfway between the two, and is
+wider by six standard deviations of the documents of that length.
 """
 
 from __future__ import annotations
@@ -23,50 +25,96 @@ from carelake.llm.store import stored
 from carelake.llm.text import in_chunks
 
 UNKNOWN = "und"
-STANDARD_ERRORS = 6.0
+DEVIATIONS = 6.0
+KEPT_OUT_SHARE = 10        # one in so many labelled documents measures the limits
 
 
 @dataclass
 class LanguageModels:
-    """Models with the mean and spread of the cost per letter of each language."""
+    """Models with the highest cost per letter that each language accepts.
+
+    ``limits`` holds, for each label, logarithms of text lengths and the limit
+    at each of them; lengths between them are interpolated.
+    """
 
     models: char_lm.CharModels
-    mean: dict[str, float]
-    spread: dict[str, float]
+    limits: dict[str, tuple[np.ndarray, np.ndarray]]
+
+    def limit(self, label: str, lengths: np.ndarray) -> np.ndarray:
+        return np.interp(np.log2(lengths), *self.limits[label])
+
+
+def _letter_costs(models: char_lm.CharModels, label: str, texts: list[str]) -> list[np.ndarray]:
+    found = [char_lm.document_grams(x) for x in texts]
+    distinct = pa.array(np.concatenate(found)).dictionary_encode()
+    each = models.costs(label, np.asarray(distinct.dictionary))[np.asarray(distinct.indices)]
+    return np.split(each, np.cumsum([len(x) for x in found])[:-1])
 
 
-def _gram_costs(shared):
+def _beginnings(shared):
+    """The cost per letter of the first 2, 4, 8, ... letters of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models = shared.value
         for batch in batches:
-            labels, packed = np.array(batch["label"].to_pylist()), np.asarray(batch["gram"])
-            cost = np.zeros(len(packed))
+            labels, texts = np.array(batch["label"].to_pylist(), object), batch["text"].to_pylist()
+            rows = []
             for label in set(labels.tolist()):
-                cost[labels == label] = models.costs(label, packed[labels == label])
-            yield pa.RecordBatch.from_arrays([batch["label"], batch["n"], pa.array(cost)],
-                                             ["label", "n", "cost"])
+                own = [texts[i] for i in np.flatnonzero(labels == label)]
+                for cost, backwards in zip(_letter_costs(shared.value, label, own),
+                                           _letter_costs(shared.value, label, [x[::-1] for x in own])):
+                    sizes = 2 ** np.arange(1, int(min(len(cost), len(backwards))).bit_length())
+                    rows += [(label, *x) for x in zip(
+                        sizes.tolist(), (np.cumsum(cost)[sizes - 1] / sizes).tolist(),
+                        (np.cumsum(backwards)[sizes - 1] / sizes).tolist())]
+            columns = list(zip(*rows)) or [()] * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, kind) for x, kind in zip(
+                    columns, (pa.string(), pa.int64(), pa.float64(), pa.float64()))],
+                ["label", "size", "cost", "backwards"])
     return run
 
 
+def _limits(spark: SparkSession, trial: char_lm.CharModels, kept_out: DataFrame,
+            labels: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Limits from the ``label`` and ``text`` of documents that ``trial`` has not seen.
+
+    A language without such documents gets the mean limits of the others; if
+    there are none at all, nothing with letters is rejected.
+    """
+    shared = spark.sparkContext.broadcast(trial)
+    rows = (kept_out.where(F.col("label").isin(trial.labels))
+            .mapInArrow(_beginnings(shared), "label string, size long, cost double, backwards double")
+            .groupBy("label", "size").agg(
+                ((F.avg("cost") + F.avg("backwards")) / 2 + DEVIATIONS * F.stddev_pop("cost")).alias("limit"))
+            .orderBy("size").collect())
+    measured: dict[str, list] = {}
+    for row in rows:
+        measured.setdefault(row.label, []).append((np.log2(row.size), row.limit))
+    found = {label: tuple(np.array(x).T) for label, x in measured.items()}
+    sizes = np.unique([np.log2(row.size) for row in rows] or [1.0])
+    others = np.mean([np.interp(sizes, *x) for x in found.values()] or [[np.inf]], 0)
+    return {label: found.get(label, (sizes, others)) for label in labels}
+
+
 def fit(spark: SparkSession, docs: DataFrame, text: str = "text",
         lang: str = "lang") -> LanguageModels:
     """Learn one model per value of ``lang`` from all rows that have one."""
-    counts = stored(spark, char_lm.count_grams(docs, text, lang), "language-grams")
-    models = char_lm.fit(counts)
-    shared = spark.sparkContext.broadcast(models)
-    n, cost = F.col("n"), F.col("cost")
-    rows = (counts.mapInArrow(_gram_costs(shared), "label string, n long, cost double")
-            .groupBy("label").agg((F.sum(n * cost) / F.sum(n)).alias("mean"),
-                                  (F.sum(n * cost * cost) / F.sum(n)).alias("square")).collect())
-    return LanguageModels(models, {r.label: r.mean for r in rows},
-                          {r.label: max(r.square - r.mean ** 2, 0.0) ** 0.5 for r in rows})
+    labelled = docs.select(F.col(lang).cast("string").alias("label"), F.col(text).alias("text")).where(
+        "label is not null and text is not null")
+    kept_out = F.pmod(F.xxhash64("text"), F.lit(KEPT_OUT_SHARE)) == 0
+    # Counted in one pass: the first character tells the kept-out part.
+    parts = stored(spark, char_lm.count_grams(
+        labelled.withColumn("label", F.concat(F.when(kept_out, "1").otherwise("0"), "label")),
+        label="label"), "language-grams")
+    label = F.expr("substring(label, 2)").alias("label")
+    trial = char_lm.fit(parts.where("label like '0%'").select(label, "gram", "n"))
+    models = char_lm.fit(parts.groupBy(label, "gram").agg(F.sum("n").alias("n")))
+    return LanguageModels(models, _limits(spark, trial, labelled.where(kept_out), models.labels))
 
 
 def _classify(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         labels = known.models.labels
-        chance = np.log(char_lm.ALPHABET)
         for batch in batches:
             texts = batch["text"]
             sizes = pa.compute.fill_null(pa.compute.utf8_length(texts), 0).to_pylist()
@@ -87,9 +135,7 @@ def _classify(shared):
                     # Posterior of the best language if all are as likely
                     # beforehand and 20 letters' worth of evidence counts.
                     score = 1 / np.exp(-20 * (cost - lowest)).sum(0)
-                    mean = np.array([known.mean[x] for x in labels])[best]
-                    spread = np.array([known.spread[x] for x in labels])[best]
-                    limit = (mean + chance) / 2 + STANDARD_ERRORS * spread / np.sqrt(lengths)
+                    limit = np.choose(best, [known.limit(x, lengths) for x in labels])
                     names = np.where(has_letters, np.array(labels, object)[best], UNKNOWN)
                     rejected = ~has_letters | (lowest > limit)
                 else:

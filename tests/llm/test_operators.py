@@ -212,3 +212,18 @@ def test_languages_of_held_out_documents(spark):
                                 "doc_id long, text string")
     rows = {r.doc_id: r for r in language.identify(spark, odd, known).collect()}
     assert [rows[i].lang_pred for i in (1, 2, 3)] == ["und"] * 3 and all(r.rejected for r in rows.values())
+
+
+def test_text_in_no_learned_language_is_rejected(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    known = language.fit(spark, table.where(~jobs.held_out()))
+    clean = language.identify(spark, table.where(jobs.held_out()), known)
+    assert clean.where("rejected").count() == 0
+    # Made up for the test: letters at random, and languages that no document is labelled with.
+    letters = random.Random(1).choices("abcdefghijklmnopqrstuvwxyz    ", k=400)
+    foreign = ["Kissa istuu ikkunalla ja katselee, kuinka lumi sataa hiljaa pihan puiden päälle.",
+               "Kot siedzi na oknie i patrzy, jak śnieg cicho pada na drzewa przed naszym domem.",
+               "Kedi pencerede oturuyor ve bahçedeki ağaçların üzerine sessizce yağan karı izliyor.",
+               "".join(letters), "".join(letters[:60])]
+    rows = spark.createDataFrame(list(enumerate(foreign)), "doc_id long, text string")
+    assert all(r.rejected for r in language.identify(spark, rows, known).collect())
