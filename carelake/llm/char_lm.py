@@ -2,25 +2,30 @@
 
 Counting runs on Spark: each task counts the letter 4-grams of its documents,
 and the counts are summed per label.  Lower orders count in how many contexts
-a gram occurs.  The model is stored as arrays sorted by gram hash; hashing to
-``SLOTS`` values bounds its size for any corpus.
+a gram occurs.  Models of up to ``BROADCAST_GRAMS`` 4-grams are arrays sorted by
+gram that every task receives.  Larger ones stay in a stored table, and each
+page of documents is joined with the rows that it looks up.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carelake.llm.store import stored
 from carelake.llm.text import GRAM_BITS, grams, in_chunks, letter_stream
 
 ORDER = 4
-SLOTS = 1_048_573          # a prime
+BROADCAST_GRAMS = 2_000_000
+PAGE_CHARS = 200_000
 DISCOUNT = 0.75
 ALPHABET = 1 << GRAM_BITS
 CHUNK_CHARS = 2_000_000
@@ -78,18 +83,22 @@ def count_grams(docs: DataFrame, text: str = "text", label: str | None = None) -
             .groupBy("label", "gram").agg(F.sum("n").alias("n")))
 
 
-def _row(table: tuple[np.ndarray, ...], slot: int) -> tuple[float, float]:
-    slots, n, kinds = table
-    at = slots.searchsorted(slot)
-    return (float(n[at]), float(kinds[at])) if at < len(slots) and slots[at] == slot else (0.0, 0.0)
+NO_ROWS = (np.zeros(0, np.int64), np.zeros(0), np.zeros(0))
+
+
+def _row(table: tuple[np.ndarray, ...], key: int) -> tuple[float, float]:
+    keys, n, kinds = table
+    at = keys.searchsorted(key)
+    return (float(n[at]), float(kinds[at])) if at < len(keys) and keys[at] == key else (0.0, 0.0)
 
 
 class CharModels:
     """One model for each label, all scored together."""
 
-    def __init__(self, tables: dict[str, dict[tuple[int, str], tuple[np.ndarray, ...]]]):
+    def __init__(self, tables: dict[str, dict[tuple[int, str], tuple[np.ndarray, ...]]],
+                 labels: list[str] | None = None):
         self.tables = tables
-        self.labels = sorted(tables)
+        self.labels = sorted(tables) if labels is None else labels
 
     def costs(self, label: str, packed: np.ndarray) -> np.ndarray:
         """Minus the natural log of each gram's last letter given the others."""
@@ -105,12 +114,11 @@ class CharModels:
         return -np.log(chance)
 
     def _find(self, label, order, kind, gram):
-        slots, n, kinds = self.tables[label].get((order, kind), (np.zeros(0, np.int64),) * 3)
-        if not len(slots):
+        keys, n, kinds = self.tables.get(label, {}).get((order, kind), NO_ROWS)
+        if not len(keys):
             return np.zeros(len(gram)), np.zeros(len(gram))
-        wanted = gram % SLOTS
-        at = np.minimum(np.searchsorted(slots, wanted), len(slots) - 1)
-        found = slots[at] == wanted
+        at = np.minimum(np.searchsorted(keys, gram), len(keys) - 1)
+        found = keys[at] == gram
         return np.where(found, n[at], 0.0), np.where(found, kinds[at], 0.0)
 
     @functools.cached_property
@@ -120,12 +128,12 @@ class CharModels:
         return functools.lru_cache(maxsize=1 << 17)(self._cost)
 
     def _cost(self, label: str, packed: int) -> float:
-        tables, chance = self.tables[label], 1.0 / ALPHABET
+        tables, chance = self.tables.get(label, {}), 1.0 / ALPHABET
         for order in range(1, ORDER + 1):
             gram = packed & ((1 << GRAM_BITS * order) - 1)
-            total, kinds = _row(tables[order, "context"], (gram >> GRAM_BITS) % SLOTS)
+            total, kinds = _row(tables.get((order, "context"), NO_ROWS), gram >> GRAM_BITS)
             if total:
-                count, _ = _row(tables[order, "gram"], gram % SLOTS)
+                count, _ = _row(tables.get((order, "gram"), NO_ROWS), gram)
                 chance = (max(count - DISCOUNT, 0) + DISCOUNT * kinds * chance) / total
         return -math.log(chance)
 
@@ -133,28 +141,100 @@ class CharModels:
         return {"tables": self.tables, "labels": self.labels}
 
 
-def fit(counts: DataFrame) -> CharModels:
+@dataclass
+class StoredModels:
+    """Models too large for every task: a stored table of all their rows."""
+
+    rows: DataFrame
+    labels: list[str]
+
+
+def _ending(order: int) -> Column:
+    return F.col("gram").bitwiseAND((1 << GRAM_BITS * order) - 1)
+
+
+def _models(rows: pa.Table, labels: list[str] | None = None) -> CharModels:
+    found = rows.to_pandas(strings_to_categorical=True)
+    tables: dict[str, dict] = {}
+    for (label, order, kind), part in found.groupby(["label", "order", "kind"], observed=True):
+        part = part.sort_values("key")
+        tables.setdefault(label, {})[int(order), kind] = tuple(
+            part[c].to_numpy() for c in ("key", "n", "kinds"))
+    return CharModels(tables, labels)
+
+
+def fit(counts: DataFrame) -> CharModels | StoredModels:
     """Kneser-Ney models from ``count_grams`` rows, which should be stored.
 
-    The driver receives at most ``SLOTS`` rows for each label, order and kind.
+    The driver receives them only if there are at most ``BROADCAST_GRAMS`` rows.
     """
-    ending = lambda order: F.col("gram").bitwiseAND((1 << GRAM_BITS * order) - 1)
     # A shorter gram counts the different letters that come before it.
     lower = (counts.select("label", F.explode(F.array(*[
-                F.struct(F.lit(order).alias("order"), ending(order).alias("gram"),
-                         ending(order + 1).alias("longer")) for order in range(1, ORDER)])).alias("x"))
+                F.struct(F.lit(order).alias("order"), _ending(order).alias("gram"),
+                         _ending(order + 1).alias("longer")) for order in range(1, ORDER)])).alias("x"))
              .select("label", "x.*").distinct()
              .groupBy("label", "order", "gram").agg(F.count("*").alias("n")))
     rows = (counts.select("label", F.lit(ORDER).alias("order"), "gram", "n").unionByName(lower)
             .select("label", "order", "n", F.explode(F.create_map(
-                F.lit("gram"), F.col("gram") % SLOTS,
-                F.lit("context"), F.shiftright("gram", GRAM_BITS) % SLOTS)).alias("kind", "slot"))
-            .groupBy("label", "order", "kind", "slot")
-            .agg(F.sum("n").cast("double").alias("n"), F.count("*").cast("double").alias("kinds"))
-            .toArrow().to_pandas(strings_to_categorical=True))
-    tables: dict[str, dict] = {}
-    for (label, order, kind), part in rows.groupby(["label", "order", "kind"], observed=True):
-        part = part.sort_values("slot")
-        tables.setdefault(label, {})[int(order), kind] = tuple(
-            part[c].to_numpy() for c in ("slot", "n", "kinds"))
-    return CharModels(tables)
+                F.lit("gram"), F.col("gram"),
+                F.lit("context"), F.shiftright("gram", GRAM_BITS))).alias("kind", "key"))
+            .groupBy("label", "order", "kind", "key")
+            .agg(F.sum("n").cast("double").alias("n"), F.count("*").cast("double").alias("kinds")))
+    if counts.count() <= BROADCAST_GRAMS:
+        return _models(rows.toArrow())
+    rows = stored(counts.sparkSession, rows, "letter-models")
+    return StoredModels(rows, sorted(x.label for x in rows.select("label").distinct().collect()))
+
+
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number pages of neighbouring rows with about ``PAGE_CHARS`` characters."""
+    page, filled = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        pages = []
+        for size in pa.compute.fill_null(pa.compute.utf8_length(batch["text"]), 0).to_pylist():
+            if filled and filled + size > PAGE_CHARS:
+                page, filled = page + 1, 0
+            filled += size + 1
+            pages.append(page)
+        yield batch.append_column("page", pa.array(pages, pa.int64()))
+
+
+def _lookups(needed: Callable[[list[str | None]], np.ndarray]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages, texts = np.asarray(batch["page"]), batch["text"]
+            for page in np.unique(pages).tolist():
+                found = np.unique(needed(texts.take(pa.array(np.flatnonzero(pages == page))).to_pylist()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), page)), pa.array(found, pa.int64())], ["page", "gram"])
+    return run
+
+
+def apply(rows: DataFrame, models: CharModels | StoredModels, build: Callable, run: Callable,
+          needed: Callable[[list[str | None]], np.ndarray], schema: str) -> DataFrame:
+    """What ``run(build(models), batches)`` yields for all rows, which have a ``text``.
+
+    ``needed`` gives the 4-grams whose costs ``run`` asks for on some texts.
+    Models in a stored table are cut down to these, page by page.
+    """
+    spark = rows.sparkSession
+    if isinstance(models, CharModels):
+        shared = spark.sparkContext.broadcast(build(models))
+        return rows.mapInArrow(lambda batches: run(shared.value, batches), schema)
+    labels = models.labels
+    paged = stored(spark, rows.mapInArrow(_deal, rows.withColumn("page", F.lit(0).cast("long")).schema),
+                   "letter-pages")
+    keys = (paged.select("page", "text").mapInArrow(_lookups(needed), "page long, gram long")
+            .select("page", F.explode(F.array(*[
+                F.struct(F.lit(order).alias("order"), F.lit(kind).alias("kind"), key.alias("key"))
+                for order in range(1, ORDER + 1)
+                for kind, key in (("gram", _ending(order)),
+                                  ("context", F.shiftright(_ending(order), GRAM_BITS)))])).alias("x"))
+            .select("page", "x.*").distinct())
+    found = keys.join(models.rows, ["order", "kind", "key"])
+
+    def run_page(page: pa.Table, found: pa.Table) -> pa.Table:
+        batches = page.drop_columns(["page"]).combine_chunks().to_batches()
+        return pa.Table.from_batches(run(build(_models(found, labels)), iter(batches)))
+
+    return paged.groupBy("page").cogroup(found.groupBy("page")).applyInArrow(run_page, schema)

@@ -14,7 +14,7 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +68,7 @@ def _disguises(text: str) -> np.ndarray:
 class Restorer:
     """Replaces disguised passages by their most likely plain reading."""
 
-    def __init__(self, models: char_lm.CharModels):
+    def __init__(self, models: char_lm.CharModels | char_lm.StoredModels):
         self.models = models
 
     def restore(self, text: str) -> str:
@@ -126,6 +126,28 @@ class Restorer:
         return {"models": self.models}
 
 
+class _Lookups:
+    """Stands in for the models to note which grams the decoder asks for."""
+
+    labels = [""]
+
+    def __init__(self):
+        self.grams: set[int] = set()
+
+    def cost(self, label: str, gram: int) -> float:
+        self.grams.add(gram)
+        return 0.0
+
+
+def _grams(texts: list[str | None]) -> np.ndarray:
+    """All grams that restoring the texts can look up."""
+    asked = _Lookups()
+    restorer = Restorer(asked)
+    for text in texts:
+        restorer.restore((text or "").lower())
+    return np.array(sorted(asked.grams), np.int64)
+
+
 def features(text: str) -> np.ndarray:
     """Slots of the letter 5-grams that touch at most the gaps beside a word."""
     stream = letter_stream(text)
@@ -169,27 +191,30 @@ class ToxicityModel:
         return {**self.__dict__, "_dense": None}
 
 
-def _feature_counts(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = {0: [np.zeros(0, np.int64)], 1: [np.zeros(0, np.int64)]}
-            for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-                found[label].append(np.unique(features(shared.value.restore(text.lower()))))
-            for label, slots in found.items():
-                counts = pa.array(np.concatenate(slots)).value_counts()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([label] * len(counts), pa.int32()), counts.field("values"),
-                     counts.field("counts")], ["label", "slot", "n"])
-    return run
+def _feature_counts(restorer: Restorer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = {0: [np.zeros(0, np.int64)], 1: [np.zeros(0, np.int64)]}
+        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
+            found[label].append(np.unique(features(restorer.restore(text.lower()))))
+        for label, slots in found.items():
+            counts = pa.array(np.concatenate(slots)).value_counts()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([label] * len(counts), pa.int32()), counts.field("values"),
+                 counts.field("counts")], ["label", "slot", "n"])
+
+
+def _evidence(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [model.evidence(x) for x in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.float64())],
+                                         ["id", "evidence"])
 
 
-def _evidence(shared):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shared.value.evidence(x) for x in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found, pa.float64())],
-                                             ["id", "evidence"])
-    return run
+def _apply(rows: DataFrame, model: ToxicityModel, run, schema: str) -> DataFrame:
+    """``run`` with the model on all rows, wherever its spelling model is kept."""
+    rest = replace(model, restorer=None, _dense=None)
+    return char_lm.apply(rows, model.restorer.models, lambda models: replace(rest, restorer=Restorer(models)),
+                         run, _grams, schema)
 
 
 def _fit_curve(evidence: np.ndarray, label: np.ndarray) -> tuple[float, float]:
@@ -223,9 +248,8 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id: str = "doc_
             .join(F.broadcast(picked), "id")
             .withColumn("hash", F.xxhash64("text")).dropDuplicates(["hash"]))
     calibration = F.pmod("hash", F.lit(CALIBRATION_SHARE)) == 0
-    shared = spark.sparkContext.broadcast(restorer)
-    counts = (rows.where(~calibration).select("text", "label")
-              .mapInArrow(_feature_counts(shared), "label int, slot long, n long")
+    counts = (char_lm.apply(rows.where(~calibration).select("text", "label"), restorer.models, Restorer,
+                            _feature_counts, _grams, "label int, slot long, n long")
               .groupBy("slot").agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
                                    F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
               .where("toxic > 0").toArrow().to_pandas())
@@ -239,9 +263,8 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id: str = "doc_
     kept = (weights > 0).to_numpy()
     model = ToxicityModel(restorer, counts["slot"].to_numpy()[kept],
                           weights.to_numpy()[kept].astype(np.float32))
-    held = (rows.where(calibration).select("id", "text")
-            .mapInArrow(_evidence(spark.sparkContext.broadcast(model)),
-                        f"id {docs.schema[id].dataType.simpleString()}, evidence double")
+    held = (_apply(rows.where(calibration).select("id", "text"), model, _evidence,
+                   f"id {docs.schema[id].dataType.simpleString()}, evidence double")
             .join(F.broadcast(picked), "id").select("evidence", "label").toPandas())
     if held["label"].nunique() == 2:
         model.slope, model.offset = _fit_curve(held["evidence"].to_numpy(), held["label"].to_numpy())
@@ -256,16 +279,15 @@ def score(spark: SparkSession, docs: DataFrame, model: ToxicityModel, id: str =
 
     Null and empty texts have no evidence and get the lowest score.
     """
-    shared = spark.sparkContext.broadcast(model)
     kind = docs.schema[id].dataType.simpleString()
 
-    def run(batches):
-        for batch in _evidence(shared)(batches):
-            chance = shared.value.probability(np.asarray(batch["evidence"]))
+    def run(model, batches):
+        for batch in _evidence(model, batches):
+            chance = model.probability(np.asarray(batch["evidence"]))
             yield pa.RecordBatch.from_arrays(
                 [batch["id"], pa.array(chance), pa.array((chance >= 0.5).astype(np.int32))],
                 ["id", "score", "predicted"])
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return (rows.mapInArrow(run, f"id {kind}, score double, predicted int")
+    return (_apply(rows, model, run, f"id {kind}, score double, predicted int")
             .withColumnRenamed("id", id))

@@ -15,7 +15,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from carelake.llm import (bpe, chat, jobs, language, mixing, search, sharding, simhash, token_files,
+from carelake.llm import (bpe, char_lm, chat, jobs, language, mixing, search, sharding, simhash, token_files,
                           toxicity, vectors)
 
 TEXTS = [None, "", " ", "\n\n", "Don't stop, it's  fine!\n", "l'été ' s's 'll 3½ x", "same text here",
@@ -227,3 +227,35 @@ def test_text_in_no_learned_language_is_rejected(spark):
                "".join(letters), "".join(letters[:60])]
     rows = spark.createDataFrame(list(enumerate(foreign)), "doc_id long, text string")
     assert all(r.rejected for r in language.identify(spark, rows, known).collect())
+
+
+def test_letter_models_keep_every_gram_apart(spark):
+    # Made up for the test: a large vocabulary of ideographs beside a little English.
+    rng = np.random.default_rng(1)
+    rows = [("zh", "".join(map(chr, rng.integers(0x4E00, 0x8000, 100_000)))) for _ in range(15)]
+    rows += [("en", "the cat sat on the mat and the dog sat on the cat")] * 3
+    models = char_lm.fit(char_lm.count_grams(spark.createDataFrame(rows, "lang string, text string"),
+                                             label="lang"))
+    grams = char_lm.document_grams("the cat sat on the mat")
+    # No Latin letter occurs among the ideographs, so each costs at least as much as a guess.
+    letters = grams[grams % char_lm.ALPHABET > 0]
+    assert models.costs("zh", letters).min() > 0.9 * np.log(char_lm.ALPHABET)
+    assert models.costs("en", letters).mean() < 2
+
+
+def test_models_in_a_stored_table_score_like_broadcast_ones(spark, monkeypatch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = spark.read.parquet(os.path.join(folder, "documents.parquet")).limit(300).cache()
+    labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
+
+    def results():
+        return (sorted(language.identify(spark, table, language.fit(spark, table)).collect()),
+                sorted(toxicity.score(spark, table, toxicity.fit(spark, table, labels)).collect()))
+
+    sent = results()
+    monkeypatch.setattr(char_lm, "BROADCAST_GRAMS", 0)
+    for one, other in zip(sent, results()):
+        assert [r[0] for r in one] == [r[0] for r in other]
+        for a, b in zip(one, other):
+            assert list(a) == pytest.approx(list(b)) if not isinstance(a[1], str) else (
+                a[1] == b[1] and a[4] == b[4] and a[3] == pytest.approx(b[3]))
