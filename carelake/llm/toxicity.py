@@ -32,12 +32,14 @@ LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "
 IS_LEET = np.zeros(0x110000, bool)
 IS_LEET[[ord(x) for x in LEET]] = True
 
-# Single letters kept apart; then whole words.
-DISGUISED = re.compile(r"(?<!\w)\w(?:[ ._*\-]\w(?!\w)){2,}|\S+")
+# Single letters, or symbols for them, kept apart; then whole words.
+SEPARATORS = " ._*-"
+DISGUISED = re.compile(r"(?<!\w)[\w@$!|+€(](?:[ ._*\-][\w@$!|+€(](?!\w)){2,}|\S+")
 
 # Nats that the channel charges for replacing a symbol, dropping a character,
-# and keeping a symbol as a gap between words.
-REPLACE, DROP, GAP = 0.5, 2.0, 3.0
+# keeping a symbol as a gap between words, and joining two characters that are
+# kept apart like all others of their passage.
+REPLACE, DROP, GAP, JOIN = 0.5, 2.0, 3.0, 0.5
 
 FEATURE_ORDER = 5
 FEATURE_BITS = 12
@@ -50,7 +52,8 @@ SMOOTHING = 0.5
 
 def _disguises(text: str) -> np.ndarray:
     """Where a letter touches a symbol that can stand for one, comes three
-    times in a row, or stands alone like the next two letters do."""
+    times in a row, or stands alone like the next two do; there, symbols count
+    as letters."""
     points = code_points(f"  {text}  ")
     letter = char_classes()[points] == LETTER
     symbol = IS_LEET[points]
@@ -58,9 +61,10 @@ def _disguises(text: str) -> np.ndarray:
     found[1:] = letter[1:] & symbol[:-1]
     found[:-1] |= letter[:-1] & symbol[1:]
     found[2:] |= letter[2:] & (points[2:] == points[1:-1]) & (points[2:] == points[:-2])
-    alone = letter.copy()
-    alone[1:] &= ~letter[:-1]
-    alone[:-1] &= ~letter[1:]
+    sign = letter | symbol
+    alone = sign.copy()
+    alone[1:] &= ~sign[:-1]
+    alone[:-1] &= ~sign[1:]
     found[:-4] |= alone[:-4] & alone[2:-2] & alone[4:]
     return np.flatnonzero(found) - 2
 
@@ -101,11 +105,13 @@ class Restorer:
         label, mask = self.models.labels[0], (1 << GRAM_BITS * (char_lm.ORDER - 1)) - 1
         states = {0: (0.0, "")}
         before = ""
-        for char in passage + " ":
+        apart = len(passage) > 4 and all(x in SEPARATORS for x in passage[1::2])
+        for place, char in enumerate(passage + " "):
             edits = [(char, 0.0)] if char.isalpha() or char == " " else [(" ", GAP)]
             edits += [(letter, REPLACE) for letter in LEET.get(char, "")]
             if not char.isalpha() or char == before:
-                edits.append(("", DROP if char != before else 0.0))
+                price = JOIN if apart and place % 2 and place < len(passage) else DROP
+                edits.append(("", price if char != before else 0.0))
             before, following = char, {}
             for state, (cost, done) in states.items():
                 for letter, price in edits:

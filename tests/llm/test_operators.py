@@ -192,13 +192,14 @@ def test_disguised_words_are_restored_and_scored(spark):
             text[5] = text[20] = "blockhead"
         rows.append((i, " ".join(text)))
         labels.append((i, int(bad)))
-    odd = ["you bl0ckh3ad now", "you b l o c k h e a d now", "you bloooockhead now", "the or in", None, ""]
+    odd = ["you bl0ckh3ad now", "you b l o c k h e a d now", "you bloooockhead now", "the or in", None, "",
+           "you b l 0 ( k h 3 a d now", "you 8 1 0 ( k h 3 @ d now"]
     rows += [(1000 + i, t) for i, t in enumerate(odd)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     model = toxicity.fit(spark, table, spark.createDataFrame(labels, "doc_id long, toxic int"))
     found = {r.doc_id: r.predicted for r in toxicity.score(spark, table, model).collect()}
     assert [found[i] for i in range(600)] == [y for _, y in labels]
-    assert [found[1000 + i] for i in range(6)] == [1, 1, 1, 0, 0, 0]
+    assert [found[1000 + i] for i in range(8)] == [1, 1, 1, 0, 0, 0, 1, 1]
 
 
 def test_languages_of_held_out_documents(spark):
