@@ -4,6 +4,7 @@ Toxic documents and texts in no known language go, one document of each group
 of near duplicates stays, tidy text is repeated until it has its share of the
 tokens, and the result is encoded.  Each stage works on everything that the
 one before it kept, and its result is stored before the next one starts.
+Rows are told apart by a key of their own, as ids can be missing or repeated.
 """
 
 from __future__ import annotations
@@ -16,25 +17,41 @@ from carelake.llm.store import stored
 from carelake.sources.tables import read_table
 
 
+ROW = "row_key"
+
+
+def keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, stored so that it stays the same."""
+    if ROW in docs.columns:
+        return docs
+    return stored(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are more likely clean than toxic."""
+    docs = keyed(spark, docs)
     model = toxicity.fit(spark, docs, read_table(spark, sf_dir, "labels"))
-    toxic = toxicity.score(spark, docs, model).where("predicted = 1").select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    toxic = toxicity.score(spark, docs, model, id=ROW).where("predicted = 1").select(ROW)
+    return docs.join(toxic, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that read like one of the labelled languages."""
+    docs = keyed(spark, docs)
     known = language.fit(spark, docs)
-    unknown = language.identify(spark, docs, known).where("rejected").select("doc_id")
-    return docs.join(unknown, "doc_id", "left_anti").select(*docs.columns)
+    unknown = language.identify(spark, docs, known, id=ROW).where("rejected").select(ROW)
+    return docs.join(unknown, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    groups = simhash.group(spark, docs, words=simhash.SHINGLE_WORDS, max_bits=simhash.MAX_BITS)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id",
-                     "left_anti").select(*docs.columns)
+    docs = keyed(spark, docs)
+    # Ordered by id, rows without one last.
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    groups = simhash.group(spark, docs.select(place.alias("place"), "text"), id="place",
+                           words=simhash.SHINGLE_WORDS, max_bits=simhash.MAX_BITS)
+    copies = groups.where(F.col(f"place.{ROW}") != F.col(f"component_id.{ROW}")).select(f"place.{ROW}")
+    return docs.join(copies, ROW, "left_anti").select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from carelake.llm import (bpe, char_lm, chat, jobs, language, mixing, search, sharding, simhash, token_files,
                           toxicity, vectors)
 
@@ -260,3 +261,28 @@ def test_models_in_a_stored_table_score_like_broadcast_ones(spark, monkeypatch):
         for a, b in zip(one, other):
             assert list(a) == pytest.approx(list(b)) if not isinstance(a[1], str) else (
                 a[1] == b[1] and a[4] == b[4] and a[3] == pytest.approx(b[3]))
+
+
+def test_stages_tell_rows_with_repeated_or_no_ids_apart(spark, tmp_path):
+    # Made up for the test: copies under one id and under none, and ids shared by unlike texts.
+    same, other = "the cat sat on the mat and slept all day " * 5, "rain fell over the harbour until noon " * 5
+    toxic, foreign = "you blockhead go away you blockhead ", "日本語のテキストです" * 20
+    rows = [(1, same), (1, same), (None, same), (None, same), (2, other), (2, foreign), (None, foreign),
+            (3, toxic), (3, "boats left the quay before the storm " * 5), (None, toxic)]
+    columns = "doc_id long, text string, lang string"
+    clean = [(100 + i, f"the sea was calm and the boats came home {i} times") for i in range(60)]
+    bad = [(200 + i, f"you blockhead what a blockhead you are {i} times") for i in range(60)]
+    spark.createDataFrame([(i, int(i >= 200)) for i, _ in clean + bad], "doc_id long, toxic int").write.parquet(
+        str(tmp_path / "labels.parquet"))
+    lang = lambda text: None if text == foreign else "en"
+    docs = spark.createDataFrame([(i, t, lang(t)) for i, t in rows + clean + bad], columns)
+
+    def left(found):
+        return sorted(((r.doc_id, r.text) for r in found.collect() if (r.doc_id or 0) < 100), key=str)
+
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert left(kept) == sorted((x for x in rows if x[1] != toxic), key=str)
+    kept = corpus_pipeline.drop_unknown_languages(spark, kept, str(tmp_path))
+    assert left(kept) == sorted((x for x in rows if x[1] not in (toxic, foreign)), key=str)
+    kept = corpus_pipeline.drop_near_duplicates(spark, kept, str(tmp_path))
+    assert left(kept) == [(1, same), (2, other), rows[8]]
