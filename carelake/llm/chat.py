@@ -67,8 +67,9 @@ def maximal(spark: SparkSession, turns: DataFrame) -> DataFrame:
     # Copies first: one conversation for each last hash is left to compare.
     whole = last.groupBy("position", "h1", "h2").agg(F.min("conv_id").alias("conv_id"))
     length = last.select(F.col("conv_id").alias("c"), F.col("position").alias("length"))
-    inner = (hashed.join(whole.select("conv_id").alias("w"), "conv_id", "left_semi")
-             .join(length, (F.col("conv_id") == F.col("c")) & (F.col("position") < F.col("length")))
+    candidates = whole.select(F.col("conv_id").alias("w"))
+    inner = (hashed.join(candidates, F.col("conv_id").eqNullSafe(F.col("w")), "left_semi")
+             .join(length, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("position") < F.col("length")))
              .select("position", "h1", "h2").distinct())
     kept = whole.join(inner, ["position", "h1", "h2"], "left_anti").select(F.col("conv_id").alias("k"))
     return hashed.join(kept, F.col("conv_id").eqNullSafe(F.col("k")), "left_semi").drop("h1", "h2")

@@ -286,3 +286,11 @@ def test_stages_tell_rows_with_repeated_or_no_ids_apart(spark, tmp_path):
     assert left(kept) == sorted((x for x in rows if x[1] not in (toxic, foreign)), key=str)
     kept = corpus_pipeline.drop_near_duplicates(spark, kept, str(tmp_path))
     assert left(kept) == [(1, same), (2, other), rows[8]]
+
+
+def test_snapshots_of_a_conversation_without_id_go(spark):
+    # Made up for the test.
+    talk = [("user", "hello"), ("assistant", "hi"), ("user", "bye")]
+    rows = [(None, i, *x) for i, x in enumerate(talk)] + [(7, i, *x) for i, x in enumerate(talk[:2])]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert [r.conv_id for r in chat.maximal(spark, turns).collect()] == [None] * 3
