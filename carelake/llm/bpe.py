@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding of a corpus.
 
 Texts are cut into pre-tokens, and a pre-token's ids do not depend on where it
-stands, so every distinct one is encoded once.  Each task writes its documents
+stands, so every distinct one of a page is encoded once.  Each task writes its documents
 as pages: the distinct words of the page, and the documents as positions in
 that list.  The words of all pages meet by their hash to be encoded, their ids
 go back to the pages, and each document is put together again by position.
