@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import (bpe, chat, language, mixing, search, sharding, simhash, token_files,
+from carelake.llm import (bpe, chat, language, mixing, pii, search, sharding, simhash, token_files,
                           toxicity, vectors)
 from carelake.sources.tables import read_table
 
@@ -113,3 +113,18 @@ def training_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_transcripts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The conversations that are no snapshot of a longer one, rendered."""
     return chat.render(chat.maximal(spark, read_table(spark, tables_dir, "conversations")))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of each document, counted by kind and listed by position.
+
+    The counts and ``base_sha256`` cover the plain patterns; ``spans`` also
+    lists what checksums and context words add.
+    """
+    found = pii.find(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    base = F.filter("spans", lambda s: s.base)
+    count = lambda kind: F.size(F.filter("base", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.withColumn("base", base).select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(pii.listed(F.col("base")).cast("binary"), 256).alias("base_sha256"),
+        pii.listed(F.col("spans")).alias("spans"))
