@@ -162,9 +162,12 @@ FACILITY_KPIS = _with(MODEL) + """SELECT provider_name, ccn,
   sum(total_nurse_hours) AS total_nurse_hours
 FROM enriched GROUP BY provider_name, ccn"""
 
-MONTHLY_RATIO_TREND = _with(LATEST_STAFF, STD) + """SELECT year_month,
+MONTHLY_RATIO_TREND = _with(MODEL) + """SELECT year_month,
   avg(nurse_to_patient_ratio) AS avg_ratio
-FROM std GROUP BY year_month ORDER BY year_month ASC NULLS LAST"""
+FROM fact GROUP BY year_month ORDER BY year_month ASC NULLS LAST"""
+
+# The same trend without the roster, over each staffing row once.
+STAFFING_RATIO_TREND = MONTHLY_RATIO_TREND.replace("FROM fact", "FROM std")
 
 STATE_STAFFING_RANKING = _with(MODEL, FACT_WITH_STATE_CTE) + """SELECT facility_state,
   avg(nurse_to_patient_ratio) AS avg_ratio
@@ -474,6 +477,80 @@ SELECT name, poll_id, poll_time, version AS landed_version, previous_version,
   CAST(timezone('UTC', poll_time) AS DATE) AS load_date
 FROM steps WHERE version IS DISTINCT FROM previous_version"""
 
+# The header and the data lines of every recorded file version.
+SOURCE_CONTENT = """heads AS (
+  SELECT file_id, modified_time, min(row_number) AS header_row,
+    list_transform(arg_min(cells, row_number), lambda x: lower(x)) AS columns
+  FROM source_rows GROUP BY ALL),
+content AS (
+  SELECT h.*, r.row_number, r.cells FROM heads h
+  JOIN source_rows r USING (file_id, modified_time) WHERE r.row_number > h.header_row)"""
+
+# Each routed name's winning version at each poll that lists it.
+POLLED_VERSIONS = """polled AS (
+  SELECT l.name, l.poll_id, l.poll_time, l.modified_time, l.file_id, t.dataset, t.prefix
+  FROM source_listing l JOIN ingest_routes t ON l.name = t.name WHERE NOT l.trashed
+  QUALIFY row_number() OVER (PARTITION BY l.name, l.poll_id
+    ORDER BY l.modified_time DESC, l.file_id DESC) = 1),
+landed AS (
+  SELECT * FROM polled QUALIFY modified_time IS DISTINCT FROM
+    lag(modified_time) OVER (PARTITION BY name ORDER BY poll_time, poll_id))"""
+
+
+def _cell(column: str) -> str:
+    return f"cells[list_position(columns, '{column}')]"
+
+
+# The staffing fact over the content of the file versions in a CTE ``now``.
+FACT_OF_FILES = f"""staff AS (
+  SELECT {_cell('provnum')} AS provnum, {_cell('workdate')} AS workdate,
+    TRY_CAST({_cell('mdscensus')} AS BIGINT) AS mdscensus, TRY_CAST({_cell('hrs_rn')} AS DOUBLE) AS hrs_rn,
+    TRY_CAST({_cell('hrs_lpn')} AS DOUBLE) AS hrs_lpn, TRY_CAST({_cell('hrs_cna')} AS DOUBLE) AS hrs_cna
+  FROM content JOIN now USING (file_id, modified_time) WHERE dataset = 'staffing'),
+{STD_FROM.format(src="staff", name="std")},
+roster0 AS (
+  SELECT {_cell('cms certification number (ccn)')} AS key, {_cell('provider name')} AS provider_name,
+    {_cell('provider state')} AS facility_state, {_cell('number of certified beds')} AS certified_beds
+  FROM content JOIN now USING (file_id, modified_time) WHERE dataset = 'provider'),
+roster AS (
+  SELECT *, lpad(key, 6, '0') AS ccn, TRY_CAST(trim(certified_beds) AS DOUBLE) AS beds_value FROM roster0),
+{FACT}
+SELECT ccn, work_date, year_month, provider_name, facility_state, certified_beds, mds_census,
+  hrs_rn, hrs_lpn, hrs_cna, total_nurse_hours, nurse_to_patient_ratio, bed_utilization_rate FROM fact"""
+
+CAUGHT_UP_FACT = _with(SOURCE_CONTENT, POLLED_VERSIONS, """now AS (
+  SELECT * FROM landed QUALIFY row_number() OVER (
+    PARTITION BY name ORDER BY poll_time DESC, poll_id DESC) = 1)""", FACT_OF_FILES)
+
+# The fact from only those files that the run at the newest poll lands.
+FACT_OF_ONE_RUN = _with(SOURCE_CONTENT, POLLED_VERSIONS, f"""now AS (
+  SELECT p.* FROM polled p JOIN ({INCREMENTAL_INGEST_RUN}) r
+    ON p.name = r.name AND p.modified_time = r.listed_version AND r.status = 'landed'
+  QUALIFY row_number() OVER (PARTITION BY p.name ORDER BY p.poll_time DESC, p.poll_id DESC) = 1)""", FACT_OF_FILES)
+
+RAW_LOAD_CATALOG = _with(SOURCE_CONTENT, POLLED_VERSIONS) + f""", dated AS (
+  SELECT *, CASE WHEN regexp_full_match({_cell('workdate')}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+    THEN strftime(try_strptime({_cell('workdate')}, '%m/%d/%Y'), '%Y-%m') END AS month FROM content),
+sizes AS (
+  SELECT file_id, modified_time, any_value(columns) AS columns, count(*) AS data_rows,
+    coalesce(list_sort(list(DISTINCT month) FILTER (month IS NOT NULL)), []) AS months,
+    count(*) FILTER (month IS NULL) AS undated_rows
+  FROM dated GROUP BY ALL),
+entries AS (
+  SELECT *, CAST(timezone('UTC', poll_time) AS DATE) AS load_date
+  FROM landed JOIN sizes USING (file_id, modified_time)
+  QUALIFY row_number() OVER (PARTITION BY name, CAST(timezone('UTC', poll_time) AS DATE)
+    ORDER BY poll_time DESC, poll_id DESC) = 1),
+named AS (
+  SELECT *, list_filter(columns, lambda x: x IS NOT NULL) AS names FROM entries)
+SELECT name, load_date, dataset, prefix || 'load_date=' || load_date || '/' || name AS target_path,
+  modified_time AS landed_version,
+  list_filter(names, lambda x, i: list_position(names, x) = i) AS header, data_rows,
+  CASE WHEN dataset = 'staffing' THEN months ELSE [] END AS months,
+  CASE WHEN dataset = 'staffing' THEN undated_rows ELSE 0 END AS undated_rows,
+  load_date = max(load_date) OVER (PARTITION BY name) AS is_current
+FROM named"""
+
 INGEST_CHANGE_HISTORY = "WITH landings AS (" + LISTING_LANDINGS + """)
 SELECT r.name, count(l.name) AS landings, min(l.poll_time) AS first_landed_at,
   max(l.poll_time) AS last_landed_at,
@@ -672,6 +749,8 @@ BY_QUERY = {
     "run_summary": RUN_SUMMARY,
     "listing_stream_ingest": LISTING_LANDINGS,
     "ingest_change_history": INGEST_CHANGE_HISTORY,
+    "catch_up_ingest_and_refresh": CAUGHT_UP_FACT,
+    "raw_load_catalog": RAW_LOAD_CATALOG,
     "minimum_staffing_compliance": MINIMUM_STAFFING_COMPLIANCE,
     "staffing_by_ownership": STAFFING_BY_OWNERSHIP,
     "staffing_by_star_rating": STAFFING_BY_STAR_RATING,

@@ -25,7 +25,7 @@ from carelake.operators.model import (
     with_state,
 )
 from carelake.operators.standardize import STANDARDIZED_STAFFING_COLUMNS
-from carelake.plans import analytics, batch, ingest, reports, revisions
+from carelake.plans import analytics, batch, catalog, catchup, ingest, reports, revisions
 from carelake.plans.views import register_reporting_views as publish_views
 from carelake.session import fresh_dir
 from carelake.sources.tables import (
@@ -232,8 +232,8 @@ def facility_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_ratio_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean hours per resident by month, ascending."""
-    return reports.monthly_ratio_trend(_std(spark, tables_dir))
+    """Mean hours per resident over the fact's rows by month, ascending."""
+    return reports.monthly_ratio_trend(_fact(spark, tables_dir))
 
 
 def state_staffing_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -581,6 +581,27 @@ def ingest_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  read_table(spark, tables_dir, ROUTES))
 
 
+def catch_up_ingest_and_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The staffing fact after all recorded polls were caught up on, from an
+    empty raw zone on."""
+    paths = catchup.workspace(fresh_dir(spark, "catch-up"))
+    catchup.catch_up(spark, _listing(spark, tables_dir), read_table(spark, tables_dir, ROUTES),
+                     read_table(spark, tables_dir, SOURCE_LINES), paths)
+    return batch.read_fact(spark, batch.table_paths(paths["processed"])[batch.FACT_TABLE])
+
+
+def raw_load_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored catalogue of all files that landed over the recorded polls."""
+    routes = read_table(spark, tables_dir, ROUTES)
+    landings = ingest.landed_versions(_listing(spark, tables_dir), routes,
+                                      spark.createDataFrame([], ingest.CHECKPOINT_SCHEMA))
+    described = catalog.describe(landings, routes, read_table(spark, tables_dir, SOURCE_LINES))
+    written = catalog.add(spark, catalog.last_of_day(described.where("data_rows > 0")), fresh_dir(spark, "catalog"))
+    return catalog.current(catalog.read_version(spark, written)).select(
+        "name", "load_date", "dataset", "target_path", "landed_version", catalog.header().alias("header"),
+        "data_rows", "months", "undated_rows", "is_current")
+
+
 # -------------------------------------------------------- changes over time --
 
 def _roster_versions(spark, d):

@@ -15,6 +15,9 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from carelake.functions.columns import NUMBER_SHAPE
 
 # Declared types of the staffing columns; other columns stay text.
 STAFFING_TYPES = {"mdscensus": "bigint"} | {
@@ -114,6 +117,30 @@ def _read_text(spark: SparkSession, paths, types, options) -> DataFrame:
     return out
 
 
+def read_columns(spark: SparkSession, folders: dict[tuple, list[str]],
+                 types: dict[str, str] | None = None) -> DataFrame:
+    """Rows of landed files whose columns are known, by columns in file order.
+
+    No file is opened to plan.  Unnamed columns and repetitions of a name are
+    left out, columns that some files lack are NULL there, and text that is no
+    number is NULL in the columns declared in ``types``.
+    """
+    groups = []
+    for columns, paths in sorted(folders.items(), key=lambda x: x[1]):
+        wanted = [c for c in dict.fromkeys(columns) if c is not None]
+        places = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(columns))])
+        rows = (spark.read.options(**CSV_READ_OPTIONS | {"enforceSchema": "true"}).schema(places)
+                .csv(sorted(map(escape_glob, paths))))
+        groups.append(_tagged(rows).select(*[F.col(f"c{columns.index(c)}").alias(c) for c in wanted],
+                                           "load_date", "source_file"))
+    out = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
+    for name, kind in (types or {}).items():
+        if name in out.columns:
+            text = F.trim(F.col(name))
+            out = out.withColumn(name, F.when(text.rlike(NUMBER_SHAPE), text.try_cast(kind)))
+    return out
+
+
 def _decoded(text):
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 

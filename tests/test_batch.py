@@ -158,13 +158,6 @@ def test_reports_from_processed_tables_equal_reports_from_landed(spark, odd, tmp
     staffing, roster, quality = _raw(spark, odd)
     root = str(tmp_path / "p")
     batch.run_batch_refresh(spark, staffing, roster, quality, root)
-    from carelake.plans import reports
     from tests.compare import assert_same_frames
     for name, df in reports_from_processed(spark, root).items():
-        if name == "monthly_ratio_trend":
-            # Over the fact, a repeated roster key repeats its facility's
-            # rows; the published trend averages staffing rows instead.
-            want = reports.monthly_ratio_trend(batch.staffing_fact(staffing, roster))
-        else:
-            want = getattr(jobs, name)(spark, odd)
-        assert_same_frames(df, want)
+        assert_same_frames(df, getattr(jobs, name)(spark, odd))
