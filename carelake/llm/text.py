@@ -3,31 +3,32 @@
 from __future__ import annotations
 
 import functools
-import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
+import tiktoken
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 
-# Code points with the Unicode property White_Space.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-               0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-
 GRAM_BITS = 15
 
+# Letters below DIRECT are numbered by their code point.  The others take two
+# numbers, one for the code point's upper bits and one for its lower ten, from
+# ranges of their own, so no two letters are alike.
+DIRECT = 0x7700
+LOWER = DIRECT + (0x110000 >> 10)
+
 
 @functools.cache
 def char_classes() -> np.ndarray:
-    """The class of every code point, from its Unicode general category."""
+    """The class of every code point, as the tokenizer library's patterns see it."""
+    single = {bytes([i]): i for i in range(256)}
+    points = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
     classes = np.full(0x110000, OTHER, np.uint8)
-    for point in range(0x110000):
-        category = unicodedata.category(chr(point))
-        if category[0] == "L":
-            classes[point] = LETTER
-        elif category[0] == "N":
-            classes[point] = NUMBER
-    classes[WHITE_SPACE] = SPACE
+    for kind, pattern in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        # What the pattern does not match is left out of the encoding.
+        matches = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+        classes[code_points(bytes(matches.encode_ordinary(points)).decode())] = kind
     return classes
 
 
@@ -35,19 +36,26 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def letter_units(points: np.ndarray) -> np.ndarray:
+    """The numbers that stand for letters, given as code points; 0 is a gap."""
+    points = points.astype(np.int64)
+    wide = points >= DIRECT
+    units = np.repeat(np.where(wide, DIRECT + (points >> 10), points), 1 + wide)
+    units[(np.cumsum(1 + wide) - 1)[wide]] = LOWER + (points[wide] & 1023)
+    return units
+
+
 def letter_stream(text: str | None) -> np.ndarray:
     """Lower-case letters as small integers, with 0 for each gap between words.
 
-    Starts and ends with a gap.  Letters keep their lowest 15 bits, so all
-    alphabets stay apart and only some rare ideographs share a number.
+    Starts and ends with a gap.
     """
     points = code_points(f" {(text or '').lower()} ")
     is_letter = char_classes()[points] == LETTER
-    stream = np.where(is_letter, np.maximum(points & ((1 << GRAM_BITS) - 1), 1), 0)
     keep = is_letter.copy()
     keep[0] = True
     keep[1:] |= is_letter[:-1]
-    return stream[keep].astype(np.int64)
+    return letter_units(np.where(is_letter, points, 0)[keep])
 
 
 def grams(stream: np.ndarray, order: int) -> np.ndarray:

@@ -4,17 +4,20 @@ A noisy channel is assumed to have turned plain words into leetspeak
 ("1d10t"), spaced-out letters ("i d i o t") or stretched ones ("idiooot").
 Every such passage becomes a lattice of possible plain letters, and a Viterbi
 search picks the reading that a character model of the whole corpus finds most
-likely.  The restored text is scored by its letter 5-grams: each has a log-odds
-weight learned from labelled documents, and the strongest few give a
-document's evidence, which a logistic curve turns into a probability.
+likely.  The restored text is scored by its words: each has a log-odds weight
+learned from labelled documents, lowered by its uncertainty, and the strongest
+few give a document's evidence, which a logistic curve turns into a
+probability.  Words are runs of letters, so in scripts without blanks only
+whole phrases can be learned.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from carelake.llm import char_lm
 from carelake.llm.store import stored
-from carelake.llm.text import GRAM_BITS, LETTER, char_classes, code_points, letter_stream
+from carelake.llm.text import GRAM_BITS, LETTER, char_classes, code_points, letter_units
 
 # Letters that a symbol or digit can stand for.
 LEET = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t",
@@ -41,10 +44,9 @@ DISGUISED = re.compile(r"(?<!\w)[\w@$!|+€(](?:[ ._*\-][\w@$!|+€(](?!\w)){2,}
 # kept apart like all others of their passage.
 REPLACE, DROP, GAP, JOIN = 0.5, 2.0, 3.0, 0.5
 
-FEATURE_ORDER = 5
-FEATURE_BITS = 12
-FEATURES = 4_194_301       # a prime; bounds the weight table
+WORD = re.compile(r"[^\W\d_]+")
 STRONGEST = 3
+MARGIN = 1.5               # standard errors by which a weight is lowered
 MAX_LABELLED = 50_000      # labelled documents that the weights are learned from
 CALIBRATION_SHARE = 5      # one in so many of them fits the logistic curve instead
 SMOOTHING = 0.5
@@ -69,6 +71,11 @@ def _disguises(text: str) -> np.ndarray:
     return np.flatnonzero(found) - 2
 
 
+@functools.lru_cache(maxsize=1 << 12)
+def _units(letter: str) -> tuple[int, ...]:
+    return (0,) if letter == " " else tuple(letter_units(code_points(letter)).tolist())
+
+
 class Restorer:
     """Replaces disguised passages by their most likely plain reading."""
 
@@ -99,11 +106,12 @@ class Restorer:
         return functools.lru_cache(maxsize=1 << 16)(self._decode)
 
     def _decode(self, passage: str) -> str:
-        """Viterbi over the last letters kept: state -> (cost, output)."""
+        """Viterbi over the last letters kept: state -> (cost, letters so far),
+        the letters as links to the ones before, which readings share."""
         if not self.models.labels:
             return passage
         label, mask = self.models.labels[0], (1 << GRAM_BITS * (char_lm.ORDER - 1)) - 1
-        states = {0: (0.0, "")}
+        states = {0: (0.0, None)}
         before = ""
         apart = len(passage) > 4 and all(x in SEPARATORS for x in passage[1::2])
         for place, char in enumerate(passage + " "):
@@ -115,18 +123,22 @@ class Restorer:
             before, following = char, {}
             for state, (cost, done) in states.items():
                 for letter, price in edits:
-                    if not letter:
-                        after, total = state, cost + price
-                    elif letter == " " and not state & ((1 << GRAM_BITS) - 1):
-                        after, total = state, cost + price      # gaps do not add up
-                    else:
-                        code = 0 if letter == " " else max(ord(letter) & (1 << GRAM_BITS) - 1, 1)
-                        gram = state << GRAM_BITS | code
-                        after, total = gram & mask, cost + price + self.models.cost(label, gram)
+                    after, total, link = state, cost + price, done
+                    if letter and (letter != " " or state & ((1 << GRAM_BITS) - 1)):
+                        for unit in _units(letter):
+                            gram = after << GRAM_BITS | unit
+                            after, total = gram & mask, total + self.models.cost(label, gram)
+                        link = done, letter
+                    elif letter:
+                        link = done, letter         # gaps do not add up
                     if after not in following or total < following[after][0]:
-                        following[after] = total, done + letter
+                        following[after] = total, link
             states = following
-        return min(states.values())[1].strip()
+        link, letters = min(states.values(), key=lambda x: x[0])[1], []
+        while link:
+            link, letter = link
+            letters.append(letter)
+        return "".join(reversed(letters)).strip()
 
     def __getstate__(self):
         return {"models": self.models}
@@ -154,59 +166,33 @@ def _grams(texts: list[str | None]) -> np.ndarray:
     return np.array(sorted(asked.grams), np.int64)
 
 
-def features(text: str) -> np.ndarray:
-    """Slots of the letter 5-grams that touch at most the gaps beside a word."""
-    stream = letter_stream(text)
-    stream = np.where(stream > 0, stream % ((1 << FEATURE_BITS) - 1) + 1, 0)
-    n = len(stream) - FEATURE_ORDER + 1
-    if n <= 0:
-        return np.zeros(0, np.int64)
-    packed, whole = stream[:n].copy(), np.ones(n, bool)
-    for i in range(1, FEATURE_ORDER):
-        packed <<= FEATURE_BITS
-        packed |= stream[i:n + i]
-        if i < FEATURE_ORDER - 1:
-            whole &= stream[i:n + i] > 0
-    return packed[whole] % FEATURES
-
-
 @dataclass
 class ToxicityModel:
-    """Sparse positive weights by feature slot, and the curve over evidence."""
+    """Positive weights of words, and the curve over evidence."""
 
     restorer: Restorer
-    slots: np.ndarray
-    weights: np.ndarray
+    weights: dict[str, float]
     slope: float = 0.0
     offset: float = -10.0
-    _dense: np.ndarray | None = field(default=None, repr=False)
 
     def evidence(self, text: str | None) -> float:
-        """Mean weight of the strongest distinct features; absent ones count 0."""
-        if self._dense is None:
-            self._dense = np.zeros(FEATURES, np.float32)
-            self._dense[self.slots] = self.weights
-        found = features(self.restorer.restore((text or "").lower()))
-        found = np.unique(found[self._dense[found] > 0])
-        return float(np.sort(self._dense[found])[-STRONGEST:].sum()) / STRONGEST
+        """Mean weight of the strongest distinct words; absent ones count 0."""
+        found = self.weights.keys() & set(WORD.findall(self.restorer.restore((text or "").lower())))
+        return sum(sorted(map(self.weights.get, found))[-STRONGEST:]) / STRONGEST
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.offset, -30, 30)))
 
-    def __getstate__(self):
-        return {**self.__dict__, "_dense": None}
-
 
-def _feature_counts(restorer: Restorer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _word_counts(restorer: Restorer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a batch each word occurs, by label."""
     for batch in batches:
-        found = {0: [np.zeros(0, np.int64)], 1: [np.zeros(0, np.int64)]}
-        for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-            found[label].append(np.unique(features(restorer.restore(text.lower()))))
-        for label, slots in found.items():
-            counts = pa.array(np.concatenate(slots)).value_counts()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([label] * len(counts), pa.int32()), counts.field("values"),
-                 counts.field("counts")], ["label", "slot", "n"])
+        found = Counter((label, word) for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist())
+                        for word in set(WORD.findall(restorer.restore(text.lower()))))
+        labels, words = zip(*found) if found else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(labels, pa.int32()), pa.array(words, pa.string()), pa.array(list(found.values()), pa.int64())],
+            ["label", "word", "n"])
 
 
 def _evidence(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +204,7 @@ def _evidence(model: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 def _apply(rows: DataFrame, model: ToxicityModel, run, schema: str) -> DataFrame:
     """``run`` with the model on all rows, wherever its spelling model is kept."""
-    rest = replace(model, restorer=None, _dense=None)
+    rest = replace(model, restorer=None)
     return char_lm.apply(rows, model.restorer.models, lambda models: replace(rest, restorer=Restorer(models)),
                          run, _grams, schema)
 
@@ -255,20 +241,19 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, id: str = "doc_
             .withColumn("hash", F.xxhash64("text")).dropDuplicates(["hash"]))
     calibration = F.pmod("hash", F.lit(CALIBRATION_SHARE)) == 0
     counts = (char_lm.apply(rows.where(~calibration).select("text", "label"), restorer.models, Restorer,
-                            _feature_counts, _grams, "label int, slot long, n long")
-              .groupBy("slot").agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
+                            _word_counts, _grams, "label int, word string, n long")
+              .groupBy("word").agg(F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("toxic"),
                                    F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("clean"))
               .where("toxic > 0").toArrow().to_pandas())
     sizes = rows.where(~calibration).groupBy("label").count().toPandas().set_index("label")["count"]
     toxic, clean = float(sizes.get(1, 0)), float(sizes.get(0, 0))
     if not toxic or not clean:
-        return ToxicityModel(restorer, np.zeros(0, np.int64), np.zeros(0, np.float32))
+        return ToxicityModel(restorer, {})
     share = toxic / (toxic + clean)
     weights = (np.log((counts["toxic"] + SMOOTHING * share) / (toxic + SMOOTHING))
-               - np.log((counts["clean"] + SMOOTHING * (1 - share)) / (clean + SMOOTHING)))
-    kept = (weights > 0).to_numpy()
-    model = ToxicityModel(restorer, counts["slot"].to_numpy()[kept],
-                          weights.to_numpy()[kept].astype(np.float32))
+               - np.log((counts["clean"] + SMOOTHING * (1 - share)) / (clean + SMOOTHING))
+               - MARGIN * np.sqrt(1 / (counts["toxic"] + SMOOTHING) + 1 / (counts["clean"] + SMOOTHING)))
+    model = ToxicityModel(restorer, {word: x for word, x in zip(counts["word"], weights) if x > 0})
     held = (_apply(rows.where(calibration).select("id", "text"), model, _evidence,
                    f"id {docs.schema[id].dataType.simpleString()}, evidence double")
             .join(F.broadcast(picked), "id").select("evidence", "label").toPandas())

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+import time
+import unicodedata
 
 import numpy as np
 import pytest
@@ -16,7 +18,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 import corpus_pipeline
-from carelake.llm import (bpe, char_lm, chat, jobs, language, mixing, search, sharding, simhash, token_files,
+from carelake.llm import (bpe, char_lm, chat, jobs, language, mixing, search, sharding, simhash, text, token_files,
                           toxicity, vectors)
 
 TEXTS = [None, "", " ", "\n\n", "Don't stop, it's  fine!\n", "l'été ' s's 'll 3½ x", "same text here",
@@ -234,7 +236,7 @@ def test_text_in_no_learned_language_is_rejected(spark):
 def test_letter_models_keep_every_gram_apart(spark):
     # Made up for the test: a large vocabulary of ideographs beside a little English.
     rng = np.random.default_rng(1)
-    rows = [("zh", "".join(map(chr, rng.integers(0x4E00, 0x8000, 100_000)))) for _ in range(15)]
+    rows = [("zh", "".join(map(chr, rng.integers(0x4E00, 0xA000, 100_000)))) for _ in range(12)]
     rows += [("en", "the cat sat on the mat and the dog sat on the cat")] * 3
     models = char_lm.fit(char_lm.count_grams(spark.createDataFrame(rows, "lang string, text string"),
                                              label="lang"))
@@ -269,13 +271,14 @@ def test_stages_tell_rows_with_repeated_or_no_ids_apart(spark, tmp_path):
     toxic, foreign = "you blockhead go away you blockhead ", "日本語のテキストです" * 20
     rows = [(1, same), (1, same), (None, same), (None, same), (2, other), (2, foreign), (None, foreign),
             (3, toxic), (3, "boats left the quay before the storm " * 5), (None, toxic)]
-    columns = "doc_id long, text string, lang string"
+    # The inputs' own row_key is the same everywhere and must not count.
+    columns = "doc_id long, text string, lang string, row_key int"
     clean = [(100 + i, f"the sea was calm and the boats came home {i} times") for i in range(60)]
     bad = [(200 + i, f"you blockhead what a blockhead you are {i} times") for i in range(60)]
     spark.createDataFrame([(i, int(i >= 200)) for i, _ in clean + bad], "doc_id long, toxic int").write.parquet(
         str(tmp_path / "labels.parquet"))
     lang = lambda text: None if text == foreign else "en"
-    docs = spark.createDataFrame([(i, t, lang(t)) for i, t in rows + clean + bad], columns)
+    docs = spark.createDataFrame([(i, t, lang(t), 7) for i, t in rows + clean + bad], columns)
 
     def left(found):
         return sorted(((r.doc_id, r.text) for r in found.collect() if (r.doc_id or 0) < 100), key=str)
@@ -286,6 +289,7 @@ def test_stages_tell_rows_with_repeated_or_no_ids_apart(spark, tmp_path):
     assert left(kept) == sorted((x for x in rows if x[1] not in (toxic, foreign)), key=str)
     kept = corpus_pipeline.drop_near_duplicates(spark, kept, str(tmp_path))
     assert left(kept) == [(1, same), (2, other), rows[8]]
+    assert {r.row_key for r in kept.collect()} == {7}
 
 
 def test_snapshots_of_a_conversation_without_id_go(spark):
@@ -294,3 +298,38 @@ def test_snapshots_of_a_conversation_without_id_go(spark):
     rows = [(None, i, *x) for i, x in enumerate(talk)] + [(7, i, *x) for i, x in enumerate(talk[:2])]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
     assert [r.conv_id for r in chat.maximal(spark, turns).collect()] == [None] * 3
+
+
+def test_every_letter_has_its_own_number_and_splits_like_tiktoken(ranks):
+    classes = text.char_classes()
+    letters = np.flatnonzero(classes == text.LETTER)
+    units = {tuple(text.letter_units(letters[i: i + 1]).tolist()) for i in range(len(letters))}
+    assert len(units) == len(letters) and max(map(max, units)) < char_lm.ALPHABET
+    whole = tiktoken.Encoding("test", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = bpe.WordEncoder(ranks)
+    # Letters and numbers that older character tables lack, and some of all others.
+    newer = [p for p in np.flatnonzero(classes < 2).tolist() if unicodedata.category(chr(p)) == "Cn"][::7]
+    for point in newer + random.Random(4).sample([*range(0xD800), *range(0xE000, 0x110000)], 2000):
+        passage = f"x{chr(point)}'s {chr(point)} 1"
+        assert [i for w in bpe.words(passage).to_pylist() for i in encoder.encode(w)] == whole.encode_ordinary(passage)
+
+
+def test_a_million_characters_without_a_blank_are_restored_in_linear_time():
+    def seconds(n):
+        restorer = toxicity.Restorer(char_lm.CharModels({"": {}}))
+        start = time.process_time()
+        restorer.restore("a1b" * n)
+        return time.process_time() - start
+
+    seconds(1000)
+    assert seconds(80_000) < 12 * max(seconds(10_000), 0.05)
+
+
+def test_toxic_documents_are_found_in_every_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    found = jobs.toxicity_scores(spark, folder).where("held_out").join(
+        spark.read.parquet(os.path.join(folder, "labels.parquet")), "doc_id").join(
+        spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang"), "doc_id").toPandas()
+    toxic, clean = found[found.toxic == 1], found[found.toxic == 0]
+    assert toxic.predicted.mean() >= 0.85
+    assert clean.predicted.mean() <= 0.01
