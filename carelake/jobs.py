@@ -25,7 +25,7 @@ from carelake.operators.model import (
     with_state,
 )
 from carelake.operators.standardize import STANDARDIZED_STAFFING_COLUMNS
-from carelake.plans import analytics, batch, catalog, catchup, ingest, reports, revisions
+from carelake.plans import analytics, batch, catalog, catchup, ingest, publish, reports, revisions
 from carelake.plans.views import register_reporting_views as publish_views
 from carelake.session import fresh_dir
 from carelake.sources.tables import (
@@ -196,6 +196,20 @@ def fact_month_refresh(spark: SparkSession, tables_dir: str, cutoff=None) -> Dat
     return batch.month_row_counts(spark, path, months)
 
 
+def versioned_refresh_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the processed tables as of every landing day and list the
+    versions with their row counts."""
+    inputs = [read_table(spark, tables_dir, t) for t in (STAFFING, ROSTER, QUALITY)]
+    root = fresh_dir(spark, "published")
+    days = sorted({r[0] for x in inputs for r in x.select("load_date").distinct().collect()})
+    for day in days:
+        publish.publish(spark, *inputs, root, day)
+    rows = [(v["version_date"], v["fact_rows"], v["facility_rows"], v["quality_rows"], v["version_date"] == days[-1])
+            for v in publish.versions(spark, root)]
+    return spark.createDataFrame(rows, "version_date date, fact_rows bigint, facility_rows bigint, "
+                                       "quality_rows bigint, is_current boolean")
+
+
 # ------------------------------------------------------------ model views --
 
 def staffing_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
