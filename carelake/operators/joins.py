@@ -14,6 +14,11 @@ BROADCAST_ROW_LIMIT = 2_000_000
 # Upper bound on the estimated size of a broadcast side, which every
 # executor receives.
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Rows of one key that a shuffle join may send to one task; keys with more are
+# cut into shares.
+SHARE_ROWS = 1_000_000
+# Shares of the rows without a key, which match nothing wherever they go.
+NULL_SHARES = 1 << 16
 
 # Estimated bytes per value, by type, for sizing a broadcast side.
 _VALUE_BYTES = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4,
@@ -53,11 +58,13 @@ def checked(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
     established (for example the row count of the table it was derived
     from); it saves counting again.
     """
+    return F.broadcast(small) if _fits(small, limit, known_rows) else small
+
+
+def _fits(small: DataFrame, limit: int, known_rows: int | None) -> bool:
     if known_rows is not None:
-        fits = known_rows <= row_limit(small, limit)
-    else:
-        fits = fits_broadcast(small, limit)
-    return F.broadcast(small) if fits else small
+        return known_rows <= row_limit(small, limit)
+    return fits_broadcast(small, limit)
 
 
 def join_checked(big: DataFrame, small: DataFrame, on, how: str = "left",
@@ -67,6 +74,42 @@ def join_checked(big: DataFrame, small: DataFrame, on, how: str = "left",
     return big.join(checked(small, limit, known_rows), on, how)
 
 
+def _unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until no frame has such a column."""
+    taken = {c.lower() for df in frames for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def join_spread(big: DataFrame, small: DataFrame, key: str, how: str = "left",
+                limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None,
+                share_rows: int = SHARE_ROWS) -> DataFrame:
+    """Join on one key column of which a few values may hold most of ``big``.
+
+    A ``small`` within the broadcast bounds is broadcast.  Otherwise the rows
+    of each key are counted first, and keys with more than ``share_rows`` are
+    cut into shares that go to different tasks, each with its own copy of the
+    key's rows of ``small``.  A row's share follows from a hash of its values,
+    so a task that runs again sends it to the same place; only exact repeats
+    of one row stay together.
+    """
+    if how not in ("left", "inner"):
+        raise ValueError(f"a spread join is left or inner, not {how}")
+    if _fits(small, limit, known_rows):
+        return big.join(F.broadcast(small), key, how)
+    shares, share = _unused_name("shares", big, small), _unused_name("share", big, small)
+    heavy = (big.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(shares))
+             .where(F.col(shares) > share_rows)
+             .withColumn(shares, F.ceil(F.col(shares) / share_rows)).checkpoint())
+    values = [F.col(f"`{f.name}`") for f in big.schema.fields if not isinstance(f.dataType, T.MapType)]
+    count = F.when(F.col(key).isNull(), NULL_SHARES).otherwise(F.coalesce(shares, F.lit(1)))
+    left = join_checked(big, heavy, key).withColumn(share, F.pmod(F.xxhash64(*values), count)).drop(shares)
+    every = F.sequence(F.lit(0).cast("bigint"), F.coalesce(shares, F.lit(1)) - 1)
+    right = join_checked(small, heavy, key).withColumn(share, F.explode(every)).drop(shares)
+    return left.join(right, [key, share], how).drop(share)
+
+
 def semi_join_checked(big: DataFrame, small: DataFrame, on,
                       limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """Keep rows of ``big`` that have a match in ``small`` (columns unchanged)."""

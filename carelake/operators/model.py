@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import null_last_key, ratio_when_positive
-from carelake.operators.joins import join_checked
+from carelake.operators.joins import join_checked, join_spread
 from carelake.operators.standardize import ROSTER_ATTRIBUTES
 
 FACT_COLUMNS = (
@@ -30,12 +30,13 @@ def build_fact(staffing: DataFrame, roster: DataFrame,
     NULL keys never match.  ``bed_utilization_rate`` is census / beds when the
     beds text is a number above zero (not capped), and an all-NULL double when
     the roster has no beds column.  The roster side is one row per facility
-    and is broadcast after a size check.
+    and is broadcast after a size check; beyond the bound, facilities with
+    very many rows are spread over tasks.
     """
     attrs = _present_attributes(roster)
     side_cols = ["ccn", *attrs] + (["beds_value"] if "beds_value" in roster.columns else [])
     side = roster.filter(F.col("ccn").isNotNull()).select(*side_cols)
-    fact = join_checked(staffing, side, "ccn", "left", known_rows=roster_rows)
+    fact = join_spread(staffing, side, "ccn", known_rows=roster_rows)
     if "beds_value" in side_cols:
         util = ratio_when_positive("mds_census", "beds_value")
     else:
@@ -77,7 +78,7 @@ def enrich(fact: DataFrame, dimension_attrs: DataFrame,
     """Fact rows with facility attributes taken from the dimension (NULL for a
     NULL or unknown key), in the fact's column order."""
     measures = fact.drop(*[c for c in ROSTER_ATTRIBUTES if c in fact.columns])
-    joined = join_checked(measures, dimension_attrs, "ccn", "left", known_rows=attrs_rows)
+    joined = join_spread(measures, dimension_attrs, "ccn", known_rows=attrs_rows)
     for name in ROSTER_ATTRIBUTES:
         if name not in joined.columns:
             joined = joined.withColumn(name, F.lit(None).cast(ATTRIBUTE_TYPES[name]))
@@ -92,7 +93,7 @@ def with_state(fact: DataFrame, dimension_attrs: DataFrame,
         "ccn", "year_month", "nurse_to_patient_ratio")
     state = dimension_attrs.select(
         "ccn", *(["facility_state"] if "facility_state" in dimension_attrs.columns else []))
-    joined = join_checked(keyed, state, "ccn", "left", known_rows=attrs_rows)
+    joined = join_spread(keyed, state, "ccn", known_rows=attrs_rows)
     if "facility_state" not in joined.columns:
         joined = joined.withColumn("facility_state", F.lit(None).cast("string"))
     return joined.select("ccn", "year_month", "facility_state", "nurse_to_patient_ratio")

@@ -59,20 +59,23 @@ def staffing_fact(staffing_raw: DataFrame, roster_raw: DataFrame) -> DataFrame:
     return build_fact(staffing, standardize_provider(roster_rows), n)
 
 
-def write_fact(fact: DataFrame, path: str, rebalance: bool = False) -> None:
-    """Replace the whole fact, one folder per month.
-
-    Static overwrite removes months absent from the new fact.  Staffing files
-    are quarterly, so each scan split already holds a few months and the
-    writer (which sorts each task's rows by month) makes a few files per
-    task without a shuffle.  ``rebalance=True`` adds a rebalance on the month
-    so adaptive execution cuts each month into evenly sized files, at the
-    cost of shuffling the fact; use it when the fact comes out of a shuffle
-    join, whose tasks hold every month.
+def by_month_and_facility(fact: DataFrame) -> DataFrame:
+    """The fact in ranges of month, facility and day, one for each task.
+
+    Each written file then holds a narrow range of one month's facilities, so
+    a report on one facility skips nearly all files by their statistics.  The
+    day in the range cuts a facility that fills many files by itself.
+    """
+    order = ["year_month", "ccn", "work_date"]
+    return fact.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def write_fact(fact: DataFrame, path: str) -> None:
+    """Replace the whole fact, one folder per month, clustered by facility.
+
+    Static overwrite removes months absent from the new fact.
     """
-    if rebalance:
-        fact = fact.hint("rebalance", "year_month")
-    (fact.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (by_month_and_facility(fact).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("year_month").parquet(path))
 
 
@@ -162,7 +165,7 @@ def refresh_months(spark: SparkSession, staffing_raw: DataFrame, roster_raw: Dat
     view = f"{table}_rows"
     try:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        fresh.select(*[f.name for f in FACT_SCHEMA.fields]).createOrReplaceTempView(view)
+        by_month_and_facility(fresh).select(*[f.name for f in FACT_SCHEMA.fields]).createOrReplaceTempView(view)
         if present:
             spark.conf.set(mode_key, "dynamic")
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year_month) SELECT * FROM {view}")

@@ -161,3 +161,27 @@ def test_reports_from_processed_tables_equal_reports_from_landed(spark, odd, tmp
     from tests.compare import assert_same_frames
     for name, df in reports_from_processed(spark, root).items():
         assert_same_frames(df, getattr(jobs, name)(spark, odd))
+
+
+def test_reading_one_facility_skips_most_files(spark, sf001, tmp_path):
+    """Each file of a month holds a narrow range of facilities."""
+    import pyarrow.parquet as pq
+
+    path = str(tmp_path / "fact")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        fact = batch.staffing_fact(read_table(spark, sf001, "staff_daily"),
+                                   read_table(spark, sf001, "provider_roster")).where("year_month = '2024-02'")
+        batch.write_fact(fact, path)
+    finally:
+        spark.conf.set(setting, before)
+    ranges = []
+    for file in (tmp_path / "fact" / "year_month=2024-02").glob("*.parquet"):
+        keys = pq.read_table(file, partitioning=None)["ccn"].drop_null().to_pylist()
+        assert keys == sorted(keys)
+        ranges.append((keys[0], keys[-1]))
+    assert len(ranges) > 3
+    ranges.sort()
+    assert all(last <= first for (_, last), (first, _) in zip(ranges, ranges[1:]))
