@@ -466,13 +466,14 @@ def raw_staffing_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _apply_loads(loads: DataFrame, merge, path: str) -> None:
-    """Merge the loads into a stored table, one at a time in date order."""
-    for row in loads.select("load_date").distinct().orderBy("load_date").collect():
-        merge(loads.sparkSession, path, loads.filter(F.col("load_date") == F.lit(row[0])))
+    """Start a stored table from all earlier loads, then merge the newest."""
+    newest = F.lit(loads.agg(F.max("load_date")).head()[0])
+    merge(loads.sparkSession, path, loads.filter(F.col("load_date") < newest))
+    merge(loads.sparkSession, path, loads.filter(F.col("load_date") == newest))
 
 
 def provider_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored current roster after every load was merged into it."""
+    """The stored current roster, with the newest load merged into the earlier ones."""
     path = fresh_dir(spark, "roster-snapshot")
     _apply_loads(stdz.standardize_provider(_roster_raw(spark, tables_dir)),
                  history.upsert_snapshot_into, path)
@@ -480,7 +481,7 @@ def provider_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def provider_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored roster history after every load was merged into it."""
+    """The stored roster history, with the newest load merged into the earlier ones."""
     path = fresh_dir(spark, "roster-history")
     _apply_loads(stdz.standardize_provider(_roster_raw(spark, tables_dir)),
                  history.merge_roster_load_into, path)
@@ -488,7 +489,7 @@ def provider_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staffing_corrections_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored keyed staffing table after every load was merged into it."""
+    """The stored keyed staffing table, with the newest load merged into the earlier ones."""
     path = fresh_dir(spark, "keyed-staffing")
     _apply_loads(_staffing_raw(spark, tables_dir), history.merge_staffing_load_into, path)
     return history.read_keyed_staffing(spark, path)

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from carelake.functions.columns import (
     census_default,
     facility_key,
-    month_bucket,
     null_last_key,
     strict_work_date,
     total_nurse_hours,
 )
-from carelake.sources.fs import newest_version, next_version, path_exists
+from carelake.sources.fs import committed_subdirs, newest_version, next_version, subdirs
 
 SNAPSHOT_COLUMNS = ("ccn", "provider_name", "facility_state", "certified_beds", "load_date")
 HISTORY_ATTRIBUTES = ("provider_name", "facility_state", "certified_beds", "ownership_type")
@@ -101,21 +100,17 @@ def roster_history(roster_std: DataFrame) -> DataFrame:
     ``is_current`` marks the open version of a facility in the greatest load.
     The window is per facility over one row per load.
     """
-    per_load = _per_load_rows(roster_std)
-    newest = per_load.agg(F.max("load_date")).head()[0]
+    newest = roster_std.where("ccn is not null").agg(F.max("load_date")).head()[0]
     w = Window.partitionBy("ccn").orderBy("load_date")
     same = F.lit(True)
     for a in HISTORY_ATTRIBUTES:
         same = same & F.lag(a).over(w).eqNullSafe(F.col(a))
-    first = F.lag("load_date").over(w).isNull()
-    starts = per_load.withColumn("starts", first | ~same)
-    last_seen = per_load.groupBy("ccn").agg(F.max("load_date").alias("last_load"))
-    versions = starts.filter("starts").drop("starts")
-    wv = Window.partitionBy("ccn").orderBy("load_date")
-    versions = versions.withColumn("valid_to", F.lead("load_date").over(wv))
-    out = versions.join(last_seen, "ccn")
+    loads = _per_load_rows(roster_std).select(
+        "*", (F.lag("load_date").over(w).isNull() | ~same).alias("starts"),
+        F.max("load_date").over(Window.partitionBy("ccn")).alias("last_load"))
+    versions = loads.where("starts").withColumn("valid_to", F.lead("load_date").over(w))
     is_current = F.col("valid_to").isNull() & (F.col("last_load") == F.lit(newest))
-    return out.select(
+    return versions.select(
         "ccn", F.col("load_date").alias("valid_from"), "valid_to",
         *HISTORY_ATTRIBUTES, is_current.alias("is_current"))
 
@@ -131,8 +126,22 @@ def merge_roster_load(history: DataFrame, load_std: DataFrame) -> DataFrame:
     """
     as_loads = history.select(
         "ccn", F.col("valid_from").alias("load_date"), *HISTORY_ATTRIBUTES)
-    incoming = _per_load_rows(load_std).select("ccn", "load_date", *HISTORY_ATTRIBUTES)
-    return roster_history(as_loads.unionByName(incoming).dropDuplicates(["ccn", "load_date"]))
+    incoming = _with_attrs(load_std, HISTORY_ATTRIBUTES).select("ccn", "load_date", *HISTORY_ATTRIBUTES)
+    return roster_history(as_loads.unionByName(incoming))
+
+
+def _with_keys(raw: DataFrame) -> DataFrame:
+    """Staffing rows that have a facility and a work date."""
+    return (raw.withColumn("ccn", facility_key("provnum"))
+            .withColumn("work_date", strict_work_date("workdate"))
+            .filter(F.col("ccn").isNotNull() & F.col("work_date").isNotNull()))
+
+
+def _measures(keyed: DataFrame) -> DataFrame:
+    return keyed.select(
+        "ccn", "work_date", "load_date", "source_file",
+        census_default("mdscensus").alias("mds_census"),
+        total_nurse_hours().alias("total_nurse_hours"))
 
 
 def keyed_staffing(raw: DataFrame) -> DataFrame:
@@ -144,56 +153,56 @@ def keyed_staffing(raw: DataFrame) -> DataFrame:
     rows; the following de-duplication reuses that partitioning, so the rows
     are read once and shuffled once.
     """
-    keyed = (raw.withColumn("ccn", facility_key("provnum"))
-             .withColumn("work_date", strict_work_date("workdate"))
-             .filter(F.col("ccn").isNotNull() & F.col("work_date").isNotNull()))
     w = Window.partitionBy("ccn", "work_date")
-    newest = keyed.withColumn("newest", F.max("load_date").over(w))
+    newest = _with_keys(raw).withColumn("newest", F.max("load_date").over(w))
     kept = newest.filter(F.col("load_date") == F.col("newest")).drop("newest")
     return kept.dropDuplicates()
 
 
 def staffing_corrections(raw: DataFrame) -> DataFrame:
     """The keyed staffing fact with its measures."""
-    return keyed_staffing(raw).select(
-        "ccn", "work_date", "load_date", "source_file",
-        census_default("mdscensus").alias("mds_census"),
-        total_nurse_hours().alias("total_nurse_hours"))
+    return _measures(keyed_staffing(raw))
+
 
+def _stored_loads(spark, table_path: str) -> dict[str, str]:
+    """The newest complete folder of each load date in a stored keyed table."""
+    root = table_path.rstrip("/")
+    return {day.partition("=")[2]: f"{root}/{version}/{day}"
+            for version in committed_subdirs(spark, root, "v=")
+            for day in subdirs(spark, f"{root}/{version}")}
 
-def merge_staffing_load_into(spark, table_path: str, load: DataFrame) -> list[str]:
-    """Merge one raw staffing load into a keyed table stored as Parquet
-    partitioned by ``year_month`` of the work date; returns the months
-    rewritten.
 
-    Only the months the load touches are read back, merged and replaced
-    (dynamic partition overwrite), so a load costs in proportion to its own
-    quarter, not to the whole history.  The months list is bounded by the
-    calendar.  Reapplying a load rewrites its months with the same rows.
+def merge_staffing_load_into(spark, table_path: str, loads: DataFrame) -> None:
+    """Merge one or more raw staffing loads into a stored keyed table.
+
+    The table keeps the distinct rows of each load date in a folder of their
+    own, and readers take each facility-day from its greatest load date.  A
+    merge so costs in proportion to what it adds, whatever the table holds,
+    and leaves other loads' files alone.  Rows for a load date that is stored
+    already join those in a new folder.  A stopped merge changes nothing.
     """
-    keyed_load = keyed_staffing(load).withColumn("year_month", month_bucket("work_date"))
-    months = sorted(r[0] for r in keyed_load.select("year_month").distinct().collect())
-    if not months:
-        return []
-    merged = keyed_load
-    if path_exists(spark, table_path):
-        current = spark.read.parquet(table_path).filter(F.col("year_month").isin(months))
-        raw_cols = [c for c in load.columns]
-        both = current.select(*raw_cols).unionByName(load.select(*raw_cols))
-        merged = keyed_staffing(both).withColumn("year_month", month_bucket("work_date"))
-    out = merged.select(*[c for c in merged.columns if c not in ("ccn", "work_date")])
-    # The merged months are read from the table they replace: cut the lineage
-    # (a reliable checkpoint in the shared folder) before overwriting them.
-    out = out.checkpoint(eager=True)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year_month").parquet(table_path))
-    return months
+    stored = _stored_loads(spark, table_path)
+    days = {str(r[0]) for r in loads.select("load_date").distinct().collect()}
+    if not days:
+        return
+    rows = _with_keys(loads)
+    if days & stored.keys():
+        again = spark.read.parquet(*[stored[day] for day in sorted(days & stored.keys())])
+        rows = rows.unionByName(again, allowMissingColumns=True)
+    (rows.dropDuplicates().withColumn("stored_for", F.col("load_date"))
+     .write.partitionBy("stored_for").parquet(next_version(spark, table_path)))
 
 
 def read_keyed_staffing(spark, table_path: str) -> DataFrame:
-    """The keyed staffing table with its measures (as ``staffing_corrections``)."""
-    rows = spark.read.parquet(table_path).drop("year_month")
-    return staffing_corrections(rows)
+    """The keyed staffing table with its measures (as ``staffing_corrections``).
+
+    Each facility-day's greatest load date is found by a partial aggregate, so
+    however many rows a facility-day has, they are never gathered in one place.
+    """
+    rows = spark.read.parquet(*_stored_loads(spark, table_path).values())
+    key = ["ccn", "work_date", "load_date"]
+    newest = rows.groupBy("ccn", "work_date").agg(F.max("load_date").alias("load_date"))
+    return _measures(rows.join(newest, key, "left_semi"))
 
 
 def merge_staffing_load(keyed: DataFrame, load: DataFrame) -> DataFrame:

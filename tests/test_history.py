@@ -54,23 +54,34 @@ def test_staffing_merges_equal_one_pass(spark, odd):
     assert again.count() == keyed.count()
 
 
-def test_keyed_table_merges_touch_only_their_months(spark, odd, tmp_path):
+def test_keyed_table_merges_leave_other_loads_alone(spark, odd, tmp_path):
     raw = read_table(spark, odd, "staff_daily")
     path = str(tmp_path / "keyed")
     loads = _loads(raw)
-    for d in loads:
+    for i, d in enumerate(loads):
+        before = {f: f.stat().st_mtime_ns for f in (tmp_path / "keyed").rglob("*") if f.is_file()}
         history.merge_staffing_load_into(spark, path, raw.filter(F.col("load_date") == d))
-    want = history.staffing_corrections(raw)
-    assert _rows(history.read_keyed_staffing(spark, path)) == _rows(want)
-    last = raw.filter(F.col("load_date") == loads[-1])
-    import os
-    untouched_before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path)
-                        if d.startswith("year_month=")}
-    months = history.merge_staffing_load_into(spark, path, last)
-    assert _rows(history.read_keyed_staffing(spark, path)) == _rows(want)
-    for d, files in untouched_before.items():
-        if d.split("=", 1)[1] not in months:
-            assert sorted(os.listdir(os.path.join(path, d))) == files
+        assert before == {f: f.stat().st_mtime_ns for f in before}
+        if i in (0, len(loads) // 2):
+            so_far = history.staffing_corrections(raw.filter(F.col("load_date") <= d))
+            assert _rows(history.read_keyed_staffing(spark, path)) == _rows(so_far)
+    want = _rows(history.staffing_corrections(raw))
+    assert _rows(history.read_keyed_staffing(spark, path)) == want
+    history.merge_staffing_load_into(spark, path, raw.filter(F.col("load_date") == loads[-1]))
+    assert _rows(history.read_keyed_staffing(spark, path)) == want
+
+
+def test_stopped_merge_leaves_the_load_as_it_was(spark, odd, tmp_path):
+    raw = read_table(spark, odd, "staff_daily")
+    path = str(tmp_path / "keyed")
+    last = raw.filter(F.col("load_date") == _loads(raw)[-1])
+    history.merge_staffing_load_into(spark, path, last)
+    want = _rows(history.read_keyed_staffing(spark, path))
+    # A version without its success marker.
+    (tmp_path / "keyed" / "v=00000002" / f"stored_for={_loads(last)[0]}").mkdir(parents=True)
+    assert _rows(history.read_keyed_staffing(spark, path)) == want
+    history.merge_staffing_load_into(spark, path, last)
+    assert _rows(history.read_keyed_staffing(spark, path)) == want
 
 
 def test_stored_snapshot_and_history_follow_the_loads(spark, odd, tmp_path):
