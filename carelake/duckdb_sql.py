@@ -688,6 +688,73 @@ SELECT name, poll_id, modified_time AS landed_version,
     <> list_filter(before, lambda x: list_contains(header, x)) AS reordered
 FROM steps WHERE header <> before"""
 
+CLEAN_FACILITY_DAYS = _with(LATEST_STAFF, """lines AS (SELECT DISTINCT * FROM latest_staff)""",
+                            STD_FROM.format(src="lines", name="std")) + """, versions AS (""" + PROVIDER_HISTORY_SCD2 + """),
+days AS (
+  SELECT ccn, work_date, year_month, sum(total_nurse_hours) AS nurse_hours,
+    CASE WHEN bool_and(coalesce(mdscensus >= 0, false)) THEN CAST(sum(mdscensus) AS BIGINT) END AS reported
+  FROM std WHERE ccn IS NOT NULL AND work_date IS NOT NULL GROUP BY ALL),
+filled AS (
+  SELECT d.*, (SELECT arg_max(e.reported, e.work_date) FROM days e
+    WHERE e.ccn = d.ccn AND e.reported IS NOT NULL AND e.work_date BETWEEN d.work_date - 7 AND d.work_date - 1) AS earlier
+  FROM days d),
+counted AS (SELECT *, coalesce(reported, earlier) AS census FROM filled)
+SELECT c.ccn, c.work_date, c.year_month, c.nurse_hours, c.census,
+  reported IS NULL AND earlier IS NOT NULL AS census_filled,
+  CASE WHEN census > 0 THEN nurse_hours / census END AS hprd, v.facility_state, v.certified_beds,
+  CASE WHEN TRY_CAST(trim(v.certified_beds) AS DOUBLE) > 0
+       THEN census / CAST(trim(v.certified_beds) AS DOUBLE) END AS bed_utilization_rate
+FROM counted c LEFT JOIN versions v ON c.ccn = v.ccn AND v.valid_from <= c.work_date
+  AND (v.valid_to IS NULL OR v.valid_to > c.work_date)"""
+
+# The state of every landing day is built in full and compared with the one before.
+STAFFING_CHANGE_FEED = _with(STD_ALL) + """, landings AS (
+  SELECT load_date AS as_of, lead(load_date) OVER (ORDER BY load_date) AS next_day
+  FROM (SELECT DISTINCT load_date FROM staff_daily)),
+loads AS (
+  SELECT as_of, next_day, source_file, max(load_date) AS load_date
+  FROM landings JOIN (SELECT DISTINCT source_file, load_date FROM staff_daily) ON load_date <= as_of
+  GROUP BY ALL),
+states AS (
+  SELECT as_of, next_day, ccn, work_date, mds_census, hrs_rn, hrs_lpn, hrs_cna, count(*) AS copies
+  FROM loads JOIN std_all USING (source_file, load_date) GROUP BY ALL)
+SELECT as_of, ccn, work_date, mds_census, hrs_rn, hrs_lpn, hrs_cna, CAST(sum(copies) AS BIGINT) AS change
+FROM (SELECT * EXCLUDE (next_day) FROM states
+      UNION ALL SELECT next_day, * EXCLUDE (as_of, next_day, copies), -copies FROM states WHERE next_day IS NOT NULL)
+GROUP BY ALL HAVING sum(copies) <> 0"""
+
+STATE_HPRD_CHANGE_DRIVERS = _with(LATEST_STAFF, STD, ROSTER_ALL, SNAPSHOT) + """, kept AS (
+  SELECT facility_state, ccn, year(work_date) AS y, sum(total_nurse_hours) AS h, sum(s.mds_census) AS c
+  FROM std s JOIN snapshot p USING (ccn) WHERE year(work_date) IN (2023, 2024) AND facility_state IS NOT NULL
+  GROUP BY ALL HAVING sum(s.mds_census) > 0),
+rated AS (
+  SELECT *, h / c AS r, c / sum(c) OVER w AS w, sum(h) OVER w / sum(c) OVER w AS total
+  FROM kept WINDOW w AS (PARTITION BY facility_state, y)),
+totals AS (
+  SELECT facility_state, max(total) FILTER (WHERE y = 2023) AS t0, max(total) FILTER (WHERE y = 2024) AS t1
+  FROM rated GROUP BY ALL HAVING count(DISTINCT y) = 2),
+pairs AS (
+  SELECT coalesce(a.facility_state, b.facility_state) AS facility_state, a.r AS r0, a.w AS w0, b.r AS r1, b.w AS w1
+  FROM (SELECT * FROM rated WHERE y = 2023) a FULL JOIN (SELECT * FROM rated WHERE y = 2024) b USING (ccn))
+SELECT facility_state, t0 AS hprd_2023, t1 AS hprd_2024,
+  coalesce(sum((w0 + w1) / 2 * (r1 - r0)), 0) AS staffing_change,
+  coalesce(sum((w1 - w0) * ((r0 + r1) / 2 - (t0 + t1) / 2)), 0) AS mix_change,
+  coalesce(sum(w1 * (r1 - (t0 + t1) / 2)) FILTER (WHERE w0 IS NULL), 0) AS entry_change,
+  coalesce(sum(-w0 * (r0 - (t0 + t1) / 2)) FILTER (WHERE w1 IS NULL), 0) AS exit_change
+FROM pairs JOIN totals USING (facility_state) GROUP BY ALL"""
+
+UNROUTED_FILE_MATCHES = """WITH listed AS (
+  SELECT * FROM source_listing
+  QUALIFY rank() OVER (PARTITION BY folder_id ORDER BY poll_time DESC, poll_id DESC) = 1),
+present AS (SELECT * FROM listed WHERE NOT trashed),
+stray AS (SELECT * FROM present WHERE name NOT IN (SELECT name FROM ingest_routes))
+SELECT s.folder_id, s.file_id, s.name, s.modified_time, r.name AS closest_name,
+  CAST(levenshtein(lower(s.name), lower(r.name)) AS BIGINT) AS distance,
+  CASE WHEN r.name IS NOT NULL THEN r.name NOT IN (SELECT name FROM present) END AS closest_missing
+FROM stray s LEFT JOIN ingest_routes r ON r.folder_id = s.folder_id
+QUALIFY row_number() OVER (PARTITION BY s.folder_id, s.file_id
+  ORDER BY levenshtein(lower(s.name), lower(r.name)), r.name) = 1"""
+
 # Queries with a DuckDB statement, by query name.
 BY_QUERY = {
     "staffing_with_roster_as_of": STAFFING_WITH_ROSTER_AS_OF,
@@ -754,4 +821,8 @@ BY_QUERY = {
     "minimum_staffing_compliance": MINIMUM_STAFFING_COMPLIANCE,
     "staffing_by_ownership": STAFFING_BY_OWNERSHIP,
     "staffing_by_star_rating": STAFFING_BY_STAR_RATING,
+    "clean_facility_days": CLEAN_FACILITY_DAYS,
+    "staffing_change_feed": STAFFING_CHANGE_FEED,
+    "state_hprd_change_drivers": STATE_HPRD_CHANGE_DRIVERS,
+    "unrouted_file_matches": UNROUTED_FILE_MATCHES,
 }

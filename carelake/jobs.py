@@ -25,7 +25,7 @@ from carelake.operators.model import (
     with_state,
 )
 from carelake.operators.standardize import STANDARDIZED_STAFFING_COLUMNS
-from carelake.plans import analytics, batch, catalog, catchup, ingest, publish, reports, revisions
+from carelake.plans import analytics, batch, catalog, catchup, feeds, ingest, publish, reports, revisions
 from carelake.plans.views import register_reporting_views as publish_views
 from carelake.session import fresh_dir
 from carelake.sources.tables import (
@@ -396,6 +396,11 @@ def state_hprd_percentile_rank(spark: SparkSession, tables_dir: str,
     return analytics.state_hprd_percentile_rank(hprd, _snapshot(spark, tables_dir))
 
 
+def state_hprd_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed each state's hours per resident day from 2023 to 2024."""
+    return analytics.state_hprd_change_drivers(_std(spark, tables_dir), _snapshot(spark, tables_dir))
+
+
 def census_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's average daily census per facility from a linear trend."""
     return analytics.census_forecast(_std(spark, tables_dir))
@@ -538,6 +543,13 @@ def missing_files(spark: SparkSession, tables_dir: str, run_time=None) -> DataFr
                                 ingest.listing_at(_listing(spark, tables_dir), t))
 
 
+def unrouted_file_matches(spark: SparkSession, tables_dir: str, run_time=None) -> DataFrame:
+    """Listed files that no route picks up, with the expected file most like each."""
+    t = _run_time(spark, tables_dir, run_time)
+    return ingest.unrouted_files(read_table(spark, tables_dir, ROUTES),
+                                 ingest.listing_at(_listing(spark, tables_dir), t))
+
+
 def read_checkpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Last-landed version per file name (empty on a first run)."""
     return _checkpoint(spark, tables_dir)
@@ -647,3 +659,18 @@ def source_header_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     landings = ingest.landed_versions(_listing(spark, tables_dir), read_table(spark, tables_dir, ROUTES),
                                       spark.createDataFrame([], ingest.CHECKPOINT_SCHEMA))
     return revisions.source_header_changes(landings, read_table(spark, tables_dir, SOURCE_LINES))
+
+
+def clean_facility_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean row per facility and day, written by month and read back."""
+    days = feeds.clean_facility_days(_std(spark, tables_dir), _roster_versions(spark, tables_dir))
+    path = fresh_dir(spark, "facility-days")
+    batch.by_month_and_facility(days).write.partitionBy("year_month").parquet(path)
+    return spark.read.schema(days.schema).parquet(path).select(*days.columns)
+
+
+def staffing_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored feed of rows that each landing day added or withdrew."""
+    path = fresh_dir(spark, "staffing-changes")
+    feeds.append_changes(spark, stdz.standardize_staffing(_staffing_raw(spark, tables_dir)), path)
+    return feeds.read_feed(spark, path)

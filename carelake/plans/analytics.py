@@ -394,3 +394,38 @@ def staffing_by_star_rating(std: DataFrame, ratings: DataFrame,
                             rating_rows: int | None = None) -> DataFrame:
     """Staffing level and contract share by overall star rating and month."""
     return staffing_by_attribute(std, ratings, "overall_rating", rating_rows)
+
+
+def state_hprd_change_drivers(staffing: DataFrame, snapshot: DataFrame, before: int = 2023,
+                              after: int = 2024) -> DataFrame:
+    """Why each state's hours per resident day differ between two years.
+
+    The difference is split into changed staffing within facilities, residents
+    moving between better and worse staffed ones, and facilities that appeared
+    or disappeared.  Everything after the first aggregate has one row per
+    facility.
+    """
+    years = {str(before): "0", str(after): "1"}
+    sums = [F.sum(F.when(F.year("work_date") == int(year), F.col(column))).alias(f"{name}{i}")
+            for year, i in years.items() for column, name in (("total_nurse_hours", "h"), ("mds_census", "c"))]
+    facilities = (staffing.where(F.year("work_date").isin(before, after) & F.col("ccn").isNotNull())
+                  .groupBy("ccn").agg(*sums))
+    placed = join_checked(facilities, snapshot.select("ccn", "facility_state")
+                          .where("facility_state is not null"), "ccn", "inner")
+    kept = placed.select("facility_state", *[
+        F.when(F.col(f"c{i}") > 0, F.col(f"{x}{i}")).alias(f"{x}{i}") for i in "01" for x in "hc"])
+    states = kept.groupBy("facility_state").agg(*[F.sum(f"{x}{i}").alias(f"{x}{i}_all") for i in "01" for x in "hc"])
+    states = states.where("c0_all > 0 and c1_all > 0").select(
+        "facility_state", "c0_all", "c1_all", (F.col("h0_all") / F.col("c0_all")).alias("rate0"),
+        (F.col("h1_all") / F.col("c1_all")).alias("rate1"))
+    rows = join_checked(kept, states, "facility_state", "inner")
+    r0, r1 = (F.when(F.col(f"c{i}") > 0, F.col(f"h{i}") / F.col(f"c{i}")) for i in "01")
+    w0, w1 = (F.col(f"c{i}") / F.col(f"c{i}_all") for i in "01")
+    middle = (F.col("rate0") + F.col("rate1")) / 2
+    parts = {"staffing_change": (w0 + w1) / 2 * (r1 - r0),
+             "mix_change": (w1 - w0) * ((r0 + r1) / 2 - middle),
+             "entry_change": F.when(F.col("c0").isNull(), w1 * (r1 - middle)),
+             "exit_change": F.when(F.col("c1").isNull(), -w0 * (r0 - middle))}
+    return rows.groupBy("facility_state", F.col("rate0").alias(f"hprd_{before}"),
+                        F.col("rate1").alias(f"hprd_{after}")).agg(
+        *[F.coalesce(F.sum(part), F.lit(0.0)).alias(name) for name, part in parts.items()])

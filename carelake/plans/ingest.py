@@ -142,6 +142,23 @@ def missing_files(routes: DataFrame, listing_now: DataFrame) -> DataFrame:
     return anti_join_checked(routes, listed, "name").select("name", "dataset", "folder_id")
 
 
+def unrouted_files(routes: DataFrame, listing_now: DataFrame) -> DataFrame:
+    """Listed files that no route expects, with the expected name of their
+    folder that is most like theirs, and whether that one is itself missing."""
+    stray = anti_join_checked(listing_now, routes.select("name").distinct(), "name").select(
+        "folder_id", "file_id", "name", "modified_time")
+    expected = routes.select("folder_id", F.col("name").alias("expected"))
+    distance = F.levenshtein(F.lower("name"), F.lower("expected")).cast("bigint")
+    closest = F.when(F.col("expected").isNotNull(), F.struct(distance.alias("distance"), "expected"))
+    matched = (join_checked(stray, expected, "folder_id").groupBy(*stray.columns)
+               .agg(F.min(closest).alias("closest"))
+               .select(*stray.columns, F.col("closest.expected").alias("closest_name"), "closest.distance"))
+    listed = listing_now.select(F.col("name").alias("closest_name"), F.lit(True).alias("listed")).distinct()
+    return join_checked(matched, listed, "closest_name").select(
+        *stray.columns, "closest_name", "distance",
+        F.when(F.col("closest_name").isNotNull(), F.col("listed").isNull()).alias("closest_missing"))
+
+
 # ------------------------------------------------------------ checkpoint --
 
 def read_checkpoint(spark: SparkSession, path: str) -> DataFrame:

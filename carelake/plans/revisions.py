@@ -11,20 +11,27 @@ from carelake.operators.joins import join_checked
 CHANGE_SPAN_DAYS = 90
 
 
-def staffing_with_roster_as_of(staffing: DataFrame, history: DataFrame) -> DataFrame:
-    """Standardized staffing rows with the facility attributes of their day.
+ATTRIBUTES = ("provider_name", "facility_state", "certified_beds", "ownership_type")
+
+
+def with_roster_of_day(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Rows with a facility and a work date, and the facility's attributes then.
 
     ``history`` has one row per facility version, valid from ``valid_from`` up
     to but without ``valid_to``.  Versions do not overlap, so no row is
     repeated; a row without a version for its day gets NULL attributes.
     """
-    attributes = ["provider_name", "facility_state", "certified_beds", "ownership_type"]
-    versions = history.select(F.col("ccn").alias("version_of"), "valid_from", "valid_to", *attributes)
+    versions = history.select(F.col("ccn").alias("version_of"), "valid_from", "valid_to", *ATTRIBUTES)
     valid = ((F.col("ccn") == F.col("version_of")) & (F.col("work_date") >= F.col("valid_from"))
              & (F.col("valid_to").isNull() | (F.col("work_date") < F.col("valid_to"))))
+    return join_checked(rows, versions, valid, "left").select(*rows.columns, *ATTRIBUTES)
+
+
+def staffing_with_roster_as_of(staffing: DataFrame, history: DataFrame) -> DataFrame:
+    """Standardized staffing rows with the facility attributes of their day."""
     rows = staffing.select("ccn", "work_date", "mds_census", "total_nurse_hours")
-    return join_checked(rows, versions, valid, "left").select(
-        "ccn", "work_date", *attributes, "mds_census", "total_nurse_hours",
+    return with_roster_of_day(rows, history).select(
+        "ccn", "work_date", *ATTRIBUTES, "mds_census", "total_nurse_hours",
         ratio_when_positive("mds_census", beds_value("certified_beds")).alias("bed_utilization_rate"))
 
 
