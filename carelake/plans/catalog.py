@@ -13,15 +13,13 @@ raw-zone prefix, however many files there are.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import month_bucket, strict_work_date
 from carelake.operators.joins import join_checked, semi_join_checked
 from carelake.sources.fs import newest_version, next_version
-from carelake.sources.rawzone import read_columns
+from carelake.sources.rawzone import load_folder, read_columns
 
 PART_ROWS = 100_000
 VERSION = ["file_id", "landed_version"]
@@ -31,9 +29,6 @@ CATALOG = """name string, load_date date, dataset string, prefix string, target_
     landed_version timestamp, columns array<string>, data_rows bigint, months array<string>,
     undated_rows bigint"""
 
-# Signs that Spark writes as %XX in the folder names of partitions.
-ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-
 
 def _versions(lines: DataFrame) -> DataFrame:
     return lines.withColumnRenamed("modified_time", "landed_version")
@@ -139,9 +134,8 @@ def read_files(spark: SparkSession, entries: DataFrame, raw_root: str,
     """
     folders: dict[tuple, list[str]] = {}
     for row in entries.select("prefix", *ENTRY, "columns").collect():
-        name = ESCAPED.sub(lambda m: f"%{ord(m.group()):02X}", row["name"])
         folders.setdefault(tuple(row["columns"]), []).append(
-            f"{raw_root.rstrip('/')}/{row['prefix'].strip('/')}/load_date={row['load_date']}/source_file={name}")
+            load_folder(raw_root, row["prefix"], row["load_date"], row["name"]))
     return read_columns(spark, folders, types) if folders else None
 
 

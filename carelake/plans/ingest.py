@@ -13,15 +13,16 @@ executors.
 from __future__ import annotations
 
 import datetime as dt
-from urllib.parse import quote
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.operators.joins import anti_join_checked, join_checked, semi_join_checked
-from carelake.sources.fs import data_files, newest_version, next_version, path_exists
-from carelake.sources.rawzone import CSV_READ_OPTIONS, escape_glob
+from carelake.sources.csvfiles import describe_files
+from carelake.sources.fs import data_files, full_path, newest_version, next_version, path_exists
+from carelake.sources.rawzone import CSV_READ_OPTIONS, decoded, escape_glob, load_folder
 
 CHECKPOINT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -259,9 +260,32 @@ def run_summary(status: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------- landing --
 
+def _source_path(row, source_root: str, template: str) -> str:
+    fields = row.asDict()
+    version = fields.get("listed_version")
+    return template.format(
+        root=source_root.rstrip("/"), folder_id=row["folder_id"], name=row["name"], file_id=fields.get("file_id"),
+        version=version and as_micros(version.astimezone(dt.timezone.utc)))
+
+
+def _parts_by_source(spark: SparkSession, paths: dict[str, str]) -> dict[str, list]:
+    """The described CSV files of each source name, whose path is a file or a
+    folder of files."""
+    def plain(path):
+        return re.sub(r"^[\w+.-]+:/+", "/", path)
+
+    names = {plain(full_path(spark, path)): name for name, path in paths.items()}
+    found: dict[str, list] = {name: [] for name in paths}
+    for part in describe_files(spark, list(paths.values())).withColumn("plain", decoded(F.col("path"))).collect():
+        place = plain(part["plain"])
+        while place not in names:
+            place = place.rpartition("/")[0]
+        found[names[place]].append(part)
+    return found
+
+
 def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_root: str,
-               load_date: dt.date, source_template: str = DEFAULT_SOURCE_TEMPLATE,
-               csv_options: dict[str, str] | None = None) -> list[str]:
+               load_date: dt.date, source_template: str = DEFAULT_SOURCE_TEMPLATE) -> list[str]:
     """Copy the rows of landed files into the raw zone.
 
     ``landed`` has one row per file (name, prefix, folder_id, and file_id and
@@ -271,29 +295,50 @@ def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_roo
     on the same day replaces that day's copy and earlier days stay.  Each file
     keeps its own header.  A file without data rows fails the run before
     anything is written (it would leave an older load looking like the
-    latest).  Quoted line breaks are kept, so one file is read by one task; set
-    ``multiLine`` to false in ``csv_options`` to split files known to have none.
-    Only the per-file list (bounded by the routes) reaches the driver.
+    latest).
+
+    One pass over all files finds their headers and whether quoted cells hold
+    line breaks.  Files of one prefix with equal headers are then written by
+    one job, and those without such line breaks are split among tasks.  Only
+    the per-file list (bounded by the routes) reaches the driver.
     """
-    options = {**CSV_READ_OPTIONS, **(csv_options or {})}
-    sources = {}
-    for row in sorted(landed.collect(), key=lambda r: r["name"]):
-        fields = row.asDict()
-        version = fields.get("listed_version")
-        path = source_template.format(
-            root=source_root.rstrip("/"), folder_id=row["folder_id"], name=row["name"],
-            file_id=fields.get("file_id"), version=version and as_micros(version.astimezone(dt.timezone.utc)))
-        target = (f"{raw_root.rstrip('/')}/{row['prefix'].strip('/')}/load_date={load_date.isoformat()}"
-                  f"/source_file={quote(row['name'], safe=' ')}")
-        sources[row["name"]] = spark.read.options(**options).csv(escape_glob(path)), target
-    empty = [name for name, (rows, _) in sources.items() if rows.isEmpty()]
+    rows = {r["name"]: r for r in landed.collect()}
+    paths = {name: _source_path(rows[name], source_root, source_template) for name in sorted(rows)}
+    parts = _parts_by_source(spark, paths)
+    together: dict[tuple, list[str]] = {}
+    for name, found in parts.items():
+        headers = {p["header"] for p in found}
+        header = headers.pop() if len(headers) == 1 else None
+        alone = header is None or re.search("load_date|_file", header, re.IGNORECASE)
+        together.setdefault((rows[name]["prefix"], header, all(p["one_line_each"] for p in found),
+                             name if alone else None), []).append(name)
+
+    def read(names, one_line_each):
+        options = CSV_READ_OPTIONS | {"multiLine": str(not one_line_each).lower()}
+        return spark.read.options(**options).csv([escape_glob(paths[n]) for n in names])
+
+    # A header with a line break counts as data until the file is parsed.
+    empty = [n for n, found in parts.items() if not any(p["data_lines"] for p in found)
+             or (any(p["header"] is None for p in found) and read([n], False).isEmpty())]
     if empty:
         raise ValueError(f"changed file(s) without data rows: {', '.join(empty)}")
-    for rows, target in sources.values():
-        (rows.write.mode("overwrite")
-         .options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
-                  ignoreTrailingWhiteSpace="false").csv(target))
-    return [target for _, target in sources.values()]
+    for (prefix, _, one_line_each, _), names in together.items():
+        data = read(names, one_line_each)
+        if len(names) == 1:
+            _csv_writer(data).csv(load_folder(raw_root, prefix, load_date, names[0]))
+            continue
+        sources = spark.createDataFrame([(p["path"], n) for n in names for p in parts[n]],
+                                        "_file string, source_file string")
+        tagged = data.select("*", F.col("_metadata.file_path").alias("_file"), F.lit(load_date).alias("load_date"))
+        named = join_checked(tagged, sources, "_file", "inner").drop("_file")
+        (_csv_writer(named).option("partitionOverwriteMode", "dynamic").partitionBy("load_date", "source_file")
+         .csv(f"{raw_root.rstrip('/')}/{prefix.strip('/')}"))
+    return [load_folder(raw_root, rows[n]["prefix"], load_date, n) for n in paths]
+
+
+def _csv_writer(rows: DataFrame):
+    return rows.write.mode("overwrite").options(
+        header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
 
 
 # ------------------------------------------------------ the listing log --

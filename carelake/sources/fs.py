@@ -19,6 +19,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its store, as the filesystem names it."""
+    fs, p = hadoop_fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of all sub-folders of ``path``, sorted."""
     fs, p = hadoop_fs(spark, path)

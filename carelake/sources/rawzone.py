@@ -31,6 +31,15 @@ QUALITY_TYPES = {"adjusted_score": "double", "observed_score": "double",
 CSV_READ_OPTIONS = {"header": "true", "escape": '"', "recursiveFileLookup": "true",
                     "mode": "PERMISSIVE", "enforceSchema": "false", "multiLine": "true"}
 
+# Signs that Spark writes as %XX in the folder names of partitions.
+ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+def load_folder(raw_root: str, prefix: str, load_date: object, name: str) -> str:
+    """The folder of one file's load, named as a partitioned write names it."""
+    escaped = ESCAPED.sub(lambda m: f"%{ord(m.group()):02X}", name)
+    return f"{raw_root.rstrip('/')}/{prefix.strip('/')}/load_date={load_date}/source_file={escaped}"
+
 
 def escape_glob(path: str) -> str:
     """A path that Spark takes literally, whatever signs a file name has."""
@@ -141,7 +150,8 @@ def read_columns(spark: SparkSession, folders: dict[tuple, list[str]],
     return out
 
 
-def _decoded(text):
+def decoded(text):
+    """A path as it is, from the form that Spark gives it in ``_metadata``."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
@@ -150,12 +160,12 @@ def _source_file(path):
     escaped, or of a byte copy."""
     partition_name = F.regexp_extract(path, r"source_file=([^/]+)", 1)
     landed_name = F.regexp_extract(path, r"load_date=[^/]+/([^/]+)", 1)
-    return F.when(partition_name != "", _decoded(partition_name)).otherwise(landed_name)
+    return F.when(partition_name != "", decoded(partition_name)).otherwise(landed_name)
 
 
 def _tagged(raw: DataFrame) -> DataFrame:
     raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
-    path = _decoded(F.col("_metadata.file_path"))
+    path = decoded(F.col("_metadata.file_path"))
     return raw.withColumns({
         "load_date": F.regexp_extract(path, r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
         .try_cast("date"),
