@@ -66,12 +66,13 @@ def assign(spark: SparkSession, rows: DataFrame, shards: int, key: str = "doc_id
     shard may hold that share more than the mean, and fewer rows move.  Null
     keys hash like any other value.  Rows are told apart by their other
     columns, so one frequent key spreads over the ring unless whole rows are
-    equal.
+    equal.  Columns of the input called ``shard`` or ``slot`` are replaced; all
+    others stay, whatever their names.
     """
     total = rows.count()
     cells = -(-total // CELL_ROWS) or 1
-    placed = stored(spark, rows.withColumn("_hash", F.pmod(F.xxhash64(*[
-        F.col(c) for c in dict.fromkeys([key, *rows.columns])]), F.lit(RING))), "ring-rows")
+    place = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in dict.fromkeys([key, *rows.columns])]), F.lit(RING))
+    placed = stored(spark, rows.select(F.struct("*").alias("_row"), place.alias("_hash")), "ring-rows")
     edges = ring(shards, points)
     places, owners = [p for p, _ in edges], [s for _, s in edges]
     arcs = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(zip([0, *places[:-1]], places))]
@@ -102,5 +103,6 @@ def assign(spark: SparkSession, rows: DataFrame, shards: int, key: str = "doc_id
                 .join(F.broadcast(table), "arc"))
     span = F.element_at(F.filter("spans", lambda x: x.first <= F.col("_number")), -1)
     return (numbered.withColumn("_span", span)
-            .select(*rows.columns, F.col("_span.shard").alias("shard"),
+            .select(*[F.col(f"_row.`{c}`") for c in rows.columns if c.lower() not in ("shard", "slot")],
+                    F.col("_span.shard").alias("shard"),
                     (F.col("_span.slot") + F.col("_number") - F.col("_span.first")).alias("slot")))

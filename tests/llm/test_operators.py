@@ -84,6 +84,18 @@ def test_shards_are_balanced_gapless_and_stable(spark):
     assert sharding.assign(spark, rows.limit(0), 7).count() == 0
 
 
+def test_names_of_other_columns_do_not_change_the_shards(spark):
+    rows = spark.range(500).selectExpr("id doc_id", "id % 7 a", "id % 5 b", "id % 3 c", "'x' d")
+    want = sorted(map(tuple, sharding.assign(spark, rows, 4).collect()))
+    for names in (("start", "before", "cell", "end"), ("arc", "n", "_hash", "a.b"),
+                  ("_number", "spans", "_span", "_row")):
+        got = sharding.assign(spark, rows.toDF("doc_id", *names), 4)
+        assert got.columns == ["doc_id", *names, "shard", "slot"]
+        assert sorted(map(tuple, got.collect())) == want
+    replaced = sharding.assign(spark, rows.withColumnRenamed("a", "shard"), 4)
+    assert replaced.columns == ["doc_id", "b", "c", "d", "shard", "slot"]
+
+
 def test_settling_fills_the_next_shards_clockwise():
     assert sharding.settle([5, 0, 1], [0, 1, 2], [2, 2, 2]) == [
         (0, 0, 0, 0), (2, 0, 2, 0), (0, 2, 1, 0), (0, 4, 2, 1)]
