@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from carelake.operators.joins import checked
+from carelake.operators.joins import checked, join_checked
 from carelake.operators.standardize import standardize_staffing
 from carelake.sources.fs import path_exists
 from carelake.streaming.state import latest_version, previous_version, write_version
@@ -36,25 +36,27 @@ def dedup_batch(spark: SparkSession, batch: DataFrame, history_path: str,
 
     Copies are rows equal in every column (NULL equals NULL, NaN equals
     NaN).  The history is partitioned by ``load_date`` (copies never span
-    loads) and stores a 64-bit hash of each line next to it.  A batch first
-    reads only that hash column of its load dates' partitions: rows whose
-    hash is unseen are new; the few whose hash was seen are compared on
-    every column against just the history rows with those hashes.  Replaying
-    a batch therefore appends nothing.
+    loads) and stores a 64-bit hash of each line next to it.  Only the hashes
+    of the batch and of its load dates in the history are shuffled to find
+    those that occur more than once.  Rows with any other hash are new and
+    go from the source to the history as they are; the few that remain are
+    compared on every column.  Replaying a batch therefore appends nothing.
     """
     cols = [f.name for f in schema.fields]
-    fresh = batch.select(*cols).dropDuplicates()
-    fresh = fresh.withColumn("_h", _line_hash(fresh, cols))
+    rows = batch.select(*cols).withColumn("_h", _line_hash(batch, cols))
+    hashes, history = rows.select("_h"), None
     if path_exists(spark, history_path):
-        dates = [r[0] for r in fresh.select("load_date").distinct().collect()]
-        history = spark.read.parquet(history_path).filter(F.col("load_date").isin(dates))
-        seen = history.select("load_date", "_h").distinct()
-        unseen = fresh.join(seen, ["load_date", "_h"], "left_anti")
-        maybe = fresh.join(seen, ["load_date", "_h"], "left_semi")
-        hashes = maybe.select("_h").distinct()
-        rows = history.join(checked(hashes), "_h", "left_semi").select(*cols, "_h")
-        repeats_new = maybe.join(rows, _same_row(maybe, rows, cols), "left_anti")
-        fresh = unseen.unionByName(repeats_new)
+        dates = [r[0] for r in rows.select("load_date").distinct().collect()]
+        history = spark.read.parquet(history_path).filter(
+            F.col("load_date").isin(dates) | F.col("load_date").isNull())
+        hashes = hashes.unionByName(history.select("_h"))
+    again = hashes.groupBy("_h").count().where("count > 1").select("_h").checkpoint()
+    known = again.count()
+    maybe = join_checked(rows, again, "_h", "left_semi", known_rows=known).select(*cols, "_h").dropDuplicates()
+    if history is not None:
+        stored = join_checked(history, again, "_h", "left_semi", known_rows=known).select(*cols, "_h")
+        maybe = maybe.join(stored, _same_row(maybe, stored, cols), "left_anti")
+    fresh = join_checked(rows, again, "_h", "left_anti", known_rows=known).select(*cols, "_h").unionByName(maybe)
     fresh.write.mode("append").partitionBy("load_date").parquet(history_path)
 
 

@@ -50,6 +50,14 @@ def test_dedup_restart_writes_each_row_once(spark, tmp_path):
     assert _sorted(staffing.read_history(spark, hist, schema)) == _sorted(want)
 
 
+def test_replayed_rows_without_load_date_are_written_once(spark, tmp_path):
+    rows = spark.createDataFrame([(*ROWS_A[0][:6], None, "q1.csv")] * 2 + ROWS_A, SCHEMA)
+    for _ in range(2):
+        staffing.dedup_batch(spark, rows, str(tmp_path / "history"), rows.schema)
+    got = staffing.read_history(spark, str(tmp_path / "history"), rows.schema)
+    assert _sorted(got) == _sorted(rows.dropDuplicates())
+
+
 def test_trend_state_replay_is_exact(spark, tmp_path):
     root = str(tmp_path / "state")
     a, b = spark.createDataFrame(ROWS_A, SCHEMA), spark.createDataFrame(ROWS_B, SCHEMA)
