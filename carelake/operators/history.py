@@ -16,6 +16,7 @@ from carelake.functions.columns import (
     strict_work_date,
     total_nurse_hours,
 )
+from carelake.operators.joins import gather_equal_rows
 from carelake.sources.fs import committed_subdirs, newest_version, next_version, subdirs
 
 SNAPSHOT_COLUMNS = ("ccn", "provider_name", "facility_state", "certified_beds", "load_date")
@@ -189,7 +190,7 @@ def merge_staffing_load_into(spark, table_path: str, loads: DataFrame) -> None:
     if days & stored.keys():
         again = spark.read.parquet(*[stored[day] for day in sorted(days & stored.keys())])
         rows = rows.unionByName(again, allowMissingColumns=True)
-    (rows.dropDuplicates().withColumn("stored_for", F.col("load_date"))
+    (gather_equal_rows(rows, rows.columns).dropDuplicates().withColumn("stored_for", F.col("load_date"))
      .write.partitionBy("stored_for").parquet(next_version(spark, table_path)))
 
 

@@ -110,6 +110,20 @@ def join_spread(big: DataFrame, small: DataFrame, key: str, how: str = "left",
     return left.join(right, [key, share], how).drop(share)
 
 
+def gather_equal_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` dealt to tasks so that those equal in ``columns`` meet in one.
+
+    Grouping by whole wide rows otherwise starts with a hash table of nearly
+    all rows that a task reads, which grows with the size of the input files.
+    After this the grouping needs no shuffle of its own, and its tables are as
+    small as the shuffle's partitions.  Floating-point columns take no part,
+    as grouping changes them first (-0.0 to 0.0).
+    """
+    plain = [F.col(f"`{f.name}`") for f in rows.schema.fields if f.name in columns
+             and isinstance(f.dataType, (T.StringType, T.DateType, T.LongType, T.IntegerType))]
+    return rows.repartition(*plain) if plain else rows
+
+
 def semi_join_checked(big: DataFrame, small: DataFrame, on,
                       limit: int = BROADCAST_ROW_LIMIT, known_rows: int | None = None) -> DataFrame:
     """Keep rows of ``big`` that have a match in ``small`` (columns unchanged)."""

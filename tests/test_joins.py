@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.operators import model
-from carelake.operators.joins import join_spread
+from carelake.operators.joins import gather_equal_rows, join_spread
 from carelake.operators.standardize import standardize_provider, standardize_staffing
 from carelake.sources.tables import latest_load, latest_load_per_file, read_table
 
@@ -62,3 +62,11 @@ def test_fact_is_the_same_beyond_the_broadcast_bound(spark, shuffle_joins, odd):
 def test_unsupported_join_kind_is_refused(skewed):
     with pytest.raises(ValueError):
         join_spread(skewed, skewed, "key", "full")
+
+
+def test_grouping_gathered_rows_needs_no_second_shuffle(spark):
+    rows = spark.createDataFrame([("a", 1, 0.5), ("a", 1, 0.5), ("a", 1, -0.0), ("a", 1, 0.0), (None, 2, None)],
+                                 "k string, n bigint, x double")
+    distinct = gather_equal_rows(rows, rows.columns).dropDuplicates()
+    assert distinct.count() == 3
+    assert distinct._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
