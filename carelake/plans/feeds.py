@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.columns import beds_value, hours_or_zero, ratio_when_positive
-from carelake.operators.joins import join_checked
+from carelake.operators.joins import gather_equal_rows, join_checked
 from carelake.plans.revisions import with_roster_of_day
 from carelake.sources.fs import committed_subdirs, next_version
 
@@ -25,7 +25,8 @@ def clean_facility_days(staffing: DataFrame, history: DataFrame,
     of the ``carry_days`` before then takes its place.  Facility attributes
     are those valid on the day.  The window runs over one row per day.
     """
-    lines = staffing.where("ccn is not null and work_date is not null").dropDuplicates()
+    keyed = staffing.where("ccn is not null and work_date is not null")
+    lines = gather_equal_rows(keyed, keyed.columns).dropDuplicates()
     hours = sum((hours_or_zero(x) for x in ("hrs_rn", "hrs_lpn", "hrs_cna")), F.lit(0.0))
     known = F.coalesce(F.col("mdscensus") >= 0, F.lit(False))
     days = lines.groupBy("ccn", "work_date", "year_month").agg(
