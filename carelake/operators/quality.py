@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.columns import strict_work_date
-from carelake.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, join_checked, semi_join_checked
+from carelake.operators.joins import (
+    BROADCAST_ROW_LIMIT,
+    fits_broadcast,
+    gather_equal_rows,
+    join_checked,
+    semi_join_checked,
+)
 
 # Reasons a staffing row cannot feed the fact, in the order they are tested.
 REJECT_REASONS = ("null_key", "bad_date", "bad_census", "bad_hours")
@@ -125,19 +131,21 @@ def reload_changes(raw: DataFrame) -> DataFrame:
     per-file pairs and counted per line and side in one aggregate.
     """
     pairs = reload_pairs(raw)
+    files = pairs.count()
     sides = pairs.select("source_file", F.col("latest_load").alias("load_date"),
                          F.lit(True).alias("_new")).unionByName(
         pairs.select("source_file", F.col("previous_load").alias("load_date"),
                      F.lit(False).alias("_new")))
-    rows = join_checked(raw, sides, ["source_file", "load_date"], "inner")
-    line_cols = [f"`{c}`" for c in raw.columns if c != "load_date"]
-    per_line = rows.groupBy(*line_cols).agg(
+    rows = join_checked(raw, sides, ["source_file", "load_date"], "inner", known_rows=2 * files)
+    line = [c for c in raw.columns if c != "load_date"]
+    line_cols = [f"`{c}`" for c in line]
+    per_line = gather_equal_rows(rows, line).groupBy(*line_cols).agg(
         F.count(F.when(F.col("_new"), 1)).alias("_in_new"),
         F.count(F.when(~F.col("_new"), 1)).alias("_in_old"))
     diff = per_line.groupBy("source_file").agg(
         F.sum(F.greatest(F.col("_in_new") - F.col("_in_old"), F.lit(0))).alias("rows_added"),
         F.sum(F.greatest(F.col("_in_old") - F.col("_in_new"), F.lit(0))).alias("rows_removed"))
-    return join_checked(pairs, diff, "source_file", "left").select(
+    return join_checked(pairs, diff, "source_file", "left", known_rows=files).select(
         "source_file", "previous_load", "latest_load",
         F.coalesce("rows_added", F.lit(0)).cast("bigint").alias("rows_added"),
         F.coalesce("rows_removed", F.lit(0)).cast("bigint").alias("rows_removed"))
