@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 
 from carelake.operators.joins import anti_join_checked, join_checked, semi_join_checked
 from carelake.sources.csvfiles import describe_files
-from carelake.sources.fs import data_files, full_path, newest_version, next_version, path_exists
-from carelake.sources.rawzone import CSV_READ_OPTIONS, decoded, escape_glob, load_folder
+from carelake.sources.fs import data_files, escape_glob, full_path, newest_version, next_version, path_exists
+from carelake.sources.rawzone import CSV_READ_OPTIONS, decoded, load_folder
 
 CHECKPOINT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
@@ -34,6 +34,9 @@ RUN_COLUMNS = ("name", "status", "previous_version", "listed_version", "target_p
 # ``file_id`` and ``version`` (epoch microseconds) may be used too.
 DEFAULT_SOURCE_TEMPLATE = "{root}/{folder_id}/{name}"
 
+# Bytes up to which a source file is copied as one text; greater ones are split.
+COPIED_WHOLE = 16 * 1024 * 1024
+
 
 # ---------------------------------------------------------------- run time --
 
@@ -276,7 +279,7 @@ def _parts_by_source(spark: SparkSession, paths: dict[str, str]) -> dict[str, li
 
     names = {plain(full_path(spark, path)): name for name, path in paths.items()}
     found: dict[str, list] = {name: [] for name in paths}
-    for part in describe_files(spark, list(paths.values())).withColumn("plain", decoded(F.col("path"))).collect():
+    for part in describe_files(spark, list(paths.values()), sizes=True).withColumn("plain", decoded(F.col("path"))).collect():
         place = plain(part["plain"])
         while place not in names:
             place = place.rpartition("/")[0]
@@ -289,8 +292,8 @@ def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_roo
     """Copy the rows of landed files into the raw zone.
 
     ``landed`` has one row per file (name, prefix, folder_id, and file_id and
-    listed_version where the template uses them).  Rows are read as text (keys
-    keep their zeros) and written as CSV below
+    listed_version where the template uses them).  Rows stay text (keys keep
+    their zeros) and are written as CSV below
     ``<raw_root>/<prefix>load_date=<D>/source_file=<name>/``; a second landing
     on the same day replaces that day's copy and earlier days stay.  Each file
     keeps its own header.  A file without data rows fails the run before
@@ -298,15 +301,21 @@ def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_roo
     latest).
 
     One pass over all files finds their headers and whether quoted cells hold
-    line breaks.  Files of one prefix with equal headers are then written by
-    one job, and those without such line breaks are split among tasks.  Only
-    the per-file list (bounded by the routes) reaches the driver.
+    line breaks.  Files up to ``COPIED_WHOLE`` are then copied as they are, all
+    of one prefix by one job, whatever their headers.  Greater files, and
+    sources of several parts, are parsed: those of one prefix with equal
+    headers by one job, split among tasks where no cell holds a line break.
+    Only the per-file list (bounded by the routes) reaches the driver.
     """
     rows = {r["name"]: r for r in landed.collect()}
     paths = {name: _source_path(rows[name], source_root, source_template) for name in sorted(rows)}
     parts = _parts_by_source(spark, paths)
     together: dict[tuple, list[str]] = {}
+    whole: dict[str, list[str]] = {}
     for name, found in parts.items():
+        if len(found) == 1 and found[0]["size"] <= COPIED_WHOLE:
+            whole.setdefault(rows[name]["prefix"], []).append(name)
+            continue
         headers = {p["header"] for p in found}
         header = headers.pop() if len(headers) == 1 else None
         alone = header is None or re.search("load_date|_file", header, re.IGNORECASE)
@@ -322,17 +331,27 @@ def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_roo
              or (any(p["header"] is None for p in found) and read([n], False).isEmpty())]
     if empty:
         raise ValueError(f"changed file(s) without data rows: {', '.join(empty)}")
+
+    def named(data, names):
+        sources = spark.createDataFrame([(p["path"], n) for n in names for p in parts[n]],
+                                        "_file string, source_file string")
+        tagged = data.select("*", F.col("_metadata.file_path").alias("_file"), F.lit(load_date).alias("load_date"))
+        return join_checked(tagged, sources, "_file", "inner").drop("_file")
+
+    def by_file(writer):
+        return writer.option("partitionOverwriteMode", "dynamic").partitionBy("load_date", "source_file")
+
+    for prefix, names in whole.items():
+        texts = spark.read.options(wholetext="true", recursiveFileLookup="true").text(
+            [escape_glob(paths[n]) for n in names])
+        by_file(named(texts, names).withColumn("value", F.rtrim("value", F.lit("\n"))).write.mode("overwrite")).text(
+            f"{raw_root.rstrip('/')}/{prefix.strip('/')}")
     for (prefix, _, one_line_each, _), names in together.items():
         data = read(names, one_line_each)
         if len(names) == 1:
             _csv_writer(data).csv(load_folder(raw_root, prefix, load_date, names[0]))
             continue
-        sources = spark.createDataFrame([(p["path"], n) for n in names for p in parts[n]],
-                                        "_file string, source_file string")
-        tagged = data.select("*", F.col("_metadata.file_path").alias("_file"), F.lit(load_date).alias("load_date"))
-        named = join_checked(tagged, sources, "_file", "inner").drop("_file")
-        (_csv_writer(named).option("partitionOverwriteMode", "dynamic").partitionBy("load_date", "source_file")
-         .csv(f"{raw_root.rstrip('/')}/{prefix.strip('/')}"))
+        by_file(_csv_writer(named(data, names))).csv(f"{raw_root.rstrip('/')}/{prefix.strip('/')}")
     return [load_folder(raw_root, rows[n]["prefix"], load_date, n) for n in paths]
 
 

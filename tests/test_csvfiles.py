@@ -101,3 +101,20 @@ def test_number_of_jobs_does_not_grow_with_the_files(spark, tmp_path):
 
     assert jobs(80) <= jobs(40)         # Spark lists more than 32 paths by a job
     assert len(_landed(spark, tmp_path / "80")) == 80
+
+
+def _jobs(spark, name, work):
+    spark.sparkContext.setJobGroup(name, name)
+    work()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+
+
+def _with_own_headers(count):
+    return {f"{i}.csv": f"a,b,extra{i}\n{i},2,3\n" for i in range(count)}
+
+
+def test_number_of_jobs_does_not_grow_with_the_headers(spark, tmp_path):
+    few, many = (_jobs(spark, f"own headers {n}", lambda n=n: _land(spark, tmp_path / str(n), _with_own_headers(n)))
+                 for n in (3, 12))
+    assert many == few
+    assert len(_landed(spark, tmp_path / "12")) == 12
