@@ -1,7 +1,7 @@
 """Reading the raw zone: landed CSV files below ``<prefix>load_date=<D>/``.
 
 Two layouts are read alike: files landed by Spark
-(``load_date=<D>/source_file=<name>/part-*.csv``) and byte copies
+(``load_date=<D>/source_file=<name>/part-*``) and byte copies
 (``load_date=<D>/<name>``).  ``load_date`` and ``source_file`` come from each
 file's path, so one root may mix both layouts.  Every value is read as text
 and only the declared columns are cast (with ``try_cast``), so keys keep their
@@ -10,14 +10,19 @@ leading zeros and an unexpected value becomes NULL instead of failing the job.
 
 from __future__ import annotations
 
+import csv
 import functools
 import re
+from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.functions.columns import NUMBER_SHAPE
+from carelake.operators.joins import join_checked
+from carelake.sources.csvfiles import describe_files
+from carelake.sources.fs import escape_glob
 
 # Declared types of the staffing columns; other columns stay text.
 STAFFING_TYPES = {"mdscensus": "bigint"} | {
@@ -41,11 +46,6 @@ def load_folder(raw_root: str, prefix: str, load_date: object, name: str) -> str
     return f"{raw_root.rstrip('/')}/{prefix.strip('/')}/load_date={load_date}/source_file={escaped}"
 
 
-def escape_glob(path: str) -> str:
-    """A path that Spark takes literally, whatever signs a file name has."""
-    return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
-
-
 def read_raw_zone(spark: SparkSession, dataset_root: str, types: dict[str, str] | None = None,
                   options: dict[str, str] | None = None) -> DataFrame:
     """All landed loads of one dataset, with ``load_date`` and ``source_file``.
@@ -105,27 +105,58 @@ def read_load_dirs(spark: SparkSession, files: DataFrame, types: dict[str, str]
     return _read_text(spark, dirs, types, options) if dirs else None
 
 
+def column_names(header: str, sep: str = ",") -> list[str]:
+    """The names that Spark gives the columns of a CSV file with this header:
+    unnamed columns and names that repeat take their place as a suffix."""
+    cells = next(csv.reader([header], delimiter=sep))
+    times = Counter(c.lower() for c in cells)
+    return [f"_c{i}" if c == "" else f"{c}{i}" if times[c.lower()] > 1 else c for i, c in enumerate(cells)]
+
+
 def _read_text(spark: SparkSession, paths, types, options) -> DataFrame:
-    """Rows of all paths, bound by header name.
+    """Rows of all paths, bound by header name, with NULL for what a file lacks.
 
-    Loads may add, drop or reorder columns: those with equal headers are read
-    together and the groups are combined by name, with NULL for what a load
-    lacks.  Reading a header opens one file of the load.
+    Loads may add, drop or reorder columns.  One pass finds the header of each
+    file, and one scan then reads all files by place and picks every column
+    from where its file has it.  The number of jobs and the plan so stay the
+    same however many files and headers there are; the driver holds one header
+    for each file.
     """
     opts = {**CSV_READ_OPTIONS, **(options or {})}
     if isinstance(paths, str):
         paths = [r[0] for r in landed_files(spark, paths).select("load_dir").distinct().collect()]
-    by_header: dict[tuple, list[str]] = {}
-    for path in sorted(map(escape_glob, paths)):
-        by_header.setdefault(tuple(spark.read.options(**opts).csv(path).columns), []).append(path)
-    groups = [_tagged(spark.read.options(**opts).csv(same)) for same in by_header.values()]
-    out = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), groups)
+    headers = {}
+    for file in (describe_files(spark, paths).select("path", decoded(F.col("path")).alias("plain"), "header", "data_lines")
+                 .orderBy("plain").collect()):
+        if file["header"] is not None and "\r" not in file["header"]:
+            headers[file["path"]] = column_names(file["header"], opts.get("sep", ","))
+        elif file["data_lines"]:                    # a header with a line break
+            headers[file["path"]] = spark.read.options(**opts).csv(escape_glob(file["plain"])).columns
+    headers = {path: [c.strip().lower() for c in names] for path, names in headers.items()}
+    out = _read_by_place(spark, paths, headers, opts)
     for name, kind in (types or {}).items():
         if name in out.columns:
             out = out.withColumn(name, F.trim(F.col(name)).try_cast(kind))
     return out
 
 
+def _read_by_place(spark: SparkSession, paths: list[str], headers: dict[str, list[str]], opts: dict[str, str]) -> DataFrame:
+    """Rows of CSV files by column name, from the columns of each file in order."""
+    tags = ["load_date", "source_file"]
+    first = next(iter(headers.values()), [])
+    names = list(dict.fromkeys([*(c for c in first if c not in tags), *tags, *(c for h in headers.values() for c in h)]))
+    places = {h: [h.index(n) if n in h else None for n in names] for h in set(map(tuple, headers.values()))}
+    known = spark.createDataFrame([(path, places[tuple(h)]) for path, h in headers.items()],
+                                  "_file string, _places array<int>")
+    cells = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(max(map(len, places), default=1))])
+    rows = _tagged(spark.read.options(**opts | {"enforceSchema": "true"}).schema(cells).csv(sorted(map(escape_glob, paths))),
+                   F.col("_metadata.file_path").alias("_file"))
+    rows = rows.select("_file", *tags, F.array(*cells.fieldNames()).alias("_cells"))
+    placed = join_checked(rows, known, "_file", "inner", known_rows=len(headers))
+    return placed.select(*[n if n in tags else F.get("_cells", F.col("_places")[i]).alias(n)
+                           for i, n in enumerate(names)])
+
+
 def read_columns(spark: SparkSession, folders: dict[tuple, list[str]],
                  types: dict[str, str] | None = None) -> DataFrame:
     """Rows of landed files whose columns are known, by columns in file order.
@@ -163,10 +194,8 @@ def _source_file(path):
     return F.when(partition_name != "", decoded(partition_name)).otherwise(landed_name)
 
 
-def _tagged(raw: DataFrame) -> DataFrame:
-    raw = raw.toDF(*[c.strip().lower() for c in raw.columns])
+def _tagged(raw: DataFrame, *more) -> DataFrame:
     path = decoded(F.col("_metadata.file_path"))
-    return raw.withColumns({
-        "load_date": F.regexp_extract(path, r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-        .try_cast("date"),
-        "source_file": _source_file(path)})
+    return raw.select(
+        "*", F.regexp_extract(path, r"load_date=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+        .try_cast("date").alias("load_date"), _source_file(path).alias("source_file"), *more)

@@ -118,3 +118,11 @@ def test_number_of_jobs_does_not_grow_with_the_headers(spark, tmp_path):
                  for n in (3, 12))
     assert many == few
     assert len(_landed(spark, tmp_path / "12")) == 12
+
+
+def test_reading_takes_no_more_jobs_for_more_headers(spark, tmp_path):
+    def jobs(count):
+        _land(spark, tmp_path / str(count), _with_own_headers(count))
+        return _jobs(spark, f"reading {count}", lambda: _landed(spark, tmp_path / str(count)))
+
+    assert jobs(12) == jobs(3)
