@@ -12,7 +12,7 @@ import pytest
 from carelake.plans import ingest
 from carelake.sources.csvfiles import describe_files
 from carelake.sources.fs import path_exists
-from carelake.sources.rawzone import read_raw_zone
+from carelake.sources.rawzone import column_names, read_raw_zone
 
 DAY = dt.date(2024, 5, 1)
 FILES = {
@@ -126,3 +126,10 @@ def test_reading_takes_no_more_jobs_for_more_headers(spark, tmp_path):
         return _jobs(spark, f"reading {count}", lambda: _landed(spark, tmp_path / str(count)))
 
     assert jobs(12) == jobs(3)
+
+
+def test_columns_are_named_as_spark_names_them(spark, tmp_path):
+    for i, header in enumerate(['a,"b, ""c""",', "a,A,b", " a ,,b", "a"]):
+        path = tmp_path / f"{i}.csv"
+        path.write_text(f"{header}\n1,2,3\n")
+        assert column_names(header) == spark.read.options(header="true", escape='"').csv(str(path)).columns
