@@ -133,3 +133,12 @@ def test_columns_are_named_as_spark_names_them(spark, tmp_path):
         path = tmp_path / f"{i}.csv"
         path.write_text(f"{header}\n1,2,3\n")
         assert column_names(header) == spark.read.options(header="true", escape='"').csv(str(path)).columns
+
+
+def test_files_land_alike_whether_copied_or_parsed(spark, tmp_path, monkeypatch):
+    files = {"p.csv": 'a,b\n"two\nlines",007\n', "q.csv": "b,a\r\n1, 2 \r\n", "r.csv": "a,b,c\n1,2,3\n\n4,5\n"}
+    _land(spark, tmp_path / "copied", files)
+    monkeypatch.setattr(ingest, "COPIED_WHOLE", 0)
+    _land(spark, tmp_path / "parsed", files)
+    assert _landed(spark, tmp_path / "copied") == _landed(spark, tmp_path / "parsed")
+    assert len(_landed(spark, tmp_path / "copied")) == 4
