@@ -23,7 +23,7 @@ def _present_attributes(df: DataFrame) -> list[str]:
 
 
 def build_fact(staffing: DataFrame, roster: DataFrame,
-               roster_rows: int | None = None) -> DataFrame:
+               roster_rows: int | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Join standardized staffing rows to standardized roster rows on ``ccn``.
 
     Every staffing row is kept; a roster key that repeats multiplies rows;
@@ -31,7 +31,8 @@ def build_fact(staffing: DataFrame, roster: DataFrame,
     beds text is a number above zero (not capped), and an all-NULL double when
     the roster has no beds column.  The roster side is one row per facility
     and is broadcast after a size check; beyond the bound, facilities with
-    very many rows are spread over tasks.
+    very many rows are spread over tasks.  ``keep`` names staffing columns to
+    return besides those of the fact.
     """
     attrs = _present_attributes(roster)
     side_cols = ["ccn", *attrs] + (["beds_value"] if "beds_value" in roster.columns else [])
@@ -45,7 +46,7 @@ def build_fact(staffing: DataFrame, roster: DataFrame,
     for name in ROSTER_ATTRIBUTES:
         if name not in fact.columns:
             fact = fact.withColumn(name, F.lit(None).cast(ATTRIBUTE_TYPES[name]))
-    return fact.select(*FACT_COLUMNS)
+    return fact.select(*FACT_COLUMNS, *keep)
 
 
 def facility_attributes(roster: DataFrame) -> DataFrame:

@@ -59,14 +59,15 @@ def staffing_fact(staffing_raw: DataFrame, roster_raw: DataFrame) -> DataFrame:
     return build_fact(staffing, standardize_provider(roster_rows), n)
 
 
-def by_month_and_facility(fact: DataFrame) -> DataFrame:
-    """The fact in ranges of month, facility and day, one for each task.
+def by_month_and_facility(fact: DataFrame, *first: str) -> DataFrame:
+    """The fact in ranges of month, facility and day, one for each task, within
+    those of the columns ``first``.
 
     Each written file then holds a narrow range of one month's facilities, so
     a report on one facility skips nearly all files by their statistics.  The
     day in the range cuts a facility that fills many files by itself.
     """
-    order = ["year_month", "ccn", "work_date"]
+    order = [*first, "year_month", "ccn", "work_date"]
     return fact.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

@@ -46,3 +46,18 @@ def test_readers_keep_the_old_version_until_the_new_one_is_whole(spark, odd, tmp
     assert started.count() == rows == publish.read_published(spark, root, days[0])[batch.FACT_TABLE].count()
     with pytest.raises(ValueError):
         publish.publish(spark, *inputs, root, min(days).replace(year=2000))
+
+
+def test_a_new_load_adds_only_its_own_rows_to_the_fact(spark, odd, tmp_path):
+    inputs = [read_table(spark, odd, t) for t in INPUTS]
+    rosters = {r[0] for r in inputs[1].select("load_date").distinct().collect()}
+    days = sorted({r[0] for x in inputs[:2] for r in x.select("load_date").distinct().collect()})
+    before, day = [(a, b) for a, b in zip(days, days[1:]) if b not in rosters][-1]
+    for d in (before, day):
+        publish.publish(spark, *inputs, str(tmp_path), d)
+    old, new = ({x["source_file"]: x for x in v["loads"]} for v in publish.versions(spark, str(tmp_path)))
+    landed = {r[0] for r in inputs[0].where(inputs[0]["load_date"] == day).select("source_file").distinct().collect()}
+    assert len(new) > len(landed) and all((old.get(n) == x) == (n not in landed) for n, x in new.items())
+    found = publish.read_published(spark, str(tmp_path))[batch.FACT_TABLE]
+    whole = batch.staffing_fact(*(x.where(x["load_date"] <= day) for x in inputs[:2]))
+    assert found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
