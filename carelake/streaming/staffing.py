@@ -104,11 +104,16 @@ def merge_month_state(state: DataFrame, partials: DataFrame) -> DataFrame:
 
 
 def trend_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_root: str) -> None:
-    """Fold one batch of staffing rows into the per-file monthly state."""
+    """Fold one batch of staffing rows into the per-file monthly state.
+
+    The batch is read once; what follows works on its sums for each file and
+    month.
+    """
     before = previous_version(spark, state_root, batch_id)
     state = (spark.read.schema(MONTH_STATE).parquet(before) if before
              else spark.createDataFrame([], MONTH_STATE))
-    merged = merge_month_state(state, month_partials(batch).select(*MONTH_STATE.fieldNames()))
+    partials = month_partials(batch).select(*MONTH_STATE.fieldNames()).checkpoint()
+    merged = merge_month_state(state, partials)
     write_version(merged.coalesce(1), state_root, batch_id)
 
 

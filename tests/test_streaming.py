@@ -142,3 +142,17 @@ def test_listing_stream_restart_lands_each_version_once(spark, tmp_path):
     want = ingest.listing_landings(spark.createDataFrame(first + second, schema), routes, checkpoint)
     assert _sorted(got) == _sorted(want.select(*got.columns))
     assert sorted(r["poll_id"] for r in got.collect()) == [1, 2, 4]
+
+
+def test_trend_reads_each_batch_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = spark.createDataFrame(ROWS_A, SCHEMA)
+    staffing.trend_batch(spark, spark.createDataFrame(rows.rdd.map(counted), rows.schema), 0, str(tmp_path))
+    assert read.value == len(ROWS_A)
+    assert [tuple(r) for r in staffing.monthly_trend_result(spark, str(tmp_path)).collect()] == [
+        ("2024-01", 4.0), (None, 1.0)]
