@@ -21,7 +21,15 @@ from pyspark.sql import types as T
 
 from carelake.operators.joins import anti_join_checked, join_checked, semi_join_checked
 from carelake.sources.csvfiles import describe_files
-from carelake.sources.fs import data_files, escape_glob, full_path, newest_version, next_version, path_exists
+from carelake.sources.fs import (
+    data_files,
+    escape_glob,
+    full_path,
+    lists_in_few_tasks,
+    newest_version,
+    next_version,
+    path_exists,
+)
 from carelake.sources.rawzone import CSV_READ_OPTIONS, decoded, load_folder
 
 CHECKPOINT_SCHEMA = T.StructType([
@@ -287,6 +295,7 @@ def _parts_by_source(spark: SparkSession, paths: dict[str, str]) -> dict[str, li
     return found
 
 
+@lists_in_few_tasks
 def land_files(spark: SparkSession, landed: DataFrame, source_root: str, raw_root: str,
                load_date: dt.date, source_template: str = DEFAULT_SOURCE_TEMPLATE) -> list[str]:
     """Copy the rows of landed files into the raw zone.

@@ -3,10 +3,14 @@ any supported store (local, HDFS, object stores) behave alike."""
 
 from __future__ import annotations
 
+import functools
 import re
 
 from pyspark.sql import SparkSession
 
+# Most tasks that list the folders of one read.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def hadoop_fs(spark: SparkSession, path: str):
     """(filesystem, Path) for a path, from the session's Hadoop configuration."""
@@ -15,6 +19,24 @@ def hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def lists_in_few_tasks(function):
+    """Let a function, whose first argument is the session, read thousands of
+    folders without one task for each.
+
+    Spark lists them so by default, although starting a task takes far longer
+    than listing a folder.  A lower setting of the session stays as it is.
+    """
+    @functools.wraps(function)
+    def run(spark: SparkSession, *args, **kwargs):
+        before = spark.conf.get(LISTING_TASKS)
+        spark.conf.set(LISTING_TASKS, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+        try:
+            return function(spark, *args, **kwargs)
+        finally:
+            spark.conf.set(LISTING_TASKS, before)
+    return run
+
+
 def escape_glob(path: str) -> str:
     """A path that Spark takes literally, whatever signs a file name has."""
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)

@@ -142,3 +142,13 @@ def test_files_land_alike_whether_copied_or_parsed(spark, tmp_path, monkeypatch)
     _land(spark, tmp_path / "parsed", files)
     assert _landed(spark, tmp_path / "copied") == _landed(spark, tmp_path / "parsed")
     assert len(_landed(spark, tmp_path / "copied")) == 4
+
+
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path):
+    most, jobs = 4 * spark.sparkContext.defaultParallelism, spark.sparkContext.statusTracker()
+    files = max(33, most + 1)           # Spark lists more than 32 paths by a job
+    spark.sparkContext.setJobGroup("few tasks", "few tasks")
+    _land(spark, tmp_path, {f"{i}.csv": f"a,b\n{i},2\n" for i in range(files)})
+    stages = [s for j in jobs.getJobIdsForGroup("few tasks") for s in jobs.getJobInfo(j).stageIds]
+    assert max(x.numTasks for x in map(jobs.getStageInfo, stages) if x) <= most
+    assert len(_landed(spark, tmp_path)) == files
