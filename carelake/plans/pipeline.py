@@ -24,7 +24,7 @@ from carelake.plans.batch import run_batch_refresh
 from carelake.plans import batch
 from carelake.operators.model import build_dimension
 from carelake.operators.standardize import standardize_provider, standardize_staffing
-from carelake.sources.fs import path_exists
+from carelake.sources.fs import lists_in_few_tasks, path_exists
 from carelake.sources.rawzone import (
     QUALITY_TYPES,
     STAFFING_TYPES,
@@ -87,6 +87,7 @@ def _current_roster(spark: SparkSession, roots: list[str]) -> DataFrame:
     return spark.createDataFrame([], NO_ROSTER) if found is None else found
 
 
+@lists_in_few_tasks
 def refresh_from_raw_zone(spark: SparkSession, raw_root: str, processed_root: str,
                           prefixes: dict[str, list[str]] | None = None) -> dict[str, str]:
     """The batch refresh over the landed raw zone, opening only the latest
@@ -117,6 +118,7 @@ def _landed_on(spark: SparkSession, roots: list[str], load_date) -> DataFrame |
     return None if files.isEmpty() else files
 
 
+@lists_in_few_tasks
 def refresh_touched_months(spark: SparkSession, raw_root: str, processed_root: str, load_date,
                            prefixes: dict[str, list[str]] | None = None) -> dict[str, str]:
     """Refresh the processed tables after a landing on ``load_date``,
